@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def _col(c) -> Column:
@@ -22,7 +23,7 @@ def trim_lower(c) -> Column:
     return F.lower(F.trim(_col(c)))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _casefold(s: pd.Series) -> pd.Series:
     return s.str.casefold()
 
