@@ -31,3 +31,8 @@ STAGED_TRANSACTIONS_STREAM_LANDING = "SELECT * FROM property_transactions"
 
 TRANSACTION_STREAM_SCAN = """
 SELECT *, CAST(transaction_date AS TIMESTAMP) AS event_time FROM property_transactions"""
+
+TRANSACTION_DWELLING_JOIN = """
+SELECT t.property_id, t.transaction_id, t.resident_id, t.transaction_date, t.amount, t.landed_at,
+       d.property_type, d.condominium_id, d.property_value, d.extracted_at
+FROM property_transactions t JOIN dwellings d ON t.property_id = d.property_id"""

@@ -61,6 +61,8 @@ def run_transform(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         )
+        # Commit only a changelog per batch instead of uploading a snapshot.
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     tx = transactions.read(spark, schemas.TRANSACTIONS)
     if snapshot_dwellings:
         reader = spark.read.schema(schemas.DWELLINGS)
