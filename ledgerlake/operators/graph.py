@@ -1,0 +1,36 @@
+"""Connected components of a bipartite graph by alternating minimum-label
+propagation.
+
+Each round sends every left vertex's label to its right neighbours (minimum
+per right vertex) and back (minimum per left vertex): two shuffle joins and
+two aggregations with map-side combine.  Rounds repeat until no label changes,
+so their number follows the graph's diameter.  The label table is
+checkpointed to the cluster's checkpoint folder each round, which cuts the
+lineage and lets a lost executor recompute only the current round.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
+    """Component label (smallest left vertex id) of every left and right vertex.
+
+    ``edges`` holds one row per edge (duplicates allowed).  Returns
+    ``(left_labels(left, label), right_labels(right, label))``.
+    """
+    e = edges.where(F.col(left).isNotNull() & F.col(right).isNotNull()).select(left, right).distinct().checkpoint()
+    labels = e.select(left).distinct().withColumn("label", F.col(left))
+    for _ in range(max_rounds):
+        right_labels = e.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
+        new = e.join(right_labels, right).groupBy(left).agg(F.min("label").alias("label")).checkpoint()
+        changed = new.join(labels.withColumnRenamed("label", "_old"), left).where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = new
+        if changed == 0:
+            break
+    else:
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    right_labels = e.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
+    return labels, right_labels
