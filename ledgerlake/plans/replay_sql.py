@@ -19,3 +19,22 @@ SELECT resident_id, wend - INTERVAL 1 HOUR AS window_start, wend AS window_end,
 FROM marked WHERE NOT late
 GROUP BY 1, 2, 3
 HAVING wend <= (SELECT max(et) FROM rows) - INTERVAL 1 HOUR"""
+
+# Facts arrive by UTC landing day and dwellings by UTC extraction day.  The
+# watermark before a day is the latest fact event time of earlier days minus
+# one hour.  The join drops facts at or before the watermark of their arrival;
+# the aggregate drops pairs whose window closed by the day the pair formed.
+CONDOMINIUM_COUNTS_LANDING_ORDER_REPLAY = """
+WITH f AS (SELECT *, CAST(transaction_date AS TIMESTAMP) AS et, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS d
+           FROM property_transactions WHERE transaction_date IS NOT NULL),
+ dw AS (SELECT *, CAST(extracted_at AT TIME ZONE 'UTC' AS DATE) AS d FROM dwellings),
+ days AS (SELECT d FROM f UNION SELECT d FROM dw),
+ fmax AS (SELECT d, max(et) AS m FROM f GROUP BY d),
+ wm AS (SELECT days.d, (SELECT max(m) FROM fmax WHERE fmax.d < days.d) - INTERVAL 1 HOUR AS w FROM days),
+ fk AS (SELECT f.* FROM f JOIN wm ON f.d = wm.d WHERE wm.w IS NULL OR f.et > wm.w),
+ pairs AS (SELECT dw.condominium_id, date_trunc('hour', fk.et) AS window_start, greatest(fk.d, dw.d) AS pd, fk.transaction_id
+           FROM fk JOIN dw ON fk.property_id = dw.property_id),
+ kept AS (SELECT p.* FROM pairs p JOIN wm ON p.pd = wm.d WHERE wm.w IS NULL OR p.window_start + INTERVAL 1 HOUR > wm.w)
+SELECT condominium_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(transaction_id) AS transaction_count
+FROM kept GROUP BY 1, 2, 3
+HAVING window_start + INTERVAL 1 HOUR <= (SELECT max(et) FROM f) - INTERVAL 1 HOUR"""

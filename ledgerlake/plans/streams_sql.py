@@ -1,5 +1,6 @@
 """DuckDB reference SQL for the streaming jobs' summaries."""
 
+from ledgerlake.plans.landing_sql import INGEST_JOB
 from ledgerlake.plans.metrics_sql import (
     DAILY_TRANSACTIONS_BY_PROPERTY_TYPE,
     HOURLY_AMOUNT_BY_RESIDENT,
@@ -36,3 +37,12 @@ TRANSACTION_DWELLING_JOIN = """
 SELECT t.property_id, t.transaction_id, t.resident_id, t.transaction_date, t.amount, t.landed_at,
        d.property_type, d.condominium_id, d.property_value, d.extracted_at
 FROM property_transactions t JOIN dwellings d ON t.property_id = d.property_id"""
+
+
+NIGHTLY_REFRESH = f"""
+WITH t AS ({TRANSFORM_JOB})
+SELECT 'ingest' AS stage, true AS ok,
+       (SELECT rows_written FROM (SELECT sum(rows_written) AS rows_written FROM ({INGEST_JOB}) i)) AS rows
+UNION ALL SELECT 'transform', true, (SELECT sum(row_count) FROM t)
+UNION ALL SELECT 'read_back', true, (SELECT sum(row_count) FROM t)
+UNION ALL SELECT 'integrity', true, 0"""

@@ -15,6 +15,7 @@ CASES = [
     (replay.late_transaction_drops, replay_sql.LATE_TRANSACTION_DROPS),
     (replay.hourly_amount_by_resident_replay, replay_sql.HOURLY_AMOUNT_BY_RESIDENT_REPLAY),
     (streams.transaction_dwelling_join, streams_sql.TRANSACTION_DWELLING_JOIN),
+    (replay.condominium_counts_landing_order_replay, replay_sql.CONDOMINIUM_COUNTS_LANDING_ORDER_REPLAY),
 ]
 
 
