@@ -29,7 +29,7 @@ def approx_distinct_residents_by_condominium(spark: SparkSession, lake_dir: str,
     per_prop = tx.groupBy("property_id", month_start("transaction_date").alias("month")).agg(
         F.count(F.lit(1)).alias("_rows"), F.hll_sketch_agg("resident_id", lg_k).alias("_sketch")
     )
-    dw = current_dwellings(spark, lake_dir).select("property_id", "condominium_id")
+    dw = current_dwellings(spark, lake_dir, ["property_id", "condominium_id"]).select("property_id", "condominium_id")
     joined = per_prop.join(dw, "property_id", "inner")
     return joined.groupBy("condominium_id", "month").agg(
         F.sum("_rows").alias("exact_rows"),
@@ -41,7 +41,7 @@ def amount_quantiles_by_property_type(spark: SparkSession, lake_dir: str, accura
     """Approximate quartiles and 99th percentile of curated deal amounts per
     normalised property type (rank error at most ``n / accuracy``)."""
     deals = curated_deals(spark, lake_dir).where(F.col("amount").isNotNull()).select("property_id", "amount")
-    dw = current_dwellings(spark, lake_dir).select("property_id", "type_norm")
+    dw = current_dwellings(spark, lake_dir, ["property_id", "type_norm"]).select("property_id", "type_norm")
     j = deals.join(dw, "property_id", "inner")
     q = F.percentile_approx("amount", [0.25, 0.5, 0.75, 0.99], accuracy)
     out = j.groupBy("type_norm").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))

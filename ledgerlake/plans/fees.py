@@ -85,7 +85,7 @@ def fee_totals_by_condominium_month(spark: SparkSession, lake_dir: str) -> DataF
         F.when(_status_norm().isin(*PAID), F.col("amount")).alias("paid"),
         F.when(_status_norm().isin(*PAID), F.lit(1)).otherwise(F.lit(0)).alias("_is_paid"),
     )
-    dw = current_dwellings(spark, lake_dir).select("property_id", "condominium_id")
+    dw = current_dwellings(spark, lake_dir, ["property_id", "condominium_id"]).select("property_id", "condominium_id")
     per = weighted_pairs(charges, dw, "property_id", ["due_month"], ["condominium_id"], fact_sums=["amount", "paid"])
     return per.select(
         "condominium_id", "due_month", F.col("pairs").alias("charges"),

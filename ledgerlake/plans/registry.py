@@ -19,14 +19,28 @@ from ledgerlake.plans._common import table
 RESIDENT_ATTRS = ["name", "condominium_id", "registration_date", "email"]
 
 
-def current_residents(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return current_snapshot(table(spark, lake_dir, "residents"), "resident_id")
-
-
-def current_dwellings(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return current_snapshot(table(spark, lake_dir, "dwellings"), "property_id").withColumn(
-        "type_norm", trim_lower("property_type")
-    )
+def current_residents(spark: SparkSession, lake_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Latest snapshot row per resident; ``columns`` limits the attributes kept
+    (and read from storage)."""
+    res = table(spark, lake_dir, "residents")
+    if columns is not None:
+        res = res.select("resident_id", "extracted_at", *[c for c in columns if c not in ("resident_id", "extracted_at")])
+    return current_snapshot(res, "resident_id")
+
+
+def current_dwellings(spark: SparkSession, lake_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Latest snapshot row per dwelling with ``type_norm``; ``columns`` limits
+    the attributes kept (and read from storage)."""
+    dw = table(spark, lake_dir, "dwellings")
+    if columns is not None:
+        wanted = [c for c in columns if c not in ("property_id", "extracted_at", "type_norm")]
+        if "type_norm" in columns and "property_type" not in wanted:
+            wanted.append("property_type")
+        dw = dw.select("property_id", "extracted_at", *wanted)
+    cur = current_snapshot(dw, "property_id")
+    if "property_type" in cur.columns:
+        cur = cur.withColumn("type_norm", trim_lower("property_type"))
+    return cur
 
 
 def resident_current(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -101,7 +115,7 @@ def condominium_registry_clean(spark: SparkSession, lake_dir: str) -> DataFrame:
 def resident_count_by_condominium(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Current residents per condominium; ``registered`` tells whether the
     condominium id exists in the registry."""
-    cur = current_residents(spark, lake_dir)
+    cur = current_residents(spark, lake_dir, ["condominium_id"])
     counts = cur.groupBy("condominium_id").agg(F.count(F.lit(1)).alias("residents"))
     known = bounded_broadcast(
         table(spark, lake_dir, "condominiums").select("condominium_id").distinct().withColumn("_reg", F.lit(True))
@@ -113,7 +127,7 @@ def resident_count_by_condominium(spark: SparkSession, lake_dir: str) -> DataFra
 
 def dwelling_value_stats_by_type(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Distribution of current appraised values per condominium and normalised type."""
-    cur = current_dwellings(spark, lake_dir)
+    cur = current_dwellings(spark, lake_dir, ["condominium_id", "type_norm", "property_value"])
     return cur.groupBy("condominium_id", "type_norm").agg(
         F.count(F.lit(1)).alias("dwellings"),
         F.min("property_value").alias("min_value"),
@@ -125,7 +139,7 @@ def dwelling_value_stats_by_type(spark: SparkSession, lake_dir: str) -> DataFram
 def dwelling_value_outliers(spark: SparkSession, lake_dir: str, z_limit: float = 3.0, min_group: int = 5) -> DataFrame:
     """Dwellings whose current value lies more than ``z_limit`` population
     standard deviations from the mean of their (condominium, type) group."""
-    cur = current_dwellings(spark, lake_dir).withColumn("_v", F.col("property_value").cast("double"))
+    cur = current_dwellings(spark, lake_dir, ["condominium_id", "type_norm", "property_value"]).withColumn("_v", F.col("property_value").cast("double"))
     stats = cur.where(F.col("_v").isNotNull()).groupBy("condominium_id", "type_norm").agg(
         F.count("_v").alias("_n"), F.avg("_v").alias("_mean"), F.stddev_pop("_v").alias("_sd")
     ).where((F.col("_n") >= min_group) & (F.col("_sd") > 0))

@@ -33,7 +33,7 @@ def monthly_volume_by_condominium(spark: SparkSession, lake_dir: str) -> DataFra
     deals = curated_deals(spark, lake_dir).where(F.col("transaction_date").isNotNull()).withColumn(
         "month", month_start("transaction_date")
     )
-    dw = current_dwellings(spark, lake_dir).select("property_id", "condominium_id")
+    dw = current_dwellings(spark, lake_dir, ["property_id", "condominium_id"]).select("property_id", "condominium_id")
     vol = weighted_pairs(deals, dw, "property_id", ["month"], ["condominium_id"], fact_sums=["amount"])
     names = bounded_broadcast(table(spark, lake_dir, "condominiums").select(
         "condominium_id", F.col("name").alias("condominium_name")))
@@ -50,8 +50,8 @@ def condominium_path_mismatch(spark: SparkSession, lake_dir: str) -> DataFrame:
         F.col("property_id").isNotNull() & F.col("resident_id").isNotNull()
     )
     per_pair = deals.groupBy("property_id", "resident_id").agg(F.count(F.lit(1)).alias("n"))
-    dw = current_dwellings(spark, lake_dir).select("property_id", F.col("condominium_id").alias("P"))
-    rs = current_residents(spark, lake_dir).select("resident_id", F.col("condominium_id").alias("R"))
+    dw = current_dwellings(spark, lake_dir, ["condominium_id"]).select("property_id", F.col("condominium_id").alias("P"))
+    rs = current_residents(spark, lake_dir, ["condominium_id"]).select("resident_id", F.col("condominium_id").alias("R"))
     paths = per_pair.join(dw, "property_id").join(rs, "resident_id").groupBy("P", "R").agg(F.sum("n").alias("n"))
     both = F.when(F.col("P") == F.col("R"), F.col("n")).otherwise(F.lit(0))
     sides = paths.select(
@@ -78,14 +78,14 @@ def top_residents_by_amount_monthly(spark: SparkSession, lake_dir: str, k: int =
 
 
 def _deals_with_condominium(spark: SparkSession, lake_dir: str, deals: DataFrame) -> DataFrame:
-    dw = current_dwellings(spark, lake_dir).select("property_id", "condominium_id")
+    dw = current_dwellings(spark, lake_dir, ["property_id", "condominium_id"]).select("property_id", "condominium_id")
     return deals.join(dw, "property_id", "inner")
 
 
 def top_condominiums_by_amount(spark: SparkSession, lake_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` condominiums with the largest total deal value."""
     deals = curated_deals(spark, lake_dir).where(F.col("amount").isNotNull())
-    dw = current_dwellings(spark, lake_dir).select("property_id", "condominium_id").where(F.col("condominium_id").isNotNull())
+    dw = current_dwellings(spark, lake_dir, ["property_id", "condominium_id"]).select("property_id", "condominium_id").where(F.col("condominium_id").isNotNull())
     per = weighted_pairs(deals, dw, "property_id", [], ["condominium_id"], fact_sums=["amount"])
     ranked = top_k(per, [F.desc("amount"), F.asc("condominium_id")], k)
     return ranked.select(F.col("rank").cast("int"), "condominium_id",
@@ -96,7 +96,7 @@ def running_amount_by_condominium(spark: SparkSession, lake_dir: str) -> DataFra
     """Daily and cumulative deal value per condominium.  The running sum scans
     one row per (condominium, day), so its per-key size is bounded by the calendar."""
     deals = curated_deals(spark, lake_dir).where(F.col("transaction_date").isNotNull() & F.col("amount").isNotNull())
-    dw = current_dwellings(spark, lake_dir).select("property_id", "condominium_id")
+    dw = current_dwellings(spark, lake_dir, ["property_id", "condominium_id"]).select("property_id", "condominium_id")
     daily = weighted_pairs(deals, dw, "property_id", ["transaction_date"], ["condominium_id"], fact_sums=["amount"])
     w = Window.partitionBy("condominium_id").orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select(
@@ -106,16 +106,36 @@ def running_amount_by_condominium(spark: SparkSession, lake_dir: str) -> DataFra
 
 
 def property_resale_gaps(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Time and price change between consecutive deals of each dwelling."""
-    deals = curated_deals(spark, lake_dir).where(F.col("property_id").isNotNull() & F.col("transaction_date").isNotNull())
-    w = Window.partitionBy("property_id").orderBy("transaction_date", "transaction_id")
-    prev = deals.select(
-        "property_id", "transaction_id", "transaction_date", "amount",
-        F.lag("transaction_id").over(w).alias("previous_transaction_id"),
-        F.lag("transaction_date").over(w).alias("_prev_date"),
-        F.lag("amount").over(w).alias("_prev_amount"),
-    ).where(F.col("previous_transaction_id").isNotNull())
-    return prev.select(
+    """Time and price change between consecutive deals of each dwelling.
+
+    Deals are ordered per property by (date, id) in two levels, so no task
+    has to order all deals of a heavily traded property: within each
+    (property, day) by id, and across days through a per-(property, day)
+    summary of the day's last deal, which holds at most one row per
+    calendar day and property.
+    """
+    deals = curated_deals(spark, lake_dir).where(
+        F.col("property_id").isNotNull() & F.col("transaction_date").isNotNull()
+    ).select("property_id", "transaction_date", "transaction_id", "amount")
+    in_day = Window.partitionBy("property_id", "transaction_date").orderBy("transaction_id")
+    local = deals.select(
+        "*", F.lag("transaction_id").over(in_day).alias("_pid"), F.lag("amount").over(in_day).alias("_pamt"),
+    )
+    day_last = deals.groupBy("property_id", "transaction_date").agg(
+        F.max_by(F.struct("transaction_id", "amount"), "transaction_id").alias("_last"))
+    across = Window.partitionBy("property_id").orderBy("transaction_date")
+    day_prev = day_last.select(
+        "property_id", "transaction_date",
+        F.lag("transaction_date").over(across).alias("_prev_day"), F.lag("_last").over(across).alias("_prev_last"),
+    )
+    j = local.join(day_prev, ["property_id", "transaction_date"], "inner")
+    first_of_day = F.col("_pid").isNull()
+    prev_id = F.when(first_of_day, F.col("_prev_last.transaction_id")).otherwise(F.col("_pid"))
+    prev_date = F.when(first_of_day, F.col("_prev_day")).otherwise(F.col("transaction_date"))
+    prev_amount = F.when(first_of_day, F.col("_prev_last.amount")).otherwise(F.col("_pamt"))
+    out = j.select("property_id", "transaction_id", "transaction_date", "amount", prev_id.alias("previous_transaction_id"),
+                   prev_date.alias("_prev_date"), prev_amount.alias("_prev_amount"))
+    return out.where(F.col("previous_transaction_id").isNotNull()).select(
         "property_id", "transaction_id", "previous_transaction_id",
         F.datediff("transaction_date", "_prev_date").cast("int").alias("days_between"),
         (F.col("amount") - F.col("_prev_amount")).cast("decimal(11,2)").alias("amount_change"),
@@ -141,7 +161,7 @@ def resident_activity_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
 def amount_to_value_ratio(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each curated deal's amount against its dwelling's current appraised value."""
     deals = curated_deals(spark, lake_dir).select("transaction_id", "property_id", "amount")
-    dw = current_dwellings(spark, lake_dir).select("property_id", "property_value")
+    dw = current_dwellings(spark, lake_dir, ["property_id", "property_value"]).select("property_id", "property_value")
     j = deals.join(dw, "property_id", "inner")
     ratio = F.when(F.col("property_value") != 0, F.col("amount").cast("double") / F.col("property_value").cast("double"))
     return j.select("transaction_id", "property_id", "amount", "property_value", ratio.alias("ratio"))

@@ -81,7 +81,7 @@ def ticket_latest_state(spark: SparkSession, lake_dir: str) -> DataFrame:
 def ticket_counts_by_condominium(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Open and closed tickets per condominium of the owner's current residence."""
     tickets = latest_tickets(_responses(spark, lake_dir)).where(F.col("owner").isNotNull())
-    res = current_residents(spark, lake_dir).select(F.col("resident_id").alias("owner"), "condominium_id")
+    res = current_residents(spark, lake_dir, ["condominium_id"]).select(F.col("resident_id").alias("owner"), "condominium_id")
     return tickets.join(res, "owner", "inner").groupBy("condominium_id").agg(
         F.count(F.when(~F.col("done"), 1)).alias("open_tickets"),
         F.count(F.when(F.col("done"), 1)).alias("closed_tickets"),
