@@ -1,0 +1,23 @@
+"""Set operations."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def union_all(frames: Sequence[DataFrame], by_name: bool = False, allow_missing: bool = False) -> DataFrame:
+    """Concatenate frames keeping duplicates.
+
+    By position (the default) column names come from the first frame and the
+    column counts must match; ``by_name`` matches columns by name instead
+    (``allow_missing`` fills absent columns with nulls).  Spark flattens a
+    chain of unions into one operator, so many inputs cost one stage.
+    """
+    if not frames:
+        raise ValueError("union_all needs at least one frame")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=allow_missing) if by_name else out.union(f)
+    return out

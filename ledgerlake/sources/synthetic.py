@@ -1,0 +1,127 @@
+"""Synthetic registry and transaction tables generated on the executors.
+
+Rows come from ``spark.range`` and every random choice is a hash of the row
+id, a seed and a column tag (``draw``), so the same seed yields identical
+rows whatever the partition count, and any size can be generated without
+building rows on the driver.  ``id_offset`` shifts the keys so successive
+loads can be distinct instead of repeating the same ids.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerlake.functions.time import event_time
+
+START = dt.date(2024, 1, 1)
+END = dt.date(2024, 7, 31)
+
+# Invented name parts used to compose company and person names.
+CONDO_PREFIXES = ["Residencial", "Condominio", "Edificio", "Solar", "Parque", "Jardim", "Torres", "Village"]
+SYLLABLES = ["ba", "ce", "di", "fo", "gu", "la", "me", "ni", "po", "ra", "se", "ti", "vo", "xa", "zu"]
+STREET_TYPES = ["Rua", "Avenida", "Alameda", "Travessa", "Praca"]
+CITIES = ["Porto Claro", "Vila Nova", "Santa Luz", "Campo Alto", "Rio Fundo", "Serra Azul"]
+PROPERTY_TYPES = ["apartment", "house"]
+
+
+def draw(seed: int, tag: str, m: int, id_col: str = "id") -> Column:
+    """A value in [0, m) determined by the row id, the seed and the column tag."""
+    return F.pmod(F.xxhash64(F.col(id_col), F.lit(seed), F.lit(tag)), F.lit(m)).cast("int")
+
+
+def _pick(words: list[str], seed: int, tag: str) -> Column:
+    return F.element_at(F.array(*[F.lit(w) for w in words]), draw(seed, tag, len(words)) + 1)
+
+
+def _word(seed: int, tag: str, syllables: int = 3) -> Column:
+    parts = [_pick(SYLLABLES, seed, f"{tag}{i}") for i in range(syllables)]
+    return F.initcap(F.concat(*parts))
+
+
+def _date(seed: int, tag: str, start: dt.date = START, end: dt.date = END) -> Column:
+    days = (end - start).days + 1
+    return F.date_add(F.lit(start), draw(seed, tag, days))
+
+
+def _money(seed: int, tag: str, lo: int, hi: int) -> Column:
+    cents = F.pmod(F.xxhash64(F.col("id"), F.lit(seed), F.lit(tag)), F.lit((hi - lo) * 100 + 1))
+    return ((cents + lo * 100) / 100).cast("decimal(10,2)")
+
+
+def _ids(spark: SparkSession, n: int, id_offset: int, partitions: int | None) -> DataFrame:
+    return spark.range(id_offset + 1, id_offset + n + 1, numPartitions=partitions)
+
+
+def generate_condominiums(spark: SparkSession, n: int, seed: int = 42, id_offset: int = 0,
+                          partitions: int | None = None) -> DataFrame:
+    return _ids(spark, n, id_offset, partitions).select(
+        F.col("id").alias("condominium_id"),
+        F.concat_ws(" ", _pick(CONDO_PREFIXES, seed, "cprefix"), _word(seed, "cname")).alias("name"),
+        F.concat(_pick(STREET_TYPES, seed, "cstreet"), F.lit(" "), _word(seed, "cstreetname", 2), F.lit(", "),
+                 (draw(seed, "cnum", 9999) + 1).cast("string")).alias("address"),
+        _pick(CITIES, seed, "ccity").alias("city"),
+        _date(seed, "cdate", dt.date(2000, 1, 1), END).alias("created_date"),
+    )
+
+
+def generate_residents(spark: SparkSession, n: int, condominiums: int, seed: int = 42, id_offset: int = 0,
+                       extracted_at: dt.datetime | None = None, partitions: int | None = None) -> DataFrame:
+    first, last = _word(seed, "rfirst", 2), _word(seed, "rlast", 3)
+    return _ids(spark, n, id_offset, partitions).select(
+        F.col("id").alias("resident_id"),
+        F.concat_ws(" ", first, last).alias("name"),
+        (draw(seed, "rcondo", condominiums) + 1).cast("long").alias("condominium_id"),
+        _date(seed, "rdate").alias("registration_date"),
+        F.concat(F.lower(first), F.lit("."), F.col("id").cast("string"), F.lit("@mail.example")).alias("email"),
+        F.lit(extracted_at or dt.datetime(2024, 8, 1)).cast("timestamp").alias("extracted_at"),
+    )
+
+
+def generate_dwellings(spark: SparkSession, n: int, condominiums: int, seed: int = 42, id_offset: int = 0,
+                       extracted_at: dt.datetime | None = None, partitions: int | None = None) -> DataFrame:
+    return _ids(spark, n, id_offset, partitions).select(
+        F.col("id").alias("property_id"),
+        _pick(PROPERTY_TYPES, seed, "dtype").alias("property_type"),
+        (draw(seed, "dcondo", condominiums) + 1).cast("long").alias("condominium_id"),
+        _money(seed, "dvalue", 200_000, 1_000_000).alias("property_value"),
+        F.lit(extracted_at or dt.datetime(2024, 8, 1)).cast("timestamp").alias("extracted_at"),
+    )
+
+
+def generate_transactions(spark: SparkSession, n: int, properties: int, residents: int, seed: int = 42,
+                          id_offset: int = 0, partitions: int | None = None) -> DataFrame:
+    """Deals with uniform property, resident, date and amount; each lands
+    within 36 hours of its business date."""
+    base = _ids(spark, n, id_offset, partitions).select(
+        "id",
+        (draw(seed, "tprop", properties) + 1).cast("long").alias("property_id"),
+        (draw(seed, "tres", residents) + 1).cast("long").alias("resident_id"),
+        _date(seed, "tdate").alias("transaction_date"),
+        _money(seed, "tamount", 100_000, 500_000).alias("amount"),
+        draw(seed, "tlag", 36 * 3600).alias("_lag"),
+    )
+    return base.select(
+        F.col("id").alias("transaction_id"), "property_id", "resident_id", "transaction_date", "amount",
+        F.timestamp_seconds(F.unix_seconds(event_time("transaction_date")) + F.col("_lag")).alias("landed_at"),
+    )
+
+
+def generate_registry(spark: SparkSession, rows: int = 1000, seed: int = 42, id_offset: int = 0) -> dict[str, DataFrame]:
+    """The four tables with ``rows`` rows each, keyed consistently, by name."""
+    return {
+        "condominiums": generate_condominiums(spark, rows, seed, id_offset),
+        "residents": generate_residents(spark, rows, rows, seed, id_offset),
+        "dwellings": generate_dwellings(spark, rows, rows, seed, id_offset),
+        "property_transactions": generate_transactions(spark, rows, rows, rows, seed, id_offset),
+    }
+
+
+def generate_table(spark: SparkSession, name: str, rows: int = 1000, seed: int = 42) -> DataFrame:
+    """One generated table by name; an unknown name raises."""
+    tables = generate_registry(spark, rows, seed)
+    if name not in tables:
+        raise KeyError(f"unknown table {name!r}; expected one of {sorted(tables)}")
+    return tables[name]
