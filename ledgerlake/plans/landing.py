@@ -16,6 +16,7 @@ pass over the data).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -38,18 +39,29 @@ def append_parquet(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
-def land_each(datasets: dict, paths: dict) -> list[tuple]:
+def _land_one(name: str, build, path: str) -> tuple:
+    try:
+        df = build() if callable(build) else build
+        return name, "landed", append_parquet(df, path), None
+    except Exception as e:  # isolate the failure, report it
+        return name, "failed", 0, f"{type(e).__name__}: {str(e).splitlines()[0][:500]}"
+
+
+def land_each(datasets: dict, paths: dict, parallelism: int = 4) -> list[tuple]:
     """Append each frame to its folder; returns (name, status, rows, error)
-    per dataset.  ``datasets`` values may be callables building the frame, so
-    a failure while building is isolated too."""
-    out = []
-    for name, build in datasets.items():
-        try:
-            df = build() if callable(build) else build
-            out.append((name, "landed", append_parquet(df, paths[name]), None))
-        except Exception as e:  # isolate the failure, report it
-            out.append((name, "failed", 0, f"{type(e).__name__}: {str(e).splitlines()[0][:500]}"))
-    return out
+    per dataset, in the order given.
+
+    ``datasets`` values may be callables building the frame, so a failure
+    while building is isolated too.  Up to ``parallelism`` landings are
+    submitted at once (Spark runs jobs from several threads concurrently), so
+    small datasets do not leave the cluster idle while one of them writes.
+    """
+    names = list(datasets)
+    if parallelism <= 1 or len(names) <= 1:
+        return [_land_one(n, datasets[n], paths[n]) for n in names]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(names))) as pool:
+        futures = [pool.submit(_land_one, n, datasets[n], paths[n]) for n in names]
+        return [f.result() for f in futures]
 
 
 @dataclass
