@@ -1,12 +1,16 @@
 """Connected components of a bipartite graph by alternating minimum-label
-propagation.
+propagation with pointer jumping.
 
 Each round sends every left vertex's label to its right neighbours (minimum
-per right vertex) and back (minimum per left vertex): two shuffle joins and
-two aggregations with map-side combine.  Rounds repeat until no label changes,
-so their number follows the graph's diameter.  The label table is
-checkpointed to the cluster's checkpoint folder each round, which cuts the
-lineage and lets a lost executor recompute only the current round.
+per right vertex) and back (minimum per left vertex), then jumps: a left
+vertex whose label is another left vertex takes that vertex's label when it
+is smaller.  Labels are always vertices of the same component and only
+decrease, so the rounds end with every vertex labelled by the smallest left
+vertex of its component; the jumps shorten long chains from one hop per round
+to a doubling distance per round.  Each round is a few shuffle joins and
+aggregations with map-side combine; the label table is checkpointed to the
+cluster's checkpoint folder every round, which cuts the lineage and lets a
+lost executor recompute only the current round.
 """
 
 from __future__ import annotations
@@ -15,22 +19,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
+def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100,
+                         stats: dict | None = None) -> tuple[DataFrame, DataFrame]:
     """Component label (smallest left vertex id) of every left and right vertex.
 
     ``edges`` holds one row per edge (duplicates allowed).  Returns
-    ``(left_labels(left, label), right_labels(right, label))``.
+    ``(left_labels(left, label), right_labels(right, label))``.  When
+    ``stats`` is a dict, the number of rounds run is stored under ``rounds``.
     """
     e = edges.where(F.col(left).isNotNull() & F.col(right).isNotNull()).select(left, right).distinct().checkpoint()
     labels = e.select(left).distinct().withColumn("label", F.col(left))
-    for _ in range(max_rounds):
+    rounds = 0
+    for rounds in range(1, max_rounds + 1):
         right_labels = e.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-        new = e.join(right_labels, right).groupBy(left).agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), left).where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
+        hooked = e.join(right_labels, right).groupBy(left).agg(F.min("label").alias("label"))
+        parent = hooked.select(F.col(left).alias("label"), F.col("label").alias("_grand"))
+        jumped = hooked.join(parent, "label", "left").select(
+            left, F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label")
+        ).checkpoint()
+        changed = jumped.join(labels.withColumnRenamed("label", "_old"), left).where(
+            F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped
         if changed == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    if stats is not None:
+        stats["rounds"] = rounds
     right_labels = e.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
     return labels, right_labels

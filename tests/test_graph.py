@@ -40,10 +40,12 @@ def test_components_match_union_find(spark, odd):
 
 def test_long_path_converges(spark):
     # Made-up chain r1-p1-r2-p2-...: the worst case for label propagation.
-    edges = [(i, i) for i in range(1, 30)] + [(i + 1, i) for i in range(1, 29)] + [(100, 500), (101, 500)]
+    edges = [(i, i) for i in range(1, 65)] + [(i + 1, i) for i in range(1, 64)] + [(100, 500), (101, 500)]
     df = spark.createDataFrame(edges, "r long, p long")
-    left, right = bipartite_components(df, "r", "p")
+    stats = {}
+    left, right = bipartite_components(df, "r", "p", stats=stats)
+    assert stats["rounds"] <= 12  # pointer jumping: far fewer rounds than the chain length
     labels = {r.r: r.label for r in left.collect()}
-    assert set(labels[i] for i in range(1, 30)) == {1}
+    assert set(labels[i] for i in range(1, 65)) == {1}
     assert labels[100] == labels[101] == 100
     assert {r.p: r.label for r in right.collect()}[500] == 100
