@@ -14,13 +14,16 @@ def _col(c) -> Column:
 
 
 def squash_spaces(c) -> Column:
-    """Trim surrounding white space and collapse inner runs to one space; keeps case and accents."""
-    return F.trim(F.regexp_replace(_col(c), r"\s+", " "))
+    """Trim surrounding white space and collapse inner runs to one space; keeps
+    case and accents.  White space includes Unicode spaces such as no-break
+    space (``(?U)`` makes the JVM regex Unicode-aware)."""
+    return F.trim(F.regexp_replace(_col(c), r"(?U)\s+", " "))
 
 
 def trim_lower(c) -> Column:
-    """Trim surrounding white space and lower-case (used for property types)."""
-    return F.lower(F.trim(_col(c)))
+    """Trim surrounding white space (Unicode-aware) and lower-case; used for
+    property types."""
+    return F.lower(F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", ""))
 
 
 @pandas_udf(StringType())
