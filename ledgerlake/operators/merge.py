@@ -10,7 +10,7 @@ versions readable until they are cleaned up.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,13 +66,20 @@ def upsert_loads(
     root: str,
     updates: DataFrame,
     load_ids: Sequence[str],
-    key: Sequence[str],
-    order: Sequence[Column],
-    update_wins_on: str,
+    key: Sequence[str] | None = None,
+    order: Sequence[Column] | None = None,
+    update_wins_on: str | None = None,
+    merge_fn: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    schema=None,
 ) -> int:
     """Merge ``updates`` (the rows of the loads ``load_ids``) into the table at
     ``root`` unless every one of those loads was applied before.  Returns the
-    table version after the call."""
+    table version after the call.
+
+    The merge is ``merge_rows(stored, updates, key, order, update_wins_on)``
+    unless ``merge_fn(stored, updates)`` is given.  ``schema`` is the stored
+    table's schema (default: that of ``updates``).
+    """
     log = applied_loads(spark, root)
     done = set()
     if log is not None:
@@ -83,9 +90,19 @@ def upsert_loads(
     if done & set(load_ids):
         raise ValueError("a merge must not mix applied and new loads")
     version = current_version(spark, root) + 1
-    stored = read_current(spark, root, updates.schema)
-    merged = merge_rows(stored, updates, key, order, update_wins_on)
+    stored = read_current(spark, root, schema or updates.schema)
+    if merge_fn is None:
+        merged = merge_rows(stored, updates, key, order, update_wins_on)
+    else:
+        merged = merge_fn(stored, updates)
     merged.write.mode("errorifexists").parquet(f"{root}/v={version}")
     entries = spark.createDataFrame([(str(i), version) for i in load_ids], "load_id string, version int")
     entries.write.mode("append").parquet(f"{root}/{LOG}")
     return version
+
+
+def new_loads(spark: SparkSession, root: str, load_ids: Sequence[str]) -> list[str]:
+    """The load ids not yet recorded in the table's log."""
+    log = applied_loads(spark, root)
+    done = set() if log is None else {r.load_id for r in log.select("load_id").collect()}
+    return [i for i in load_ids if i not in done]

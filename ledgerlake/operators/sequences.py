@@ -72,3 +72,31 @@ def sessions(
         F.sum("_n").alias("events"),
         *[F.sum(c).alias(c) for c in sums],
     ).drop("_sid")
+
+
+def scd2_apply(history: DataFrame, snapshot: DataFrame, key: str, ts: str, attrs: Sequence[str]) -> DataFrame:
+    """Apply one snapshot load to a slowly changing history.
+
+    ``history`` has ``key``, ``attrs``, ``valid_from``, ``valid_to`` and
+    ``is_current``; ``snapshot`` holds the rows of one load (time ``ts``),
+    later than every version already in the history.  A key whose attributes
+    changed (nulls equal) gets its open version closed at the load time and a
+    new open version; a new key gets an open version; keys absent from the
+    load and unchanged keys are left as they are.
+    """
+    snap = snapshot.where(F.col(key).isNotNull()).select(key, *attrs, F.col(ts).alias("_t")).distinct()
+    cur = history.where(F.col("is_current")).select(key, *[F.col(a).alias(f"h_{a}") for a in attrs], "valid_from")
+    j = cur.join(snap.select(key, *[F.col(a).alias(f"s_{a}") for a in attrs], "_t"), key, "full_outer")
+    same = null_safe_equal(attrs, "h_", "s_")
+    has_h, has_s = F.col("valid_from").isNotNull(), F.col("_t").isNotNull()
+    keep = j.where(has_h & (~has_s | same)).select(
+        key, *[F.col(f"h_{a}").alias(a) for a in attrs], "valid_from",
+        F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"))
+    closed = j.where(has_h & has_s & ~same).select(
+        key, *[F.col(f"h_{a}").alias(a) for a in attrs], "valid_from",
+        F.col("_t").alias("valid_to"), F.lit(False).alias("is_current"))
+    opened = j.where(has_s & (~has_h | ~same)).select(
+        key, *[F.col(f"s_{a}").alias(a) for a in attrs], F.col("_t").alias("valid_from"),
+        F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"))
+    past = history.where(~F.col("is_current")).select(key, *attrs, "valid_from", "valid_to", "is_current")
+    return past.unionByName(keep).unionByName(closed).unionByName(opened)

@@ -94,3 +94,18 @@ def current_snapshot(
     """
     extra = [F.min(ts).alias(first_seen_as)] if first_seen_as else []
     return latest_per_key(df.where(F.col(key).isNotNull()), [key], [F.col(ts)], extra_aggs=extra)
+
+
+def upsert_snapshot(stored: DataFrame, snapshot_rows: DataFrame, key: str, ts: str = "extracted_at",
+                    first_seen: str = "first_seen") -> DataFrame:
+    """Fold snapshot rows into a current-version table keyed by ``key``: the
+    latest ``ts`` wins, and ``first_seen`` keeps the earliest time the key was
+    seen.  ``stored`` has the snapshot columns plus ``first_seen``."""
+    incoming = snapshot_rows.where(F.col(key).isNotNull()).withColumn(first_seen, F.col(ts))
+    both = stored.unionByName(incoming)
+    attrs = [c for c in both.columns if c not in (key, first_seen)]
+    agg = both.groupBy(key).agg(
+        F.max_by(F.struct(*[F.col(c) for c in attrs]), F.col(ts)).alias("_row"),
+        F.min(first_seen).alias(first_seen),
+    )
+    return agg.select(key, *[F.col(f"_row.{c}").alias(c) for c in attrs], first_seen)

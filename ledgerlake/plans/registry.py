@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
+from ledgerlake import config, schemas
 from ledgerlake.functions.text import name_key, squash_spaces, trim_lower
+from ledgerlake.operators import merge
 from ledgerlake.operators.joins import bounded_broadcast
 from ledgerlake.operators.sequences import version_starts
-from ledgerlake.operators.versions import current_snapshot
+from ledgerlake.operators.versions import current_snapshot, upsert_snapshot
 from ledgerlake.plans._common import table
 
 RESIDENT_ATTRS = ["name", "condominium_id", "registration_date", "email"]
@@ -43,14 +46,38 @@ def current_dwellings(spark: SparkSession, lake_dir: str, columns: list[str] | N
     return cur
 
 
+RESIDENT_CURRENT_SCHEMA = StructType(schemas.RESIDENTS.fields + [StructField("first_seen", TimestampType(), True)])
+
+
+def upsert_resident_loads(spark: SparkSession, residents: DataFrame, table_root: str) -> int:
+    """Upsert the weekly resident loads (one per snapshot time) not applied
+    yet into the current-resident table at ``table_root``; returns its version."""
+    # One id per snapshot load: bounded by the load calendar, not the data.
+    loads = [str(r.extracted_at) for r in residents.select("extracted_at").distinct().collect()]
+    new = merge.new_loads(spark, table_root, sorted(loads))
+    if not new:
+        return merge.current_version(spark, table_root)
+    rows = residents.where(F.col("extracted_at").cast("string").isin(new))
+    return merge.upsert_loads(
+        spark, table_root, rows, new, schema=RESIDENT_CURRENT_SCHEMA,
+        merge_fn=lambda stored, upd: upsert_snapshot(stored, upd, "resident_id"),
+    )
+
+
 def resident_current(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Latest snapshot version of every resident, with the first time it was seen."""
-    cur = current_snapshot(table(spark, lake_dir, "residents"), "resident_id", first_seen_as="first_seen")
+    """Latest snapshot version of every resident, with the first time it was
+    seen, kept as a current table that each weekly load is upserted into."""
+    root = config.work_dir(spark, "resident_current")
+    upsert_resident_loads(spark, table(spark, lake_dir, "residents"), root)
+    cur = merge.read_current(spark, root, RESIDENT_CURRENT_SCHEMA)
     return cur.select("resident_id", *RESIDENT_ATTRS, "extracted_at", "first_seen")
 
 
 def resident_history(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Validity intervals of each distinct resident version across snapshots."""
+    """Validity intervals of each distinct resident version across snapshots.
+
+    Computed over all loads at once; ``operators.sequences.scd2_apply``
+    maintains the same history one load at a time."""
     snaps = table(spark, lake_dir, "residents").distinct()
     versions = version_starts(snaps, "resident_id", "extracted_at", RESIDENT_ATTRS)
     return versions.select(

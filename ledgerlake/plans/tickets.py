@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import config
 from ledgerlake.functions.time import utc_date
+from ledgerlake.operators import merge
 from ledgerlake.operators.versions import latest_per_key
 from ledgerlake.plans._common import table
 from ledgerlake.plans.registry import current_residents
@@ -73,9 +74,34 @@ def merge_ticket_state(stored: DataFrame, update: DataFrame) -> DataFrame:
     return merged.join(counts, "id").select(*TICKET_COLS, "last_fetched_at", "fetch_count")
 
 
+TICKET_STATE_SCHEMA = (
+    "id bigint, owner bigint, label string, done boolean, notes string, last_fetched_at timestamp, fetch_count bigint"
+)
+
+
+def upsert_ticket_loads(spark: SparkSession, responses: DataFrame, table_root: str) -> int:
+    """Merge the responses of fetch days (UTC) not applied yet into the ticket
+    state table at ``table_root``; returns its version.  Replaying a day
+    changes nothing, so fetch counts are never counted twice."""
+    # One id per fetch day: bounded by the calendar.
+    days = [str(r.d) for r in responses.select(utc_date("fetched_at").alias("d")).distinct().collect()]
+    new = merge.new_loads(spark, table_root, sorted(days))
+    if not new:
+        return merge.current_version(spark, table_root)
+    batch = responses.where(utc_date("fetched_at").cast("string").isin(new))
+    return merge.upsert_loads(spark, table_root, latest_tickets(batch), new,
+                              merge_fn=merge_ticket_state, schema=TICKET_STATE_SCHEMA)
+
+
 def ticket_latest_state(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Latest fetched version of every ticket id."""
-    return latest_tickets(_responses(spark, lake_dir))
+    """Latest fetched version of every ticket id, kept as a state table that
+    each day's responses are merged into (the replay of the same responses
+    leaves it unchanged)."""
+    root = config.work_dir(spark, "ticket_latest_state")
+    responses = _responses(spark, lake_dir)
+    upsert_ticket_loads(spark, responses, root)
+    upsert_ticket_loads(spark, responses, root)
+    return merge.read_current(spark, root, TICKET_STATE_SCHEMA)
 
 
 def ticket_counts_by_condominium(spark: SparkSession, lake_dir: str) -> DataFrame:
