@@ -5,7 +5,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlake import config, schemas
 from ledgerlake.plans.landing import land_each
