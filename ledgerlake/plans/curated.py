@@ -39,12 +39,10 @@ def merge_transaction_loads(spark: SparkSession, transactions: DataFrame, table_
 
 def transaction_upsert_merge(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Merge the landing loads into a persistent curated table keyed by
-    transaction id (later loads replace earlier versions), replay the loads to
-    show the merge is idempotent, and return the table."""
+    transaction id (later loads replace earlier versions; loads already merged
+    are skipped) and return the table."""
     root = config.work_dir(spark, "transaction_upsert_merge")
-    tx = table(spark, lake_dir, "property_transactions")
-    merge_transaction_loads(spark, tx, root)
-    merge_transaction_loads(spark, tx, root)
+    merge_transaction_loads(spark, table(spark, lake_dir, "property_transactions"), root)
     return merge.read_current(spark, root, schemas.TRANSACTIONS)
 
 

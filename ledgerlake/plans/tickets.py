@@ -95,12 +95,10 @@ def upsert_ticket_loads(spark: SparkSession, responses: DataFrame, table_root: s
 
 def ticket_latest_state(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Latest fetched version of every ticket id, kept as a state table that
-    each day's responses are merged into (the replay of the same responses
+    each day's responses are merged into (replaying responses already merged
     leaves it unchanged)."""
     root = config.work_dir(spark, "ticket_latest_state")
-    responses = _responses(spark, lake_dir)
-    upsert_ticket_loads(spark, responses, root)
-    upsert_ticket_loads(spark, responses, root)
+    upsert_ticket_loads(spark, _responses(spark, lake_dir), root)
     return merge.read_current(spark, root, TICKET_STATE_SCHEMA)
 
 

@@ -42,3 +42,18 @@ def test_month_partitions_outside_the_new_data_are_kept(spark, sf001, tmp_path):
     after = spark.read.parquet(path)
     assert after.where(F.col("month") == F.lit("2024-03-01").cast("date")).count() == 5
     assert after.count() == before - march.count() + 5
+
+
+def test_ticket_state_replay_changes_nothing(spark, sf001):
+    from ledgerlake.plans import tickets
+
+    responses = spark.read.parquet(f"{sf001}/api_responses.parquet")
+    first_day = responses.agg(F.min("fetched_at")).first()[0]
+    root = config.work_dir(spark, "ticket-replay")
+    early = responses.where(F.col("fetched_at") < F.lit(first_day) + F.expr("INTERVAL 30 DAYS"))
+    v1 = tickets.upsert_ticket_loads(spark, early, root)
+    v2 = tickets.upsert_ticket_loads(spark, responses, root)
+    v3 = tickets.upsert_ticket_loads(spark, responses, root)
+    assert (v1, v2, v3) == (1, 2, 2)
+    state = merge.read_current(spark, root, tickets.TICKET_STATE_SCHEMA)
+    assert sorted(map(tuple, state.collect())) == sorted(map(tuple, tickets.latest_tickets(responses).collect()))
