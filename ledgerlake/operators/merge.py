@@ -81,16 +81,17 @@ def upsert_loads(
     table's schema (default: that of ``updates``).
     """
     log = applied_loads(spark, root)
-    done = set()
-    if log is not None:
-        # The log has one row per applied load, not per data row.
-        done = {r.load_id for r in log.select("load_id").collect()}
+    # The log has one row per applied load, not per data row.
+    entries = [] if log is None else log.select("load_id", "version").collect()
+    done = {r.load_id for r in entries}
+    current = max((r.version for r in entries), default=0)
     if set(load_ids) <= done:
-        return current_version(spark, root)
+        return current
     if done & set(load_ids):
         raise ValueError("a merge must not mix applied and new loads")
-    version = current_version(spark, root) + 1
-    stored = read_current(spark, root, schema or updates.schema)
+    version = current + 1
+    schema = schema or updates.schema
+    stored = spark.read.schema(schema).parquet(f"{root}/v={current}") if current else spark.createDataFrame([], schema)
     if merge_fn is None:
         merged = merge_rows(stored, updates, key, order, update_wins_on)
     else:
