@@ -56,3 +56,27 @@ def test_one_failing_dataset_does_not_stop_the_others(spark, tmp_path):
 def test_stream_sink_rejects_batch_frames(spark, tmp_path):
     with pytest.raises(ValueError):
         start_parquet_sink(spark.range(1), str(tmp_path / "o"), str(tmp_path / "c"))
+
+
+def test_continuous_transform_picks_up_new_files(spark):
+    root = config.work_dir(spark, "continuous")
+    d = dt.date
+    _tx(spark, [(1, d(2024, 1, 1)), (2, d(2024, 1, 2))]).write.parquet(f"{root}/tx")
+    _dw(spark).write.parquet(f"{root}/dw")
+    from ledgerlake.streaming.transform import StreamSource, run_transform
+
+    outputs = run_transform(spark, StreamSource(f"{root}/tx"), StreamSource(f"{root}/dw"), f"{root}/processed",
+                            available_now=False)
+    try:
+        active = [q for q in spark.streams.active]
+        assert len(active) == 3
+        for q in active:
+            q.processAllAvailable()
+        _tx(spark, [(3, d(2024, 1, 4))]).write.mode("append").parquet(f"{root}/tx")
+        for q in active:
+            q.processAllAvailable()
+    finally:
+        for q in spark.streams.active:
+            q.stop()
+    days = {r.window.start.date() for r in spark.read.parquet(outputs["transactions_by_property_type"]).collect()}
+    assert days == {d(2024, 1, 1), d(2024, 1, 2)}
