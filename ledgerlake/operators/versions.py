@@ -4,7 +4,10 @@ Re-sent deals, weekly registry snapshots and re-fetched tickets all leave
 several rows per business key.  Choosing the winner with ``max_by`` over a
 struct of ordering keys is one aggregation: each map task keeps only its local
 winner per key before the shuffle (partial aggregation), so repeated versions
-never travel, and no sort over whole key groups is needed.
+never travel, and each key's winner is a running maximum, so no key group is
+buffered or ranked as a whole (as a ``row_number`` window would).  Spark plans
+it as a sort-based aggregate because the buffer is a struct; it spills like a
+sort.
 """
 
 from __future__ import annotations
