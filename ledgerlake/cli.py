@@ -58,7 +58,8 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("--out", required=True)
     args = p.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"ledgerlake-{args.cmd}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"ledgerlake-{args.cmd}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     from ledgerlake import config
     from ledgerlake.plans import landing, streams
     from ledgerlake.streaming import transform

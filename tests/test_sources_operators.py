@@ -28,6 +28,7 @@ def test_fetch_runs_on_executors_and_reports_every_outcome(spark):
 
 
 def test_json_object_gives_one_row_and_array_one_per_element(spark):
+    # Made-up API bodies, including a truncated one and one with trailing junk.
     bodies = spark.createDataFrame(
         [(1, '{"id": 1, "owner": 7, "label": "x", "done": false}', 200),
          (2, '[{"id": 2, "owner": null, "label": "ação 😀", "done": true, "notes": "n"}, {"id": 3, "owner": 1, "label": "b", "done": false}]', 200),
@@ -40,6 +41,7 @@ def test_json_object_gives_one_row_and_array_one_per_element(spark):
 
 
 def _write_csv(folder, name, text):
+    """Write a made-up export file for the test."""
     folder.mkdir(exist_ok=True)
     (folder / name).write_text(text, encoding="utf-8")
 
