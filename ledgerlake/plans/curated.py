@@ -116,3 +116,28 @@ def curated_transactions_by_month(spark: SparkSession, lake_dir: str) -> DataFra
     path = f"{config.work_dir(spark, 'curated_transactions_by_month')}/transactions"
     write_curated_by_month(curated, path)
     return spark.read.parquet(path).select(*TX_COLS, F.col("month").cast("date"))
+
+
+def transaction_corrections(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Deals re-sent with a changed amount: per transaction id whose versions
+    carry two or more different amounts (a missing amount counts as a value),
+    the first landed amount, the amount of the version that wins curation and
+    their difference.  The first version is the earliest landed one (ties: the
+    smallest amount, nulls last).  One aggregation per id; a deal's versions
+    are few, so the set of amounts per id stays small."""
+    tx = table(spark, lake_dir, "property_transactions")
+    first_order = F.struct(F.col("landed_at"), F.col("amount").isNull(), F.col("amount"))
+    final_order = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(transaction_order())])
+    version = F.struct("amount", "landed_at")
+    per = tx.groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.size(F.collect_set(F.struct("amount"))).alias("distinct_amounts"),
+        F.min_by(version, first_order).alias("_first"),
+        F.max_by(version, final_order).alias("_final"),
+    )
+    return per.where(F.col("distinct_amounts") >= 2).select(
+        "transaction_id", "versions", F.col("distinct_amounts").cast("long"),
+        F.col("_first.amount").alias("first_amount"), F.col("_final.amount").alias("final_amount"),
+        (F.col("_final.amount") - F.col("_first.amount")).cast("decimal(11,2)").alias("amount_change"),
+        F.col("_first.landed_at").alias("first_landed_at"), F.col("_final.landed_at").alias("final_landed_at"),
+    )

@@ -41,3 +41,18 @@ CURATED_TRANSACTIONS_BY_MONTH = f"""
 WITH {DEDUP_TRANSACTIONS_CTE}
 SELECT transaction_id, property_id, resident_id, transaction_date, amount, landed_at,
        CAST(date_trunc('month', transaction_date) AS DATE) AS month FROM dedup"""
+
+TRANSACTION_CORRECTIONS = f"""
+WITH {DEDUP_TRANSACTIONS_CTE},
+ firsts AS (SELECT * FROM (
+   SELECT transaction_id, amount, landed_at,
+          row_number() OVER (PARTITION BY transaction_id ORDER BY landed_at, amount ASC NULLS LAST) AS rn
+   FROM property_transactions) WHERE rn = 1),
+ amounts AS (SELECT transaction_id, count(*) AS versions,
+                    count(DISTINCT coalesce(CAST(amount AS VARCHAR), '<none>')) AS distinct_amounts
+             FROM property_transactions GROUP BY 1)
+SELECT a.transaction_id, a.versions, a.distinct_amounts, f.amount AS first_amount, d.amount AS final_amount,
+       CAST(d.amount - f.amount AS DECIMAL(11, 2)) AS amount_change,
+       f.landed_at AS first_landed_at, d.landed_at AS final_landed_at
+FROM amounts a JOIN firsts f USING (transaction_id) JOIN dedup d USING (transaction_id)
+WHERE a.distinct_amounts >= 2"""

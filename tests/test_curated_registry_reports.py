@@ -9,6 +9,7 @@ CASES = [
     (curated.transaction_validation, curated_sql.TRANSACTION_VALIDATION),
     (curated.orphan_transactions, curated_sql.ORPHAN_TRANSACTIONS),
     (curated.curated_transactions_by_month, curated_sql.CURATED_TRANSACTIONS_BY_MONTH),
+    (curated.transaction_corrections, curated_sql.TRANSACTION_CORRECTIONS),
     (registry.resident_current, registry_sql.RESIDENT_CURRENT),
     (registry.resident_history, registry_sql.RESIDENT_HISTORY),
     (registry.dwelling_current, registry_sql.DWELLING_CURRENT),
