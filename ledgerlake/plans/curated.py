@@ -27,10 +27,7 @@ def merge_transaction_loads(spark: SparkSession, transactions: DataFrame, table_
     table's log are skipped.  Returns the resulting table version."""
     days = transactions.select(utc_date("landed_at").alias("d")).distinct()
     # One id per landing day: bounded by the calendar, not by the data.
-    load_ids = sorted(str(r.d) for r in days.collect())
-    applied = merge.applied_loads(spark, table_root)
-    done = set() if applied is None else {r.load_id for r in applied.select("load_id").collect()}
-    new = [d for d in load_ids if d not in done]
+    new = merge.new_loads(spark, table_root, sorted(str(r.d) for r in days.collect()))
     if not new:
         return merge.current_version(spark, table_root)
     rows = transactions.where(utc_date("landed_at").cast("string").isin(new))
