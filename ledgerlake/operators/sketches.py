@@ -6,12 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-_SUMMARY = StructType([StructField("item", LongType(), True), StructField("count", LongType(), False),
-                       StructField("is_total", LongType(), False)])
+_SUMMARY = StructType([StructField("item", LongType(), False), StructField("count", LongType(), False)])
 
 
 def _prune(counts: dict, k: int) -> dict:
@@ -28,30 +27,22 @@ def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
 
     Each task keeps at most ``k`` counters (plus one Arrow batch being folded
     in), so memory does not grow with the data.  Counts are underestimates by
-    at most ``N / (k + 1)`` per partition summary and in total, N being the
-    number of non-null values.  The summaries are merged by a Spark
-    aggregation; a row with ``is_total = 1`` carries N.
-    Returns ``(item, count, total)``.
+    at most ``N / (k + 1)`` in total, N being the number of non-null values.
+    The partition summaries are merged by a distributed aggregation per item.
+    Returns ``(item, count)``.
     """
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict = {}
-        total = 0
         for pdf in batches:
             vals = pdf[column].dropna()
-            total += len(vals)
             for item, c in vals.astype("int64").value_counts().items():
                 counts[int(item)] = counts.get(int(item), 0) + int(c)
             counts = _prune(counts, k)
-        rows = [(item, c, 0) for item, c in counts.items()] + [(None, total, 1)]
-        yield pd.DataFrame(rows, columns=["item", "count", "is_total"]).astype({"item": "Int64"})
+        yield pd.DataFrame({"item": list(counts), "count": list(counts.values())}, dtype="int64")
 
     parts = df.select(column).mapInPandas(summarise, _SUMMARY)
-    merged = parts.groupBy("item", "is_total").agg(F.sum("count").alias("count"))
-    # The merged summary holds at most k counters per input partition, so one
-    # window over all of it is small.
-    total = F.sum(F.when(F.col("is_total") == 1, F.col("count"))).over(Window.partitionBy())
-    return merged.withColumn("total", total).where("is_total = 0").select("item", "count", "total")
+    return parts.groupBy("item").agg(F.sum("count").alias("count"))
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:

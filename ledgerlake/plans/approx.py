@@ -59,10 +59,12 @@ def heavy_hitter_residents(spark: SparkSession, lake_dir: str, support: float =
     """
     k = int(1 / error)
     tx = table(spark, lake_dir, "property_transactions").select("resident_id")
+    # N is one scalar (a count over one column); the summary stays distributed.
+    n = tx.where(F.col("resident_id").isNotNull()).count()
     s = misra_gries(tx, "resident_id", k)
-    hits = s.where(F.col("count") >= (support - error) * F.col("total"))
+    hits = s.where(F.col("count") >= F.lit((support - error) * n))
     return hits.select(F.col("item").alias("resident_id"), F.col("count").alias("estimated_count"),
-                       (F.col("count") / F.col("total")).alias("share"))
+                       (F.col("count") / F.lit(float(n or 1))).alias("share"))
 
 
 def transaction_sample(spark: SparkSession, lake_dir: str, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:

@@ -64,8 +64,8 @@ def test_misra_gries_is_exact_with_enough_counters(spark):
     # Made-up ids: one hot key among many cold ones, spread over 4 partitions.
     data = [(7,)] * 300 + [(i,) for i in range(1000)] + [(None,)] * 5
     df = spark.createDataFrame(data, "resident_id long").repartition(4)
-    out = {r.item: (r["count"], r.total) for r in misra_gries(df, "resident_id", 2000).collect()}
-    assert out[7] == (301, 1300)
+    out = {r.item: r["count"] for r in misra_gries(df, "resident_id", 2000).collect()}
+    assert out[7] == 301 and len(out) == 1000
     small = {r.item: r["count"] for r in misra_gries(df, "resident_id", 10).collect()}
     assert 7 in small and 301 - 1300 / 11 <= small[7] <= 301
 
