@@ -80,3 +80,12 @@ def test_continuous_transform_picks_up_new_files(spark):
             q.stop()
     days = {r.window.start.date() for r in spark.read.parquet(outputs["transactions_by_property_type"]).collect()}
     assert days == {d(2024, 1, 1), d(2024, 1, 2)}
+
+
+def test_nightly_stops_at_the_failed_stage(spark, tmp_path):
+    from ledgerlake.plans.landing import Sources
+    from ledgerlake.plans.streams import nightly
+
+    # A made-up empty source folder: every dataset fails to land.
+    rows = [tuple(r) for r in nightly(spark, Sources(str(tmp_path / "missing")), str(tmp_path / "lake")).collect()]
+    assert rows == [("ingest", False, 0)]
