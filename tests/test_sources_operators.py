@@ -97,3 +97,10 @@ def test_ticket_state_merge_equals_one_pass(spark, sf001):
     merged = tickets.merge_ticket_state(first, second)
     once = tickets.latest_tickets(responses)
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_csv_folder_without_csv_files_gives_an_empty_table(spark, tmp_path):
+    d = tmp_path / "none"
+    _write_csv(d, "notes.txt", "nothing to load\n")
+    df = fee_folder.read_csv_folder(spark, str(d))
+    assert df.count() == 0 and df.columns == fee_folder.FEE_COLUMNS
