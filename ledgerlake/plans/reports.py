@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake import config
 from ledgerlake.functions.time import event_time, hours_between, month_start, utc_date
 from ledgerlake.operators.joins import bounded_broadcast, weighted_pairs
 from ledgerlake.operators.ranking import top_k, top_k_per_group
-from ledgerlake.operators.sequences import sessions
+from ledgerlake.operators.sequences import ordered_lag, sessions
 from ledgerlake.operators.versions import dedup_transactions
 from ledgerlake.operators.windows import closed_windows
 from ledgerlake.plans._common import table
@@ -108,37 +109,19 @@ def running_amount_by_condominium(spark: SparkSession, lake_dir: str) -> DataFra
 def property_resale_gaps(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Time and price change between consecutive deals of each dwelling.
 
-    Deals are ordered per property by (date, id) in two levels, so no task
-    has to order all deals of a heavily traded property: within each
-    (property, day) by id, and across days through a per-(property, day)
-    summary of the day's last deal, which holds at most one row per
-    calendar day and property.
+    Deals are ordered per property by (date, id) with ``ordered_lag``, which
+    range-partitions on (property, date, id): a heavily traded property, even
+    one with most of its deals on one day, is spread over many tasks.
     """
     deals = curated_deals(spark, lake_dir).where(
         F.col("property_id").isNotNull() & F.col("transaction_date").isNotNull()
     ).select("property_id", "transaction_date", "transaction_id", "amount")
-    in_day = Window.partitionBy("property_id", "transaction_date").orderBy("transaction_id")
-    local = deals.select(
-        "*", F.lag("transaction_id").over(in_day).alias("_pid"), F.lag("amount").over(in_day).alias("_pamt"),
-    )
-    day_last = deals.groupBy("property_id", "transaction_date").agg(
-        F.max_by(F.struct("transaction_id", "amount"), "transaction_id").alias("_last"))
-    across = Window.partitionBy("property_id").orderBy("transaction_date")
-    day_prev = day_last.select(
-        "property_id", "transaction_date",
-        F.lag("transaction_date").over(across).alias("_prev_day"), F.lag("_last").over(across).alias("_prev_last"),
-    )
-    j = local.join(day_prev, ["property_id", "transaction_date"], "inner")
-    first_of_day = F.col("_pid").isNull()
-    prev_id = F.when(first_of_day, F.col("_prev_last.transaction_id")).otherwise(F.col("_pid"))
-    prev_date = F.when(first_of_day, F.col("_prev_day")).otherwise(F.col("transaction_date"))
-    prev_amount = F.when(first_of_day, F.col("_prev_last.amount")).otherwise(F.col("_pamt"))
-    out = j.select("property_id", "transaction_id", "transaction_date", "amount", prev_id.alias("previous_transaction_id"),
-                   prev_date.alias("_prev_date"), prev_amount.alias("_prev_amount"))
-    return out.where(F.col("previous_transaction_id").isNotNull()).select(
-        "property_id", "transaction_id", "previous_transaction_id",
-        F.datediff("transaction_date", "_prev_date").cast("int").alias("days_between"),
-        (F.col("amount") - F.col("_prev_amount")).cast("decimal(11,2)").alias("amount_change"),
+    lagged = ordered_lag(deals, "property_id", ["transaction_date", "transaction_id"],
+                         ["transaction_id", "transaction_date", "amount"], config.shuffle_partitions(spark))
+    return lagged.where(F.col("prev_transaction_id").isNotNull()).select(
+        "property_id", "transaction_id", F.col("prev_transaction_id").alias("previous_transaction_id"),
+        F.datediff("transaction_date", "prev_transaction_date").cast("int").alias("days_between"),
+        (F.col("amount") - F.col("prev_amount")).cast("decimal(11,2)").alias("amount_change"),
     )
 
 
