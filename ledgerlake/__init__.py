@@ -16,4 +16,12 @@ Layout:
   ``(spark, lake_dir)`` returning a DataFrame.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run on executors (pandas UDFs, mapInPandas scans) are shipped
+# by value, so executors need not have this package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["config", "schemas"]
