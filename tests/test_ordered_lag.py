@@ -30,3 +30,12 @@ def test_ordered_lag_matches_brute_force_with_a_hot_key(spark):
     res = {(r.k, r.o): (r.prev_o, r.prev_v) for r in got.collect()}
     assert res == _brute(rows)
     assert got.count() == len(rows)
+
+
+def test_ordered_lag_skips_empty_partitions(spark):
+    # Made-up rows: fewer rows than partitions, so most partitions are empty.
+    rows = [(1, i, i * 10) for i in range(12)] + [(2, 0, 5), (3, 0, None), (3, 1, 7)]
+    df = spark.createDataFrame(rows, "k long, o long, v long")
+    got = ordered_lag(df, "k", ["o"], ["o", "v"], partitions=40)
+    res = {(r.k, r.o): (r.prev_o, r.prev_v) for r in got.collect()}
+    assert res == _brute(rows)
