@@ -82,7 +82,7 @@ def _suffix_order(data: np.ndarray) -> np.ndarray:
     for i in range(span):
         rank = rank * 257 + wide[i : i + n]
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         ordered = rank[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.concatenate(([0], ordered[1:] != ordered[:-1])))
@@ -212,7 +212,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, common: int = C
     windows = pieces.where(F.col("kinds") > common).select("row", "start", "copies", "piece").mapInArrow(
         _windows(length), "window long, row long, start int, copies long")
     seen = windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
-    counted = windows.join(seen, "window").select("row", "start", (F.col("start") + length).alias("stop"))
+    counted = windows.where("copies = 1").join(seen, "window").select("row", "start", (F.col("start") + length).alias("stop"))
 
     spans = whole.union(indexed).union(counted).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     others = texts.schema["others"].dataType.simpleString()
