@@ -78,20 +78,21 @@ def _suffix_order(data: np.ndarray) -> np.ndarray:
     """Suffixes in order, by prefix doubling from their first seven bytes on."""
     n, span = len(data), 7
     wide = np.concatenate((data.astype(np.int64) + 1, np.zeros(span, np.int64)))
-    rank = np.zeros(n, np.int64)
+    key = np.zeros(n, np.int64)
     for i in range(span):
-        rank = rank * 257 + wide[i : i + n]
-    while True:
-        order = np.argsort(rank)
-        ordered = rank[order]
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.concatenate(([0], ordered[1:] != ordered[:-1])))
-        if rank[order[-1]] == n - 1:
-            return order
-        after = np.zeros(n, np.int64)
-        after[: max(0, n - span)] = rank[span:] + 1
-        rank = rank * (n + 1) + after
-        span *= 2
+        key = key * 257 + wide[i : i + n]
+    order, slots, rank = np.arange(n), np.arange(n), np.zeros(n + 1, np.int64)
+    while len(slots):  # places in the order that equal prefixes still share
+        by = np.argsort(key)
+        key, suffixes = key[by], order[slots][by]
+        order[slots] = suffixes
+        new = np.concatenate(([True], key[1:] != key[:-1], [True]))
+        rank[suffixes] = slots[np.maximum.accumulate(np.where(new[:-1], np.arange(len(slots)), 0))] + 1
+        tied = ~(new[:-1] & new[1:])
+        slots, suffixes = slots[tied], suffixes[tied]
+        key = rank[suffixes] * (n + 1) + rank[np.minimum(suffixes + span, n)]
+        span = 2 * span if len(key) else span
+    return order
 
 
 def match_lengths(data: np.ndarray, most: int) -> np.ndarray:
