@@ -15,11 +15,13 @@ lost executor recompute only the current round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100,
+def bipartite_components(edges: DataFrame, left: str, right: str,
                          stats: dict | None = None) -> tuple[DataFrame, DataFrame]:
     """Component label (smallest left vertex id) of every left and right vertex.
 
@@ -29,8 +31,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     """
     e = edges.where(F.col(left).isNotNull() & F.col(right).isNotNull()).select(left, right).distinct().checkpoint()
     labels = e.select(left).distinct().withColumn("label", F.col(left))
-    rounds = 0
-    for rounds in range(1, max_rounds + 1):
+    for rounds in count(1):  # labels only decrease, so this ends
         right_labels = e.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
         hooked = e.join(right_labels, right).groupBy(left).agg(F.min("label").alias("label"))
         parent = hooked.select(F.col(left).alias("label"), F.col("label").alias("_grand"))
@@ -42,8 +43,6 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     if stats is not None:
         stats["rounds"] = rounds
     right_labels = e.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))

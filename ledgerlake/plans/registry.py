@@ -53,11 +53,13 @@ def upsert_resident_loads(spark: SparkSession, residents: DataFrame, table_root:
     """Upsert the weekly resident loads (one per snapshot time) not applied
     yet into the current-resident table at ``table_root``; returns its version."""
     # One id per snapshot load: bounded by the load calendar, not the data.
-    loads = [str(r.extracted_at) for r in residents.select("extracted_at").distinct().collect()]
+    # Ids are microseconds since the epoch: formatted times would depend on time zones.
+    load = F.coalesce(F.unix_micros("extracted_at").cast("string"), F.lit("none"))
+    loads = [r.load for r in residents.select(load.alias("load")).distinct().collect()]
     new = merge.new_loads(spark, table_root, sorted(loads))
     if not new:
         return merge.current_version(spark, table_root)
-    rows = residents.where(F.col("extracted_at").cast("string").isin(new))
+    rows = residents.where(load.isin(new))
     return merge.upsert_loads(
         spark, table_root, rows, new, schema=RESIDENT_CURRENT_SCHEMA,
         merge_fn=lambda stored, upd: upsert_snapshot(stored, upd, "resident_id"),

@@ -17,6 +17,12 @@ def table_path(lake_dir: str, name: str) -> str:
     return f"{lake_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(lake_dir: str, name: str) -> str:
+    """The table's path as a pattern that fits it alone: streams read patterns of
+    files and of folders, but no plain path of a single file."""
+    return f"{table_path(lake_dir, name)[:-1]}[t]"
+
+
 def read_table(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
     """Batch read of one raw table, with its declared column types."""
     df = spark.read.parquet(table_path(lake_dir, name))
@@ -49,10 +55,5 @@ def stream_files(
 
 
 def stream_table(spark: SparkSession, lake_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the table file ``<lake_dir>/<name>.parquet`` of a flat lake folder.
-
-    The folder is streamed with a file-name filter, so other tables in the
-    same folder are not read.  For a table kept as its own folder of part
-    files (as the landing jobs write them), use ``stream_files`` on that folder.
-    """
-    return stream_files(spark, lake_dir, schemas.RAW_TABLES[name], f"{name}.parquet", max_files_per_trigger)
+    """Stream the table ``<lake_dir>/<name>.parquet``, a single file or a folder of part files."""
+    return stream_files(spark, stream_path(lake_dir, name), schemas.RAW_TABLES[name], None, max_files_per_trigger)

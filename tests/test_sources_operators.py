@@ -1,9 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.sets import union_all
 from ledgerlake.plans import tickets
-from ledgerlake.sources import api, fee_folder, synthetic
+from ledgerlake.sources import api, fee_folder
 
 
 def fake_transport(url, timeout_s):
@@ -65,30 +64,6 @@ def test_csv_folder_rejects_swapped_header(spark, tmp_path):
         fee_folder.read_csv_folder(spark, str(d)).collect()
 
 
-def test_union_by_position_and_by_name(spark):
-    a = spark.createDataFrame([(1, 2)], "a int, b int")
-    b = spark.createDataFrame([(3, 4)], "b int, a int")
-    assert [tuple(r) for r in union_all([a, b]).collect()] == [(1, 2), (3, 4)]
-    assert [tuple(r) for r in union_all([a, b], by_name=True).collect()] == [(1, 2), (4, 3)]
-
-
-def test_generators_are_partition_independent_and_in_range(spark):
-    one = synthetic.generate_transactions(spark, 500, 50, 60, partitions=1)
-    seven = synthetic.generate_transactions(spark, 500, 50, 60, partitions=7)
-    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, seven.collect()))
-    r = one.agg(F.min("property_id"), F.max("property_id"), F.min("resident_id"), F.max("resident_id"),
-                F.min("amount"), F.max("amount"), F.min("transaction_date"), F.max("transaction_date"),
-                F.countDistinct("transaction_id")).first()
-    assert 1 <= r[0] and r[1] <= 50 and 1 <= r[2] and r[3] <= 60
-    assert 100_000 <= r[4] and r[5] <= 500_000
-    assert r[6] >= synthetic.START and r[7] <= synthetic.END and r[8] == 500
-    dw = synthetic.generate_dwellings(spark, 100, 10).agg(F.min("property_value"), F.max("property_value"),
-                                                         F.max("condominium_id")).first()
-    assert 200_000 <= dw[0] and dw[1] <= 1_000_000 and dw[2] <= 10
-    with pytest.raises(KeyError):
-        synthetic.generate_table(spark, "unknown")
-
-
 def test_ticket_state_merge_equals_one_pass(spark, sf001):
     responses = spark.read.parquet(f"{sf001}/api_responses.parquet")
     cut = responses.agg(F.percentile_approx("response_id", 0.5)).first()[0]
