@@ -55,18 +55,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, steps
     texts = labelled_sample(docs, labels, [0, 1], sample)
     label = np.array([v for _, v in texts], float)
     batch = pa.RecordBatch.from_arrays([pa.array([t for t, _ in texts], pa.large_binary())], ["text"])
-    done, owners, grams = 0, [], []
+    counts, done = np.zeros((2, 1 << BITS)), 0
     for rows, data, at in blocks([batch]):
         text, gram = _features(data, at)
+        for v in (0, 1):
+            counts[v] += np.bincount(gram, label[text + done] == v, 1 << BITS)
+        done += len(rows)
+    other, toxic = counts
+    ratio = np.log((toxic + 1) / (label.sum() + 2)) - np.log((other + 1) / ((1 - label).sum() + 2))
+    ratio[(np.abs(ratio) < TELLING) | (toxic + other < 3)] = 0
+    done, owners, grams = 0, [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for rows, data, at in blocks([batch]):  # again, to hold the telling n-grams alone
+        text, gram = _features(data, at, ratio != 0)
         owners.append(text + done)
         grams.append(gram)
         done += len(rows)
     owner, gram = np.concatenate(owners), np.concatenate(grams)
-    toxic, other = (np.bincount(gram, label[owner] == v, 1 << BITS) for v in (1, 0))
-    ratio = np.log((toxic + 1) / (label.sum() + 2)) - np.log((other + 1) / ((1 - label).sum() + 2))
-    ratio[(np.abs(ratio) < TELLING) | (toxic + other < 3)] = 0
-    keep = ratio[gram] != 0
-    owner, gram = owner[keep], gram[keep]
     kinds, gram = np.unique(gram, return_inverse=True)
     scale, w, bias = ratio[kinds], np.zeros(len(kinds)), 0.0
     speed = 1 / max(1.0, (np.bincount(owner, scale[gram] ** 2, len(label))).max())
