@@ -14,9 +14,10 @@ slots, so they need no memory.
 
 *Links.*  Equal sets form one class, which copies join without any pair.  Classes
 that share a band meet in a bucket; each is compared with the bucket's first and
-last class only, and classes still in different groups after that are compared
-pairwise.  Every link is confirmed on the full sets.  A pair at the threshold is
-missed by all bands with a probability below 1e-6.
+last class only.  Classes still in different groups after that are compared
+pairwise by one bit of each of 256 slots; pairs whose bits differ too often to be
+similar go no further.  Every link is confirmed on the full sets.  A pair right at the
+threshold is missed with a probability below 2e-6 at 85 per cent and 3e-4 at 80.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from ledgerlake.operators.components import connected_components
 WORDS = 5
 BANDS, ROWS = 36, 7
 SLOTS = 257  # a prime, at least BANDS * ROWS
+BITS = 256
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -98,7 +100,9 @@ def _distinct(hashes: np.ndarray, at: np.ndarray) -> Iterator[np.ndarray]:
 def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, at in blocks(batches):
         hashes, at = shingle_hashes(data, at)
-        sig = signatures(hashes, at)[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS)
+        slots = signatures(hashes, at)
+        bits = np.packbits((slots[:, :BITS] & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+        sig = slots[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS)
         bands = mixed((sig * _WEIGHTS[:ROWS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
         sizes, classes = [], []
         for one in _distinct(hashes, at):
@@ -107,8 +111,17 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             classes.append(int.from_bytes(digest, "little", signed=True) if len(one) else None)
         yield pa.RecordBatch.from_arrays([
             rows.column("row"), rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-            pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.view(np.int64).ravel()),
-        ], ["row", "doc_id", "n_shingles", "class", "bands"])
+            *(pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), x.view(np.int64).ravel())
+              for x in (bands, bits)),
+        ], ["row", "doc_id", "n_shingles", "class", "bands", "bits"])
+
+
+def _alike(percent: int) -> str:
+    """Condition that the bits of ``a`` and ``b`` allow a similarity of ``percent``: unequal
+    slots differ in half of their bits, and seven standard deviations are granted on top."""
+    share = (100 - percent) / 200
+    most = int(BITS * share + 7 * (BITS * share * (1 - share)) ** 0.5) + 1
+    return " + ".join(f"bit_count(a_bits[{i}] ^ b_bits[{i}])" for i in range(BITS // 64)) + f" <= {most}"
 
 
 def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,9 +153,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
     sketches = stored(texts.mapInArrow(
-        _sketch, "row long, doc_id long, n_shingles long, class long, bands array<long>"), "sketches")
+        _sketch, "row long, doc_id long, n_shingles long, class long, bands array<long>, bits array<long>"), "sketches")
     classes = stored(sketches.where("class is not null").groupBy("class").agg(
-        F.min("doc_id").alias("least_id"), F.min("row").alias("row"), F.first("n_shingles").alias("size")), "classes")
+        F.min("doc_id").alias("least_id"), F.min("row").alias("row"), F.first("n_shingles").alias("size"),
+        F.first("bits").alias("bits")), "classes")
 
     members = sketches.where("class is not null").select("class", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
@@ -159,13 +173,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     # Classes of one bucket that are still in different groups may be linked all the same.
     placed = crowded.where("class not in (low, high)").join(
-        groups.withColumnRenamed("node", "class"), "class", "left").join(classes.select("class", "size"), "class").select(
-        "bucket", "class", "size", F.coalesce("component", "class").alias("group"))
+        groups.withColumnRenamed("node", "class"), "class", "left").join(classes.select("class", "size", "bits"), "class").select(
+        "bucket", "class", "size", "bits", F.coalesce("component", "class").alias("group"))
     split = placed.groupBy("bucket").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g != h")
     placed = placed.join(split.select("bucket"), "bucket")
-    one, other = (placed.select("bucket", *(F.col(c).alias(f"{x}_{c}") for c in ("class", "size", "group"))) for x in "ab")
+    one, other = (placed.select("bucket", *(F.col(c).alias(f"{x}_{c}") for c in ("class", "size", "bits", "group"))) for x in "ab")
     rest = one.join(other, "bucket").where(
-        f"a_group < b_group and 100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)").select(
+        f"a_group < b_group and 100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size) and {_alike(percent)}").select(
         F.col("a_class").alias("a"), F.col("b_class").alias("b")).distinct()
     late = stored(_confirmed(rest, sets, percent), "late-links")
     if not late.isEmpty():
