@@ -2,9 +2,7 @@
 
 Registries here grow with the data (except the condominium list), so they are
 joined by shuffle by default and adaptive execution turns a join into a
-broadcast only when the measured side is small.  ``bounded_broadcast`` is for
-tables with a known upper size: it checks the size before broadcasting and
-falls back to a shuffle join beyond it.
+broadcast only when the measured side is small.
 
 ``pair_counts`` handles many-to-many joins whose result is only aggregated:
 both sides are first aggregated on the join key, so a key holding a large
@@ -18,19 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count ever broadcast by ``bounded_broadcast``.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint on ``dim`` when it holds at most ``max_rows`` rows.
-
-    Counting runs one small job over the dimension; use it only for tables
-    expected to be small (the condominium registry has a fixed size).
-    """
-    n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
 
 def weighted_pairs(
     facts: DataFrame,

@@ -4,7 +4,7 @@ drops as late, computed as a batch job.
 Rows arrive in batches, one per UTC day of their landing time.  Before batch
 ``d`` the watermark is the latest event time of all earlier batches minus the
 delay.  The per-day table of watermarks has one row per landing day, so it is
-bounded by the calendar, not by the data, and is broadcast to the rows.
+bounded by the calendar, not by the data, and joins cheaply with the rows.
 Everything else is a plain distributed filter, so a whole history can be
 replayed at once instead of running one micro-batch per day.
 """
@@ -14,10 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.joins import bounded_broadcast
-
-# At most this many landing days are broadcast (more than two centuries).
-MAX_DAYS = 100_000
 
 
 def watermarks_by_day(batches: DataFrame, day_col: str, time_col: str, delay_seconds: int, all_days: DataFrame | None = None) -> DataFrame:
@@ -38,5 +34,5 @@ def watermarks_by_day(batches: DataFrame, day_col: str, time_col: str, delay_sec
 
 
 def with_watermark_at_arrival(rows: DataFrame, day_col: str, watermarks: DataFrame) -> DataFrame:
-    return rows.join(bounded_broadcast(watermarks, MAX_DAYS), day_col, "left")
+    return rows.join(watermarks, day_col, "left")
 

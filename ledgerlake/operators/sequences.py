@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 
 def null_safe_equal(cols: Sequence[str], left_prefix: str, right_prefix: str) -> Column:
@@ -16,19 +15,6 @@ def null_safe_equal(cols: Sequence[str], left_prefix: str, right_prefix: str) ->
     return cond
 
 
-def with_previous(df: DataFrame, key: Sequence[str], order: Sequence[str], cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
-    """Add ``prefix + c`` = value of ``c`` in the previous row of the same key.
-
-    Suited to keys whose row count is bounded by time (snapshots per entity,
-    days per entity); see ``sessions`` for pre-aggregating to that shape.
-    """
-    w = Window.partitionBy(*key).orderBy(*order)
-    out = df
-    for c in cols:
-        out = out.withColumn(f"{prefix}{c}", F.lag(c).over(w))
-    return out
-
-
 def version_starts(df: DataFrame, key: str, ts: str, attrs: Sequence[str]) -> DataFrame:
     """Rows where an entity's attributes differ from its previous snapshot
     (nulls equal), i.e. the first row of each version, with ``valid_to`` = the
@@ -103,76 +89,19 @@ def scd2_apply(history: DataFrame, snapshot: DataFrame, key: str, ts: str, attrs
     return past.unionByName(keep).unionByName(closed).unionByName(opened)
 
 
-
-def ordered_lag(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str], partitions: int,
+def ordered_lag(df: DataFrame, key: str, day: str, number: str, cols: Sequence[str], width: int = 1_000_000,
                 prefix: str = "prev_") -> DataFrame:
-    """Add ``prefix + c`` = value of ``c`` in the previous row of the same
-    ``key`` by ``order`` (a total order within the key), without sending all
-    rows of a key to one task.
-
-    Rows are range-partitioned on (key, *order), so a key holding a large
-    share of all rows spreads over many partitions.  Each partition is scanned
-    in order, one Arrow batch at a time with a one-row carry between batches.
-    Only the first row of a partition can have its predecessor in another
-    partition: the last row of the nearest preceding non-empty partition.
-    Those boundary rows (one per partition, so at most ``partitions`` rows)
-    are paired with an ordered window and broadcast back.
+    """Add ``prefix + c`` = value of ``c`` in the previous row of the same ``key``,
+    ordered by ``day`` and the unique integer ``number``.
+
+    A key's rows are cut into buckets of one day and ``width`` numbers, so a heavily
+    used key spreads over many tasks.  The first row of a bucket takes its values from
+    the last row of the key's previous bucket.
     """
-    import pandas as pd
-    from pyspark import TaskContext
-
-    names = [key, *order, *[c for c in cols if c not in order and c != key]]
-    base = df.select(*names, *[c for c in df.columns if c not in names])
-    ranged = base.repartitionByRange(partitions, *[F.col(c) for c in [key, *order]]).sortWithinPartitions(key, *order)
-    schema = ranged.schema
-    lag_fields = [StructField(f"{prefix}{c}", schema[c].dataType, True) for c in cols]
-    int_cols = [f.name for f in schema.fields if isinstance(f.dataType, (LongType, IntegerType))]
-    out_schema = StructType(list(schema.fields) + lag_fields + [
-        StructField("_part", LongType(), False), StructField("_edge", StringType(), True)])
-
-    def scan(batches):
-        carry = None  # last row of the previous batch: (key, {col: value})
-        part = TaskContext.get().partitionId()
-        first = True
-        last = None
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            pdf = pdf.reset_index(drop=True)
-            for c in int_cols:
-                # Nullable integers: a shift must not turn ids into floats.
-                pdf[c] = pdf[c].astype("Int64")
-            g = pdf.groupby(key, sort=False, dropna=False)
-            for c in cols:
-                pdf[f"{prefix}{c}"] = g[c].shift(1)
-            if carry is not None and pdf.at[0, key] == carry[0]:
-                for c in cols:
-                    pdf.at[0, f"{prefix}{c}"] = carry[1][c]
-            pdf["_part"] = part
-            pdf["_edge"] = None
-            if first:
-                pdf.at[0, "_edge"] = "first"
-                first = False
-            carry = (pdf.at[len(pdf) - 1, key], {c: pdf.at[len(pdf) - 1, c] for c in cols})
-            last = pdf.iloc[[-1]].copy()
-            yield pdf
-        if last is not None:
-            last["_edge"] = "last"
-            for c in cols:
-                last[f"{prefix}{c}"] = None
-            yield last
-
-    scanned = ranged.mapInPandas(scan, out_schema)
-    rows = scanned.where(F.col("_edge").isNull() | (F.col("_edge") == "first"))
-    lasts = scanned.where(F.col("_edge") == "last")
-    # One row per non-empty partition: pair each with the next non-empty one.
-    w = Window.orderBy("_part")
-    bounds = lasts.select(
-        F.lead("_part").over(w).alias("_part"), F.col(key).alias("_lk"), *[F.col(c).alias(f"_l_{c}") for c in cols]
-    ).where(F.col("_part").isNotNull())
-    joined = rows.join(F.broadcast(bounds), "_part", "left")
-    takes = (F.col("_edge") == "first") & F.col("_lk").eqNullSafe(F.col(key))
-    out = joined
-    for c in cols:
-        out = out.withColumn(f"{prefix}{c}", F.when(takes, F.col(f"_l_{c}")).otherwise(F.col(f"{prefix}{c}")))
-    return out.drop("_part", "_edge", "_lk", *[f"_l_{c}" for c in cols])
+    bucket = [key, day, "_range"]
+    rows = df.withColumns({"_range": F.floor(F.col(number) / width), "_row": F.struct(*cols)})
+    lasts = rows.groupBy(*bucket).agg(F.max_by("_row", number).alias("_last"))
+    before = lasts.select(*bucket, F.lag("_last").over(Window.partitionBy(key).orderBy(day, "_range")).alias("_before"))
+    inside = rows.withColumn("_prev", F.lag("_row").over(Window.partitionBy(*bucket).orderBy(number)))
+    prev = F.coalesce("_prev", "_before")
+    return inside.join(before, bucket, "left").select(*df.columns, *[prev[c].alias(f"{prefix}{c}") for c in cols])

@@ -2,7 +2,7 @@
 change histories and cleaned condominium names.
 
 Residents and dwellings grow with the data and are never broadcast; the
-condominium registry has a fixed size and is broadcast after a size check.
+condominium registry has a fixed size, and adaptive execution broadcasts it.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 from ledgerlake import config, schemas
 from ledgerlake.functions.text import name_key, squash_spaces, trim_lower
 from ledgerlake.operators import merge
-from ledgerlake.operators.joins import bounded_broadcast
 from ledgerlake.operators.sequences import version_starts
 from ledgerlake.operators.versions import current_snapshot, upsert_snapshot
 from ledgerlake.plans._common import table
@@ -134,7 +133,7 @@ def condominium_registry_clean(spark: SparkSession, lake_dir: str) -> DataFrame:
     ids_per_name = clean.where(F.col("_key").isNotNull()).groupBy("_key").agg(
         F.countDistinct("condominium_id").alias("_ids")
     )
-    flagged = clean.join(bounded_broadcast(ids_per_name), "_key", "left")
+    flagged = clean.join(ids_per_name, "_key", "left")
     return flagged.select(
         "condominium_id", "name_clean", "address", "city_clean", "created_date",
         F.coalesce(F.col("_ids") > 1, F.lit(False)).alias("duplicate_name"),
@@ -146,9 +145,7 @@ def resident_count_by_condominium(spark: SparkSession, lake_dir: str) -> DataFra
     condominium id exists in the registry."""
     cur = current_residents(spark, lake_dir, ["condominium_id"])
     counts = cur.groupBy("condominium_id").agg(F.count(F.lit(1)).alias("residents"))
-    known = bounded_broadcast(
-        table(spark, lake_dir, "condominiums").select("condominium_id").distinct().withColumn("_reg", F.lit(True))
-    )
+    known = table(spark, lake_dir, "condominiums").select("condominium_id").distinct().withColumn("_reg", F.lit(True))
     return counts.join(known, "condominium_id", "left").select(
         "condominium_id", "residents", F.coalesce("_reg", F.lit(False)).alias("registered")
     )
@@ -175,7 +172,7 @@ def dwelling_value_outliers(spark: SparkSession, lake_dir: str, z_limit: float =
     stats = stats.select(F.col("condominium_id").alias("_sc"), F.col("type_norm").alias("_st"), "_mean", "_sd")
     cond = F.col("condominium_id").eqNullSafe(F.col("_sc")) & F.col("type_norm").eqNullSafe(F.col("_st"))
     # One stats row per (condominium, type): bounded by the fixed condominium registry.
-    joined = cur.join(bounded_broadcast(stats), cond, "inner")
+    joined = cur.join(stats, cond, "inner")
     z = (F.col("_v") - F.col("_mean")) / F.col("_sd")
     return joined.withColumn("z_score", z).where(F.abs("z_score") > z_limit).select(
         "property_id", "condominium_id", "type_norm", "property_value", "z_score"

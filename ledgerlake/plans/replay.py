@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.time import event_time, utc_date
-from ledgerlake.operators.joins import bounded_broadcast
 from ledgerlake.operators.replay import watermarks_by_day, with_watermark_at_arrival
 from ledgerlake.plans._common import table
 
@@ -73,7 +72,6 @@ def condominium_counts_landing_order_replay(spark: SparkSession, lake_dir: str)
     dw = table(spark, lake_dir, "dwellings").select(
         "property_id", "condominium_id", utc_date("extracted_at").alias("batch_day"))
     wm = watermarks_by_day(facts, "batch_day", "event_time", HOUR_S, all_days=dw)
-    wm = bounded_broadcast(wm, 100_000)
     # The join drops a fact at or before the watermark at its arrival.
     f = with_watermark_at_arrival(facts, "batch_day", wm).where(
         F.col("watermark").isNull() | (F.col("event_time") > F.col("watermark"))

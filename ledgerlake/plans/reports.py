@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake import config
 from ledgerlake.functions.time import event_time, hours_between, month_start, utc_date
-from ledgerlake.operators.joins import bounded_broadcast, weighted_pairs
+from ledgerlake.operators.joins import weighted_pairs
 from ledgerlake.operators.ranking import top_k, top_k_per_group
 from ledgerlake.operators.sequences import ordered_lag, sessions
 from ledgerlake.operators.versions import dedup_transactions
@@ -36,8 +35,7 @@ def monthly_volume_by_condominium(spark: SparkSession, lake_dir: str) -> DataFra
     )
     dw = current_dwellings(spark, lake_dir, ["property_id", "condominium_id"]).select("property_id", "condominium_id")
     vol = weighted_pairs(deals, dw, "property_id", ["month"], ["condominium_id"], fact_sums=["amount"])
-    names = bounded_broadcast(table(spark, lake_dir, "condominiums").select(
-        "condominium_id", F.col("name").alias("condominium_name")))
+    names = table(spark, lake_dir, "condominiums").select("condominium_id", F.col("name").alias("condominium_name"))
     return vol.join(names, "condominium_id", "left").select(
         "condominium_id", "condominium_name", "month",
         F.col("pairs").alias("transactions"), F.col("amount").cast(MONEY_SUM).alias("total_amount"),
@@ -109,15 +107,14 @@ def running_amount_by_condominium(spark: SparkSession, lake_dir: str) -> DataFra
 def property_resale_gaps(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Time and price change between consecutive deals of each dwelling.
 
-    Deals are ordered per property by (date, id) with ``ordered_lag``, which
-    range-partitions on (property, date, id): a heavily traded property, even
-    one with most of its deals on one day, is spread over many tasks.
+    Deals are ordered per property by date and id; a heavily traded property is
+    spread over many tasks by day and id range.
     """
     deals = curated_deals(spark, lake_dir).where(
         F.col("property_id").isNotNull() & F.col("transaction_date").isNotNull()
     ).select("property_id", "transaction_date", "transaction_id", "amount")
-    lagged = ordered_lag(deals, "property_id", ["transaction_date", "transaction_id"],
-                         ["transaction_id", "transaction_date", "amount"], config.shuffle_partitions(spark))
+    lagged = ordered_lag(deals, "property_id", "transaction_date", "transaction_id",
+                         ["transaction_id", "transaction_date", "amount"])
     return lagged.where(F.col("prev_transaction_id").isNotNull()).select(
         "property_id", "transaction_id", F.col("prev_transaction_id").alias("previous_transaction_id"),
         F.datediff("transaction_date", "prev_transaction_date").cast("int").alias("days_between"),

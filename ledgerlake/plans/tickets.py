@@ -15,6 +15,7 @@ from ledgerlake.plans.registry import current_residents
 from ledgerlake.sources.api import classified_responses, decoded_tickets
 
 TICKET_COLS = ["id", "owner", "label", "done", "notes"]
+TICKET_ORDER = ["fetched_at", "response_id", "pos"]
 
 
 def _responses(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -59,38 +60,44 @@ def latest_tickets(responses: DataFrame) -> DataFrame:
     (ties: larger response id; within one response the last occurrence), with
     the number of decoded copies."""
     t = decoded_tickets(responses).where(F.col("id").isNotNull())
-    order = [F.col("fetched_at"), F.col("response_id"), F.col("pos")]
-    latest = latest_per_key(t, ["id"], order, count_as="fetch_count")
+    latest = latest_per_key(t, ["id"], [F.col(c) for c in TICKET_ORDER], count_as="fetch_count")
     return latest.select(*TICKET_COLS, F.col("fetched_at").alias("last_fetched_at"), "fetch_count")
 
 
-def merge_ticket_state(stored: DataFrame, update: DataFrame) -> DataFrame:
-    """Fold a newer batch of ticket states into a stored state table: the
-    later fetch wins and fetch counts add up."""
-    both = stored.unionByName(update)
-    order = [F.col("last_fetched_at")]
-    merged = latest_per_key(both.drop("fetch_count"), ["id"], order)
-    counts = both.groupBy("id").agg(F.sum("fetch_count").alias("fetch_count"))
-    return merged.join(counts, "id").select(*TICKET_COLS, "last_fetched_at", "fetch_count")
-
-
-TICKET_STATE_SCHEMA = (
-    "id bigint, owner bigint, label string, done boolean, notes string, last_fetched_at timestamp, fetch_count bigint"
+TICKET_DAY_SCHEMA = (
+    "id bigint, owner bigint, label string, done boolean, notes string, last_fetched_at timestamp, fetch_count bigint, "
+    "fetch_day string"
 )
 
 
 def upsert_ticket_loads(spark: SparkSession, responses: DataFrame, table_root: str) -> int:
-    """Merge the responses of fetch days (UTC) not applied yet into the ticket
-    state table at ``table_root``; returns its version.  Replaying a day
-    changes nothing, so fetch counts are never counted twice."""
-    # One id per fetch day: bounded by the calendar.
-    days = [str(r.d) for r in responses.select(utc_date("fetched_at").alias("d")).distinct().collect()]
-    new = merge.new_loads(spark, table_root, sorted(days))
+    """Merge the responses of fetch days (UTC) not applied yet into the ticket table
+    at ``table_root``; returns its version.
+
+    The table keeps each ticket's latest state and fetch count per fetch day.  A day
+    that has grown since is merged again and replaces its earlier share, so nothing is
+    lost or counted twice.
+    """
+    dated = responses.withColumn("fetch_day", F.coalesce(utc_date("fetched_at").cast("string"), F.lit("none")))
+    # One id per fetch day and size: bounded by the calendar.
+    loads = {f"{r.fetch_day}:{r['count']}": r.fetch_day for r in dated.groupBy("fetch_day").count().collect()}
+    new = merge.new_loads(spark, table_root, sorted(loads))
     if not new:
         return merge.current_version(spark, table_root)
-    batch = responses.where(utc_date("fetched_at").cast("string").isin(new))
-    return merge.upsert_loads(spark, table_root, latest_tickets(batch), new,
-                              merge_fn=merge_ticket_state, schema=TICKET_STATE_SCHEMA)
+    redone = F.col("fetch_day").isin([loads[i] for i in new])
+    tickets = decoded_tickets(dated.where(redone)).where(F.col("id").isNotNull()).withColumn(
+        "fetch_day", F.coalesce(utc_date("fetched_at").cast("string"), F.lit("none")))
+    latest = latest_per_key(tickets, ["id", "fetch_day"], [F.col(c) for c in TICKET_ORDER], count_as="fetch_count").select(
+        *TICKET_COLS, F.col("fetched_at").alias("last_fetched_at"), "fetch_count", "fetch_day")
+    return merge.upsert_loads(spark, table_root, latest, new, schema=TICKET_DAY_SCHEMA,
+                              merge_fn=lambda stored, update: stored.where(~redone).unionByName(update))
+
+
+def read_tickets(spark: SparkSession, table_root: str) -> DataFrame:
+    """Current state of every ticket in the table at ``table_root``."""
+    days = merge.read_current(spark, table_root, TICKET_DAY_SCHEMA).withColumnRenamed("fetch_count", "_fetches")
+    return latest_per_key(days, ["id"], [F.col("last_fetched_at")], extra_aggs=[F.sum("_fetches").alias("fetch_count")]).select(
+        *TICKET_COLS, "last_fetched_at", "fetch_count")
 
 
 def ticket_latest_state(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -99,7 +106,7 @@ def ticket_latest_state(spark: SparkSession, lake_dir: str) -> DataFrame:
     leaves it unchanged)."""
     root = config.work_dir(spark, "ticket_latest_state")
     upsert_ticket_loads(spark, _responses(spark, lake_dir), root)
-    return merge.read_current(spark, root, TICKET_STATE_SCHEMA)
+    return read_tickets(spark, root)
 
 
 def ticket_counts_by_condominium(spark: SparkSession, lake_dir: str) -> DataFrame:

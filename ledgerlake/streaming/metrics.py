@@ -35,12 +35,29 @@ def prepare_transactions(transactions: DataFrame, delay: str = HOUR) -> DataFram
     )
 
 
+SALTS = 4
+
+
+def on_property(transactions: DataFrame, dwellings: DataFrame) -> DataFrame:
+    """Inner equi-join on ``property_id``, the key appearing once.
+
+    On two streams, the deals of one property are dealt over ``SALTS`` partitions and
+    every dwelling row is kept in each of them, because adaptive execution does not
+    split the state of a much-traded property.
+    """
+    if not dwellings.isStreaming:
+        return transactions.join(dwellings, "property_id", "inner")
+    salted = transactions.withColumn("_salt", F.pmod(F.xxhash64(*transactions.columns), F.lit(SALTS)).cast("int"))
+    copies = dwellings.withColumn("_salt", F.explode(F.array(*map(F.lit, range(SALTS)))))
+    return salted.join(copies, ["property_id", "_salt"], "inner").drop("_salt")
+
+
 def join_dwellings(tx: DataFrame, dwellings: DataFrame, dwelling_cols: list[str], fact_cols=("transaction_id",)) -> DataFrame:
     """Inner equi-join on ``property_id`` keeping only the columns each metric needs
     (narrow rows keep the join state small and its schema stable)."""
     left = tx.select("property_id", *fact_cols, "event_time")
     right = dwellings.select("property_id", *dwelling_cols)
-    return left.join(right, "property_id", "inner")
+    return on_property(left, right)
 
 
 def transactions_by_condominium(transactions: DataFrame, dwellings: DataFrame, delay: str = HOUR, window: str = HOUR) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlake import config
+
 
 def start_parquet_sink(
     df: DataFrame,
@@ -30,6 +32,7 @@ def start_parquet_sink(
     """
     if not df.isStreaming:
         raise ValueError("start_parquet_sink needs a streaming DataFrame; write batch frames with landing.append_parquet")
+    config.tune(df.sparkSession)
     writer = (
         df.writeStream.outputMode("append")
         .format("parquet")
@@ -55,6 +58,7 @@ def start_batch_callback(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Run ``fn(batch_df, batch_id)`` for each micro-batch (checkpointed)."""
+    config.tune(df.sparkSession)
     writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fn)
     if query_name:
         writer = writer.queryName(query_name)

@@ -41,7 +41,6 @@ def run_transform(
     processed_root: str,
     available_now: bool = True,
     snapshot_dwellings: bool = False,
-    state_store: str | None = "rocksdb",
 ) -> dict[str, str]:
     """Start the three metric streams and wait for them.
 
@@ -49,20 +48,12 @@ def run_transform(
     otherwise they run until stopped.  Any failing query stops the others and
     the failure is raised.  ``snapshot_dwellings`` joins against a static read
     of the dwellings folder (no join state; dwellings landing later are not
-    seen).  ``state_store='rocksdb'`` keeps large join and window state off
-    the JVM heap; it must stay the same across restarts of one checkpoint.
+    seen).
     Returns the output folder of each sink.
     """
     from ledgerlake import schemas
 
     config.tune(spark)
-    if state_store == "rocksdb":
-        spark.conf.set(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
-        # Commit only a changelog per batch instead of uploading a snapshot.
-        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     tx = transactions.read(spark, schemas.TRANSACTIONS)
     if snapshot_dwellings:
         reader = spark.read.schema(schemas.DWELLINGS)

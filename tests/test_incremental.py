@@ -50,10 +50,11 @@ def test_ticket_state_replay_changes_nothing(spark, sf001):
     responses = spark.read.parquet(f"{sf001}/api_responses.parquet")
     first_day = responses.agg(F.min("fetched_at")).first()[0]
     root = config.work_dir(spark, "ticket-replay")
-    early = responses.where(F.col("fetched_at") < F.lit(first_day) + F.expr("INTERVAL 30 DAYS"))
+    # The cut falls within a day, whose later responses must still arrive.
+    early = responses.where(F.col("fetched_at") < F.lit(first_day) + F.expr("INTERVAL 30 DAYS 12 HOURS"))
     v1 = tickets.upsert_ticket_loads(spark, early, root)
     v2 = tickets.upsert_ticket_loads(spark, responses, root)
     v3 = tickets.upsert_ticket_loads(spark, responses, root)
     assert (v1, v2, v3) == (1, 2, 2)
-    state = merge.read_current(spark, root, tickets.TICKET_STATE_SCHEMA)
+    state = tickets.read_tickets(spark, root)
     assert sorted(map(tuple, state.collect())) == sorted(map(tuple, tickets.latest_tickets(responses).collect()))
