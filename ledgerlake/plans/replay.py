@@ -19,9 +19,9 @@ from ledgerlake.plans._common import table
 HOUR_S = 3600
 
 
-def _arrivals(spark: SparkSession, lake_dir: str) -> DataFrame:
+def _arrivals(spark: SparkSession, lake_dir: str, window: str = "1 hour") -> DataFrame:
     tx = table(spark, lake_dir, "property_transactions")
-    w = F.window(event_time("transaction_date"), "1 hour")
+    w = F.window(event_time("transaction_date"), window)
     return tx.select(
         "*", event_time("transaction_date").alias("event_time"), utc_date("landed_at").alias("batch_day"),
         w.end.alias("window_end"), w.start.alias("window_start"),
@@ -60,17 +60,17 @@ def hourly_amount_by_resident_replay(spark: SparkSession, lake_dir: str) -> Data
     )
 
 
-def condominium_counts_landing_order_replay(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Hourly transactions per condominium when transactions arrive by landing
-    day and dwellings by extraction day, joined as two streams.
+def counts_in_landing_order(spark: SparkSession, lake_dir: str, group: str, window: str) -> DataFrame:
+    """Transactions per ``window`` and dwelling column ``group`` when transactions
+    arrive by landing day and dwellings by extraction day, joined as two streams.
 
     Both sides are aggregated before the join (facts per property, hour and
     arrival day; dwellings per property, condominium and arrival day), since
     every drop rule depends only on those values.
     """
-    facts = _arrivals(spark, lake_dir)
+    facts = _arrivals(spark, lake_dir, window)
     dw = table(spark, lake_dir, "dwellings").select(
-        "property_id", "condominium_id", utc_date("extracted_at").alias("batch_day"))
+        "property_id", group, utc_date("extracted_at").alias("batch_day"))
     wm = watermarks_by_day(facts, "batch_day", "event_time", HOUR_S, all_days=dw)
     # The join drops a fact at or before the watermark at its arrival.
     f = with_watermark_at_arrival(facts, "batch_day", wm).where(
@@ -79,13 +79,18 @@ def condominium_counts_landing_order_replay(spark: SparkSession, lake_dir: str)
     fa = f.groupBy("property_id", "window_start", "window_end", F.col("batch_day").alias("f_day")).agg(
         F.count("transaction_id").alias("nf"))
     da = dw.where(F.col("property_id").isNotNull()).groupBy(
-        "property_id", "condominium_id", F.col("batch_day").alias("d_day")).agg(F.count(F.lit(1)).alias("nd"))
+        "property_id", group, F.col("batch_day").alias("d_day")).agg(F.count(F.lit(1)).alias("nd"))
     pairs = fa.join(da, "property_id").withColumn("batch_day", F.greatest("f_day", "d_day"))
     # The aggregate drops a pair whose window closed before the pair formed.
     kept = pairs.join(wm, "batch_day", "left").where(
         F.col("watermark").isNull() | (F.col("window_end") > F.col("watermark")))
-    counts = kept.groupBy("condominium_id", "window_start", "window_end").agg(
+    counts = kept.groupBy(group, "window_start", "window_end").agg(
         F.sum(F.col("nf") * F.col("nd")).alias("transaction_count"))
     bound = _final_bound(facts)
     return counts.join(F.broadcast(bound), F.col("window_end") <= F.col("_final"), "inner").select(
-        "condominium_id", "window_start", "window_end", "transaction_count")
+        group, "window_start", "window_end", "transaction_count")
+
+
+def condominium_counts_landing_order_replay(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Hourly transactions per condominium as two streams in landing order count them."""
+    return counts_in_landing_order(spark, lake_dir, "condominium_id", "1 hour")
