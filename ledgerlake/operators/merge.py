@@ -1,7 +1,6 @@
 """A versioned curated table with keyed upserts and a log of applied loads.
 
-Each merge writes a new immutable version folder ``v=<n>`` under the table
-root and appends one row per applied load to ``_loads``.  A load whose id is
+Each merge writes a new immutable version folder under the table root and then appends one row per applied load to ``_loads``.  A load whose id is
 already in the log is skipped, so replaying a load changes nothing.  Readers
 take the version recorded last in the log.  Writing a whole new version keeps
 every merge a plain Spark job (no in-place file edits) and leaves earlier
@@ -11,6 +10,7 @@ versions readable until they are cleaned up.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +21,18 @@ from ledgerlake.operators.versions import latest_per_key
 LOG = "_loads"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when nothing was ever written there."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def applied_loads(spark: SparkSession, root: str) -> DataFrame | None:
-    return _read_or_none(spark, f"{root}/{LOG}")
+    return read_if_present(spark, f"{root}/{LOG}")
 
 
 def current_version(spark: SparkSession, root: str) -> int:
@@ -41,10 +44,10 @@ def current_version(spark: SparkSession, root: str) -> int:
 
 
 def read_current(spark: SparkSession, root: str, schema) -> DataFrame:
-    v = current_version(spark, root)
-    if v == 0:
+    log = applied_loads(spark, root)
+    if log is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/v={v}")
+    return spark.read.schema(schema).parquet(f"{root}/{log.agg(F.max_by('folder', 'version')).first()[0]}")
 
 
 def merge_rows(stored: DataFrame, updates: DataFrame, key: Sequence[str], order: Sequence[Column], update_wins_on: str) -> DataFrame:
@@ -82,22 +85,25 @@ def upsert_loads(
     """
     log = applied_loads(spark, root)
     # The log has one row per applied load, not per data row.
-    entries = [] if log is None else log.select("load_id", "version").collect()
+    entries = [] if log is None else log.select("load_id", "version", "folder").collect()
     done = {r.load_id for r in entries}
-    current = max((r.version for r in entries), default=0)
+    latest = max(entries, key=lambda r: r.version, default=None)
+    current = latest.version if latest else 0
     if set(load_ids) <= done:
         return current
     if done & set(load_ids):
         raise ValueError("a merge must not mix applied and new loads")
     version = current + 1
     schema = schema or updates.schema
-    stored = spark.read.schema(schema).parquet(f"{root}/v={current}") if current else spark.createDataFrame([], schema)
+    stored = spark.read.schema(schema).parquet(f"{root}/{latest.folder}") if latest else spark.createDataFrame([], schema)
     if merge_fn is None:
         merged = merge_rows(stored, updates, key, order, update_wins_on)
     else:
         merged = merge_fn(stored, updates)
-    merged.write.mode("errorifexists").parquet(f"{root}/v={version}")
-    entries = spark.createDataFrame([(str(i), version) for i in load_ids], "load_id string, version int")
+    # A name of its own: a run that broke off before the log was written blocks no later one.
+    folder = f"v{version}-{uuid4().hex[:12]}"
+    merged.write.parquet(f"{root}/{folder}")
+    entries = spark.createDataFrame([(str(i), version, folder) for i in load_ids], "load_id string, version int, folder string")
     entries.write.mode("append").parquet(f"{root}/{LOG}")
     return version
 
