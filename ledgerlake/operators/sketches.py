@@ -46,6 +46,10 @@ def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; the same seed
-    and input partitioning give the same sample."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each row of a table read from files independently with probability ``fraction``.
+
+    The choice hangs on the seed and the row's place in its file, so it is the same
+    however Spark splits the files.
+    """
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return df.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))

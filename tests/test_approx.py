@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 
+from ledgerlake import schemas
 from ledgerlake.plans import approx
 from ledgerlake.operators.sketches import misra_gries
 from tests.oracle import duck
@@ -71,8 +72,10 @@ def test_misra_gries_is_exact_with_enough_counters(spark):
 
 
 def test_sample_is_reproducible_and_sized(spark, sf001):
-    a = approx.transaction_sample(spark, sf001)
-    b = approx.transaction_sample(spark, sf001)
+    a = spark.createDataFrame(approx.transaction_sample(spark, sf001).collect(), schemas.TRANSACTIONS)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")  # other splits, same sample
+    b = spark.createDataFrame(approx.transaction_sample(spark, sf001).collect(), schemas.TRANSACTIONS)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
     ra, rb = Counter(map(tuple, a.collect())), Counter(map(tuple, b.collect()))
     assert ra == rb
     n = spark.read.parquet(f"{sf001}/property_transactions.parquet").count()
