@@ -37,7 +37,6 @@ from ledgerlake.operators.components import connected_components
 WORDS = 5
 BANDS, ROWS = 36, 7
 SLOTS = 257  # a prime, at least BANDS * ROWS
-BITS = 256
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -101,7 +100,6 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, at in blocks(batches):
         hashes, at = shingle_hashes(data, at)
         slots = signatures(hashes, at)
-        bits = np.packbits((slots[:, :BITS] & np.uint64(1)).astype(bool), axis=1).view(np.int64)
         sig = slots[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS)
         bands = mixed((sig * _WEIGHTS[:ROWS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
         sizes, classes = [], []
@@ -111,17 +109,8 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             classes.append(int.from_bytes(digest, "little", signed=True) if len(one) else None)
         yield pa.RecordBatch.from_arrays([
             rows.column("row"), rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-            *(pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), x.view(np.int64).ravel())
-              for x in (bands, bits)),
-        ], ["row", "doc_id", "n_shingles", "class", "bands", "bits"])
-
-
-def _alike(percent: int) -> str:
-    """Condition that the bits of ``a`` and ``b`` allow a similarity of ``percent``: unequal
-    slots differ in half of their bits, and seven standard deviations are granted on top."""
-    share = (100 - percent) / 200
-    most = int(BITS * share + 7 * (BITS * share * (1 - share)) ** 0.5) + 1
-    return " + ".join(f"bit_count(a_bits[{i}] ^ b_bits[{i}])" for i in range(BITS // 64)) + f" <= {most}"
+            pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.view(np.int64).ravel()),
+        ], ["row", "doc_id", "n_shingles", "class", "bands"])
 
 
 def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,6 +129,32 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * shared >= percent * (F.size("a_set") + F.size("b_set") - shared)).select("a", "b")
 
 
+def _across_groups(loose: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes ``(a, b)`` in different groups that may be similar enough.
+
+    ``loose`` holds ``class`` and ``group``.  Each set is put in order of its shingles'
+    frequency.  The first shingle that two sets share leaves them no more in common than
+    what follows it in either, so only shingles with enough behind them bring sets together.
+    Shingles of one set alone never count as followers.  In each shingle's meeting the
+    largest group meets the others only, which keeps a giant group's own pairs out.
+    """
+    shingles = sets.join(loose, "class").select(
+        "class", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = shingles.join(common, "shingle").groupBy("class", "group", "size").agg(
+        F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    early = F.expr(f"slice(common, 1, greatest(0, size(common) - int(({percent} * size + 99) div 100) + 1))")
+    keys = stored(ordered.select("class", "group", "size", F.size("common").alias("of"), F.posexplode(early)).selectExpr(
+        "class", "group", "size", "of - pos as left", "col.shingle as shingle"), "rare-shingles")
+    largest = keys.groupBy("shingle", "group").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.max_by("group", "n").alias("largest"), F.count("*").alias("groups")).where("groups > 1").select("shingle", "largest")
+    one, other = (keys.join(largest, "shingle").select(
+        "shingle", "largest", *(F.col(c).alias(f"{x}_{c}") for c in ("class", "group", "size", "left"))) for x in "ab")
+    return one.where("a_group != largest").join(other.drop("largest"), "shingle").where(
+        f"a_group != b_group and {100 + percent} * least(a_left, b_left) >= {percent} * (a_size + b_size)").select(
+        F.least("a_class", "b_class").alias("a"), F.greatest("a_class", "b_class").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group near-duplicate documents.
 
@@ -153,10 +168,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
     sketches = stored(texts.mapInArrow(
-        _sketch, "row long, doc_id long, n_shingles long, class long, bands array<long>, bits array<long>"), "sketches")
+        _sketch, "row long, doc_id long, n_shingles long, class long, bands array<long>"), "sketches")
     classes = stored(sketches.where("class is not null").groupBy("class").agg(
-        F.min("doc_id").alias("least_id"), F.min("row").alias("row"), F.first("n_shingles").alias("size"),
-        F.first("bits").alias("bits")), "classes")
+        F.min("doc_id").alias("least_id"), F.min("row").alias("row")), "classes")
 
     members = sketches.where("class is not null").select("class", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
@@ -173,14 +187,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     # Classes of one bucket that are still in different groups may be linked all the same.
     placed = crowded.where("class not in (low, high)").join(
-        groups.withColumnRenamed("node", "class"), "class", "left").join(classes.select("class", "size", "bits"), "class").select(
-        "bucket", "class", "size", "bits", F.coalesce("component", "class").alias("group"))
+        groups.withColumnRenamed("node", "class"), "class", "left").select(
+        "bucket", "class", F.coalesce("component", "class").alias("group"))
     split = placed.groupBy("bucket").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g != h")
-    placed = placed.join(split.select("bucket"), "bucket")
-    one, other = (placed.select("bucket", *(F.col(c).alias(f"{x}_{c}") for c in ("class", "size", "bits", "group"))) for x in "ab")
-    rest = one.join(other, "bucket").where(
-        f"a_group < b_group and 100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size) and {_alike(percent)}").select(
-        F.col("a_class").alias("a"), F.col("b_class").alias("b")).distinct()
+    loose = placed.join(split, "bucket").select("class", "group").distinct()
+    rest = _across_groups(loose, sets, percent)
     late = stored(_confirmed(rest, sets, percent), "late-links")
     if not late.isEmpty():
         groups = connected_components(links.union(late), "a", "b")
