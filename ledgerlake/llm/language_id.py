@@ -54,7 +54,8 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, label: str = "lang", sample: int = SAMPLE) -> LanguageModel:
-    """Learn from at most ``sample`` texts of each language that column ``label`` names."""
+    """Learn from at most ``sample`` texts of each language that column ``label`` names.
+    A language whose texts have no letters stays unknown."""
     labels = docs.select("doc_id", F.col(label).alias("label")).where("label is not null")
     languages = sorted(r.label for r in labels.select("label").distinct().collect())
     texts = labelled_sample(docs, labels, languages, sample) if languages else []
@@ -63,6 +64,8 @@ def fit_languages(docs: DataFrame, label: str = "lang", sample: int = SAMPLE) ->
         column = pa.array([t for t, v in texts if v == language], pa.large_binary())
         for _, data, at in blocks([pa.RecordBatch.from_arrays([column], ["text"])]):
             table[k] += np.bincount(_grams(data, at)[0], minlength=1 << BITS)
+    learnt = table.max(axis=1) > 0.5
+    languages, table = [n for n, x in zip(languages, learnt) if x], table[learnt]
     return LanguageModel(languages, np.log(table / table.sum(axis=1, keepdims=True)) + BITS * np.log(2))
 
 
@@ -71,15 +74,16 @@ def identify_languages(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``texts`` needs ``row`` (a key), ``text``, ``declared`` (a language or null),
     ``host`` and ``suffix``.  Returns ``row``, ``language``, ``confidence`` (its
-    probability) and ``text_language`` (by the text alone), one row per input row.
-    ``language`` is null when the text has no letters, or fits every known language
-    worse than random letters would.  A null or unknown declared language says nothing;
-    null hosts form one origin.
+    probability), ``text_language`` (by the text alone) and ``foreign`` (whether the text
+    has letters, but fits every known language worse than random ones would), one row per
+    input row.  Where the text says nothing, the declared language and the origin decide.
+    ``language`` is null for foreign texts and where nothing says anything.  A null or
+    unknown declared language says nothing; null hosts form one origin.
     """
     names = model.languages
     if not names:
         return texts.select("row", *(F.lit(None).cast(t).alias(c) for c, t in (
-            ("language", "string"), ("confidence", "double"), ("text_language", "string"))))
+            ("language", "string"), ("confidence", "double"), ("text_language", "string"))), F.lit(False).alias("foreign"))
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,37 +114,41 @@ def identify_languages(texts: DataFrame, model: LanguageModel) -> DataFrame:
     priors = hosts.join(suffixes, "suffix").select("suffix", "host", *(
         F.log(p).alias(f"p{k}") for k, p in enumerate(smoothed("h", smoothed("s", [F.lit(b) for b in base])))))
     wrong = float(np.log((1 - TRUST) / max(1, len(names) - 1)))
-    said = [F.when(~F.coalesce(F.col("declared").isin(names), F.lit(False)), 0.0).when(
+    declares = F.coalesce(F.col("declared").isin(names), F.lit(False))
+    said = [F.when(~declares, 0.0).when(
         F.col("declared") == name, float(np.log(TRUST))).otherwise(wrong) for name in names]
-    fused = known.join(priors, ["suffix", "host"]).select("row", top.alias("top"), F.array_max(F.array(*(
+    fused = known.join(priors, ["suffix", "host"]).select("row", top.alias("top"), (
+        declares | F.lit(whole > 0)).alias("hinted"), F.array_max(F.array(*(
         F.struct(e.alias("x"), F.lit(n).alias("name")) for e, n in zip(evidence, names)))).alias("text"), F.array(*(
             F.struct((e + s + F.col(f"p{k}")).alias("x"), F.lit(n).alias("name"))
             for k, (e, s, n) in enumerate(zip(evidence, said, names)))).alias("all"))
     best = fused.withColumn("best", F.array_max("all"))
     share = 1 / F.expr("aggregate(all, 0D, (sum, y) -> sum + exp(y.x - best.x))")
     fits = F.col("top") > 0
-    return best.select("row", F.when(fits, F.col("best.name")).alias("language"), F.when(fits, share).alias("confidence"),
-                       F.when(fits, F.col("text.name")).alias("text_language"))
+    decided = fits | (F.col("top") == 0) & F.col("hinted")
+    return best.select("row", F.when(decided, F.col("best.name")).alias("language"), F.when(decided, share).alias("confidence"),
+                       F.when(fits, F.col("text.name")).alias("text_language"), (F.col("top") < 0).alias("foreign"))
 
 
 def page_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     """Languages of web pages (``page_id``, ``url``, ``html``) from their visible text,
-    the markup's ``lang`` attribute and the address.  Adds ``page_id`` to what
-    ``identify_languages`` returns."""
+    the markup's ``lang`` attribute and the address.  Returns ``row``, ``page_id``,
+    ``language``, ``confidence`` and ``text_language`` as ``identify_languages`` does."""
     host = F.lower(F.coalesce(F.regexp_extract("url", r"(?s)^.*?://([^/?#:]*)", 1), F.lit("")))
     visible = F.regexp_replace("html", r"(?is)<(script|style|nav)\b.*?</\1>|<!--.*?-->|<[^>]*>|&[a-z#0-9]+;", " ")
     declared = F.lower(F.regexp_extract("html", r"""(?i)<html[^>]*\blang=["']?([a-z]{2,3})""", 1))
     texts = pages.select(F.xxhash64("page_id", "url", "html").alias("row"), "page_id", visible.alias("text"), declared.alias(
         "declared"), host.alias("host"), F.regexp_extract(host, r"([^.]*)$", 1).alias("suffix"))
-    found = identify_languages(texts, model).dropDuplicates(["row"])
+    found = identify_languages(texts, model).drop("foreign").dropDuplicates(["row"])
     return pages.select(F.xxhash64("page_id", "url", "html").alias("row"), "page_id").join(found, "row")
 
 
 def without_unknown_languages(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text``, ``lang``, ``source``) without the documents whose
-    text fits none of the languages that column ``lang`` names.  ``lang`` counts as
-    the declared language and ``source`` as the host."""
+    text has letters, but fits none of the languages that column ``lang`` names.  ``lang``
+    counts as the declared language and ``source`` as the host.  Texts that say nothing
+    stay, and all do when no language could be learnt."""
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text", F.col("lang").alias("declared"),
                         F.col("source").alias("host"), F.lit("").alias("suffix"))
-    rejected = identify_languages(texts, fit_languages(docs)).where("language is null").select(F.col("row").alias("_row")).distinct()
+    rejected = identify_languages(texts, fit_languages(docs)).where("foreign").select(F.col("row").alias("_row")).distinct()
     return docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(rejected, "_row", "left_anti").drop("_row")

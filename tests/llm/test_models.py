@@ -35,6 +35,26 @@ def test_text_without_letters_has_no_language(spark, lake):
     assert [r.language for r in language_id.page_languages(pages, model).collect()] == [None, None]
 
 
+def test_only_texts_in_foreign_letters_are_rejected(spark):
+    schema = "doc_id long, text string, lang string, source string"
+    known = [(i, f"the other people would think that {i} of them were there", "en", "a") for i in range(20)]
+    known += [(i, f"die anderen Leute dachten, dass {i} von ihnen dort waren", "de", "b") for i in range(20, 40)]
+    silent = [(40, "Re.", "de", "b"), (41, "A.", None, "a"), (42, "12", None, None), (43, "", "xx", "c"), (44, None, None, None)]
+    foreign = (50, "こんにちは世界のみなさん", None, "a")
+    docs = spark.createDataFrame([*known, *silent, foreign], schema)
+    assert sorted(r.doc_id for r in language_id.without_unknown_languages(docs).collect()) == list(range(45))
+    unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert language_id.without_unknown_languages(unnamed).count() == 46
+    unlearnt = spark.createDataFrame([(1, "A.", "en", "a"), (2, "some words", None, "a")], schema)
+    assert language_id.without_unknown_languages(unlearnt).count() == 2
+
+    texts = spark.createDataFrame([(1, "Re.", "de", "a"), (2, "Re.", None, "b"), (3, foreign[1], "de", "b")] + [
+        (i, known[i][1], None, "a") for i in range(4, 20)] + [(i, known[i][1], None, "b") for i in range(20, 40)],
+        "row long, text string, declared string, host string").withColumn("suffix", F.lit(""))
+    found = {r.row: (r.language, r.text_language) for r in language_id.identify_languages(texts, language_id.fit_languages(docs)).collect()}
+    assert [found[i] for i in (1, 2, 3, 4)] == [("de", None), ("de", None), (None, None), ("en", "en")]
+
+
 def test_url_rules(spark):
     urls = ["http://Shop.Example.COM/en/1?x", "http://www.example.com/en/", "https://a.net/es/x#y", "ftp://b.com", "no address", None,
             "http://notexample.com/en/", "http://a.net/es"]
