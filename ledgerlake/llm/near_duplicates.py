@@ -161,7 +161,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one
     row per input row: ``doc_id``, ``n_shingles`` (size of its set),
     ``component_id`` (smallest doc_id of its group), ``kept`` (whether it is that
-    document) and ``row`` (a hash of doc_id and text).  Documents are linked from a
+    document), ``row`` (a hash of doc_id and text) and ``group`` (a key of its group, null
+    for a text without words).  Documents are linked from a
     similarity of ``percent`` per cent on.  Texts that are null or without words are
     linked with nothing.  Repeated rows and repeated doc_ids are separate rows; a
     row without doc_id keeps a null doc_id and is kept when its group has no id.
@@ -199,14 +200,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     placed = classes.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
         "class", "least_id", F.coalesce("component", "class").alias("group"))
     named = placed.join(placed.groupBy("group").agg(F.min("least_id").alias("component_id")), "group")
-    return sketches.join(named.select("class", "component_id"), "class", "left").select(
+    return sketches.join(named.select("class", "group", "component_id"), "class", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id")).alias("kept"), "row")
+        F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id")).alias("kept"), "row", "group")
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document of every near-duplicate group: the one with the
-    smallest doc_id.  Of rows that repeat both doc_id and text, one stays."""
-    kept = near_duplicate_groups(docs, percent).where("kept").groupBy("component_id", "doc_id").agg(F.min("row").alias("_row"))
+    smallest doc_id, or any where the group has no ids.  Each text without words is a
+    group of its own.  Of rows that repeat both doc_id and text, one stays."""
+    alone = F.when(F.col("group").isNull(), F.col("row"))
+    kept = near_duplicate_groups(docs, percent).where("kept").groupBy("group", alone).agg(F.min("row").alias("_row"))
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     return keyed.join(kept.select("_row"), "_row").dropDuplicates(["_row"]).drop("_row")

@@ -43,7 +43,7 @@ def similar_vectors(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def document_groups(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Groups of documents with a similarity of 85 per cent or more."""
-    return near_duplicates.near_duplicate_groups(read_table(spark, lake_dir, "documents"), 85).drop("row")
+    return near_duplicates.near_duplicate_groups(read_table(spark, lake_dir, "documents"), 85).drop("row", "group")
 
 
 def url_verdicts(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -58,7 +58,18 @@ def test_near_duplicate_groups_equal_all_pairs(spark, docs):
     assert sorted(map(_key, got)) == want
     kept = near_duplicates.without_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert kept.where("doc_id is not null").count() >= len({g for g, s in zip(group, sets) if s})
+    group_of = {r[:2]: g for r, g in zip(rows, group)}
+    stayed = [(group_of[r.doc_id, r.text], r.doc_id) for r in kept.collect()]
+    assert sorted(map(_key, stayed)) == sorted(map(_key, least.items()))
+
+
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    rows = [(None, "one text of a few words"), (None, "another that shares none with it"), (None, "ONE text of a few words"),
+            (7, "a third text under some id"), (7, "and a fourth under the same"), (None, None), (None, " "), (7, ""), (7, None)]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    once = [r for r in kept if (r.text or "").lower() == rows[0][1]]
+    assert len(once) == 1
+    assert sorted(map(_key, [r for r in kept if r not in once])) == sorted(map(_key, [rows[1], *rows[3:]]))
 
 
 @pytest.mark.parametrize("common", [2000, 1])
