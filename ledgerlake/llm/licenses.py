@@ -64,8 +64,10 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, c
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns a row
     for each document and licence found: ``doc_id``, ``license``, ``containment`` (the
     largest share of a notice's five-word shingles found together), ``first_word``
-    (where, counted from 0; of notices that begin at one word the closest counts) and ``row`` (a hash of doc_id and text).  Documents without
-    a notice, and null or shorter texts, give no row.  Repeated rows give one.
+    (where, counted from 0) and ``row`` (a hash of doc_id and text).  Of similar notices
+    that the same words point to, the closest counts, or all that are equally close.
+    Documents without a notice, and null or shorter texts, give no row.  Repeated rows
+    give one.
     Notices need five words at least.
     """
     listed = docs.sparkSession.createDataFrame(
@@ -78,15 +80,18 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, c
     found = _windows(texts.withColumn("h", word_hashes("words")).select("row", "doc_id", "words", "h"), STRIDE)
     begin = F.greatest(F.col("at") - F.col("n"), F.lit(0))
     near = found.join(F.broadcast(known), "band").select(
-        "row", "doc_id", "license", "wanted", begin.alias("begin"),
+        "row", "doc_id", "at", "license", "wanted", begin.alias("begin"),
         F.slice("words", begin + 1, 2 * F.col("n") + SHINGLE + 1).alias("around")).distinct()
     there = near.withColumn("there", F.expr(_shingles("around")))
-    first = F.array_position(F.transform("there", lambda x: F.array_contains("wanted", x)), F.lit(True)) - 1
-    return there.select(
-        "row", "doc_id", "license", (F.size(F.array_intersect("wanted", "there")) / F.size("wanted")).alias("containment"),
-        (F.col("begin") + first).alias("first_word"),
-    ).where(F.col("containment") >= containment).groupBy("row", "first_word").agg(
-        F.min("doc_id").alias("doc_id"), F.max(F.struct("containment", "license")).alias("best")).select(
-        "row", "doc_id", "first_word", "best.*").groupBy("row", "license").agg(
+    matched = there.withColumn("matched", F.array_intersect("wanted", "there")).withColumn(
+        "containment", F.size("matched") / F.size("wanted")).where(F.col("containment") >= containment)
+    # The first stretch that holds all matched shingles: up to where the last of them
+    # turns up, and from there back to the nearest place of each.
+    ended = matched.withColumn("stop", F.expr("array_max(transform(matched, x -> array_position(there, x)))"))
+    back = F.expr("array_max(transform(matched, x -> array_position(reverse(slice(there, 1, int(stop))), x)))")
+    placed = ended.select("row", "doc_id", "at", "license", "containment", (F.col("begin") + F.col("stop") - back).alias("first_word"))
+    closest = placed.groupBy("row", "at").agg(F.max("containment").alias("top"), F.collect_list(
+        F.struct("doc_id", "license", "containment", "first_word")).alias("found"))
+    return closest.select("row", F.expr("inline(filter(found, x -> x.containment = top))")).groupBy("row", "license").agg(
         F.min("doc_id").alias("doc_id"), F.max("containment").alias("containment"), F.min("first_word").alias("first_word")).select(
         "doc_id", "license", "containment", "first_word", "row")

@@ -140,6 +140,15 @@ def test_license_notices_are_found_in_any_place(spark):
     assert sorted((r.doc_id, r.license, r.first_word) for r in got) == [(1, "MIT", 2), (2, "CC-BY-NC-4.0", 7), (5, "GPL-3.0-only", 0)]
 
 
+def test_similar_license_notices_side_by_side_are_all_found(spark):
+    two, three = (f"This work is licensed under the GNU General Public License, version {n}. " for n in (2, 3))
+    rows = [(1, two + three), (2, "a " * 50 + three + two), (3, two), (4, two + "b " * 50 + three)]
+    got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.first_word) for r in got) == [
+        (1, "GPL-2.0-only", 0), (1, "GPL-3.0-only", 12), (2, "GPL-2.0-only", 62), (2, "GPL-3.0-only", 50),
+        (3, "GPL-2.0-only", 0), (4, "GPL-2.0-only", 0), (4, "GPL-3.0-only", 62)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
