@@ -23,20 +23,44 @@ from ledgerlake.llm.words import gram_hashes, word_hashes, words
 
 SHINGLE, STRIDE = 5, 2
 
-# Usual notices by SPDX licence identifier.
+
+def _header(work: str, name: str, version: str) -> str:
+    """The file header that the GNU licences recommend."""
+    return (f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published "
+            f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+
+
+# Usual notices, file headers and openings of the texts by SPDX licence identifier.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Apache License Version 2.0, January 2004"],
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL-2.0-only": ["This work is licensed under the GNU General Public License, version 2."],
-    "LGPL-3.0-only": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0-only": ["This work is licensed under the GNU Affero General Public License, version 3."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies"],
+    "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3.",
+                     "under the terms of the GNU General Public License version 3 as published by the Free Software Foundation",
+                     "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "GPL-3.0-or-later": [_header("program", "General Public License", "3")],
+    "GPL-2.0-only": ["This work is licensed under the GNU General Public License, version 2.",
+                     "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+                     "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
+    "GPL-2.0-or-later": [_header("program", "General Public License", "2")],
+    "LGPL-3.0-only": ["This work is licensed under the GNU Lesser General Public License, version 3.",
+                      "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "LGPL-3.0-or-later": [_header("library", "Lesser General Public License", "3"), _header("program", "Lesser General Public License", "3")],
+    "LGPL-2.1-only": ["GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"],
+    "LGPL-2.1-or-later": [_header("library", "Lesser General Public License", "2.1")],
+    "AGPL-3.0-only": ["This work is licensed under the GNU Affero General Public License, version 3.",
+                      "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"],
+    "AGPL-3.0-or-later": [_header("program", "Affero General Public License", "3")],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla Public License Version 2.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "CC0-1.0": ["has waived all copyright and related or neighboring rights to this work",
+                "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
 }
 
 

@@ -149,6 +149,18 @@ def test_similar_license_notices_side_by_side_are_all_found(spark):
         (3, "GPL-2.0-only", 0), (4, "GPL-2.0-only", 0), (4, "GPL-3.0-only", 62)]
 
 
+def test_file_headers_and_openings_name_their_license_alone(spark):
+    header = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    rows = [("GPL-3.0-or-later", header), ("Unlicense", "This is free and unencumbered software released into the public domain.")]
+    rows += [(name, f"a b c {text} d e f") for name, texts in licenses.NOTICES.items() for text in texts]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = licenses.find_licenses(docs).select("doc_id", "license").collect()
+    assert sorted(map(tuple, got)) == [(i, name) for i, (name, _) in enumerate(rows)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
