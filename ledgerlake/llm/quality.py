@@ -52,7 +52,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qua
     found = labelled_sample(docs, labels, [0, 1], sample)
     texts = {v: [t for t, label in found if label == v and t] for v in (0, 1)}
     dictionaries = [zstandard.train_dictionary(DICTIONARY_BYTES, [
-        t[i : i + BLOCK] for t in texts[v][::2] for i in range(0, min(len(t), 8 * BLOCK), BLOCK)]).as_bytes() for v in (1, 0)]
+        t[i : i + BLOCK] for t in texts[v][::2] for i in range(0, len(t), BLOCK)]).as_bytes() for v in (1, 0)]
     model = QualityModel(*dictionaries, np.zeros(3), 0.0)
     rest = [(t, v) for v in (0, 1) for t in texts[v][1::2]]
     model.weights, model.intercept = logistic(model.features(t for t, _ in rest), np.array([v for _, v in rest]), ridge=1e-6)

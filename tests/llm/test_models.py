@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import language_id, neighbours, queries, url_filter
+from ledgerlake.llm import language_id, neighbours, quality, queries, url_filter
 from ledgerlake.sources.lake import read_table
 from tests.conftest import data_root
 
@@ -23,6 +23,17 @@ def test_held_out_accuracy(spark, lake, query, label):
     assert held > 0.95
 
 
+def test_quality_is_learnt_from_whole_texts(spark):
+    rnd = np.random.default_rng(4)
+    vocabulary = [["".join(rnd.choice(list("abcdefghijklmnop"), 7)) for _ in range(400)] for _ in range(3)]
+    text = lambda kind, n: " ".join(rnd.choice(vocabulary[kind], n))
+    rows = [(i, text(2, 2100) + " " + text(i % 2, 1000), i % 2) for i in range(120)]  # alike in their first 16 KiB
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = quality.fit_quality(docs.where("doc_id < 80"), docs.select("doc_id", "label"))
+    right = [(r.score >= 0.5) == r.doc_id % 2 for r in quality.score_quality(docs.where("doc_id >= 80"), model).collect()]
+    assert np.mean(right) > 0.95
+
+
 def test_page_languages_agree_with_the_markup(spark, lake):
     found = queries.page_languages(spark, lake).join(read_table(spark, lake, "pages"), "page_id")
     said = F.regexp_extract("html", 'lang="([a-z]+)"', 1)
