@@ -8,6 +8,7 @@ that rules label.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake import config
+from ledgerlake.llm.storage import stored
 from ledgerlake.llm.words import lower_ascii
 
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
@@ -56,30 +58,35 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, sample: int =
     ``page_id``, ``host``, ``path``, ``rule`` (the longest rule whose domain and path
     prefix fit, or null), ``verdict`` (the rule's, else the trees') and ``blocked`` (the
     trees' probability, null where nothing could be learnt).  Null URLs have an empty
-    host and path.  The trees learn from at most ``sample`` URLs with a rule; when those
-    show one verdict only, it applies to all, and without any, URLs are allowed.
+    host and path.  The trees learn from at most ``sample`` different URLs with a rule,
+    drawn from each verdict and weighted by how many it has; a suffix is judged by all
+    of its URLs with a rule.  When all these have one verdict, it applies to every URL,
+    and without any, URLs are allowed.
     """
     config.checkpoint_root(pages.sparkSession)
     host, path = host_and_path("url")
     urls = _ruled(pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), host.alias("host_"), path.alias("path")).select(
         "page_id", "url", lower_ascii("host_").alias("host"), "path"), rules)
     urls = urls.withColumn("suffix", F.regexp_extract("host", r"([^.]*)$", 1))
-    picked = urls.where("ruled is not null").orderBy(F.xxhash64("url"), "url").limit(sample).checkpoint()
-    suffixes = {r.suffix: r.share for r in picked.groupBy("suffix").agg(
-        F.avg((F.col("ruled") == "block").cast("double")).alias("share")).collect()}
-    kinds = [r.ruled for r in picked.select("ruled").distinct().collect()]
-    if len(kinds) < 2:
+    known = stored(urls.where("ruled is not null").drop("page_id").distinct(), "ruled-urls")
+    counts = {r.ruled: r["count"] for r in known.groupBy("ruled").count().orderBy("count", "ruled").collect()}
+    if len(counts) < 2:
         return urls.select("page_id", "host", "path", "rule", F.coalesce(
-            "ruled", F.lit(kinds[0] if kinds else "allow")).alias("verdict"), F.lit(None).cast("double").alias("blocked"))
-    share = F.lit(sum(suffixes.values()) / len(suffixes))
-    for suffix, value in suffixes.items():
-        share = F.when(F.col("suffix") == suffix, value).otherwise(share)
+            "ruled", F.lit(next(iter(counts), "allow"))).alias("verdict"), F.lit(None).cast("double").alias("blocked"))
+    parts, left = [], sample
+    for k, (verdict, n) in enumerate(counts.items()):  # the rarest first, which leaves its rest to the others
+        size = min(n, max(1, left // (len(counts) - k)))
+        left -= size
+        parts.append(known.where(F.col("ruled") == verdict).orderBy(F.xxhash64("url"), "url").limit(size).withColumn("weight", F.lit(n / size)))
+    suffixes = stored(known.groupBy("suffix").agg(F.avg((F.col("ruled") == "block").cast("double")).alias("share")), "suffixes")
+    share = F.coalesce("share", F.lit(suffixes.agg(F.avg("share")).first()[0]))
     columns = {k: F.expr(v).cast("double") for k, v in FEATURES.items()} | {"suffix_share": share}
     assemble = VectorAssembler(inputCols=list(columns), outputCol="features", handleInvalid="keep")
-    known = picked.withColumns(columns).withColumn("label", (F.col("ruled") == "block").cast("double"))
-    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=1, cacheNodeIds=False).fit(
-        assemble.transform(known).select("features", "label").coalesce(2))
-    judged = trees.transform(assemble.transform(urls.withColumns(columns)))
+    picked = reduce(DataFrame.union, parts).join(suffixes, "suffix", "left").withColumns(columns).withColumn(
+        "label", (F.col("ruled") == "block").cast("double"))
+    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=1, cacheNodeIds=False, weightCol="weight").fit(
+        assemble.transform(picked).select("features", "label", "weight").coalesce(2).checkpoint())
+    judged = trees.transform(assemble.transform(urls.join(suffixes, "suffix", "left").withColumns(columns)))
     blocked = vector_to_array("probability")[1]
     return judged.select("page_id", "host", "path", "rule", F.coalesce(
         "ruled", F.when(blocked >= 0.5, "block").otherwise("allow")).alias("verdict"), blocked.alias("blocked"))

@@ -76,6 +76,18 @@ def test_url_rules(spark):
                      6: ("notexample.com", "/en/", "com/"), 7: ("a.net", "/es", None)}
 
 
+def test_urls_are_learnt_from_every_verdict(spark):
+    urls = [f"http://a{i}.com/page/{i}" for i in range(60)] + [f"http://b{i}.net/es/{i}" for i in range(3)]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    common = pages.where("url like '%.com/%'").orderBy(F.xxhash64("url")).first().url
+    rows = [(i, u) for i, u in enumerate(urls + [common] * 100 + ["http://c.net/other", "http://c.org/other"])]
+    got = url_filter.judge_urls(spark.createDataFrame(rows, "page_id int, url string"), sample=40).collect()
+    assert len(got) == len(rows)
+    found = {r.page_id: r for r in got}
+    assert (found[163].verdict, found[163].rule) == ("block", None)
+    assert all(r.blocked is not None for r in got)
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     x = np.random.default_rng(2).normal(size=(3000, 16))
     x[100:400] = x[0]  # one very common vector
