@@ -4,7 +4,7 @@ A text is split into pieces by the usual pattern of byte-level vocabularies.  Th
 adjacent pairs of a piece lie in a segment tree by rank, whose root is the leftmost
 pair of the lowest rank; merging it changes three leaves and their paths to the root,
 so a piece of n bytes takes O(n log n) steps however long it is.  Pieces recur, so
-each task remembers the latest ones.
+each worker remembers short ones.
 
 The vocabulary is read once by the driver and broadcast: it is a few megabytes and
 doesn't grow with the texts.
@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 from hashlib import sha256
 from struct import pack
 
@@ -24,8 +23,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.shipping import shared
+
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 1 << 19
+REMEMBERED, SHORT = 1 << 17, 64  # pieces that a worker remembers, and their most characters
 PLACE = 40  # bits for a pair's place in its piece
 NEVER = 1 << 62
 
@@ -37,6 +38,21 @@ def _letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class _Remembered(dict):
+    """Ids of short pieces; forgets all when full."""
+
+    def __init__(self, find) -> None:
+        self.find = find
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self.find(piece)
+        if len(piece) <= SHORT:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = found
+        return found
+
+
 class Codec:
     """Encodes and decodes with a byte-level BPE vocabulary in JSON form."""
 
@@ -58,7 +74,7 @@ class Codec:
             self.merges[vocabulary[one], vocabulary[two]] = rank, vocabulary[one + two]
         self.pieces = regex.compile(PIECES)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.piece = lru_cache(REMEMBERED)(self._piece)
+        self.known = _Remembered(self._piece)
 
     def __reduce__(self):
         return Codec, (self.definition,)
@@ -103,62 +119,62 @@ class Codec:
                     if tree[k] == value:
                         break
                     tree[k] = value
-        return np.array([x for x in ids if x >= 0], np.int32).tobytes()
+        return np.array([x for x in ids if x >= 0], "<i4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids as consecutive 32-bit integers; special tokens' strings become their ids."""
         parts = self.specials.split(text) if self.specials else [text]
-        piece, find = self.piece, self.pieces.findall
+        piece, find = self.known.__getitem__, self.pieces.findall
         return b"".join(
-            np.int32(self.special[part]).tobytes() if k % 2 else b"".join(map(piece, find(part))) for k, part in enumerate(parts))
+            pack("<i", self.special[part]) if k % 2 else b"".join(map(piece, find(part))) for k, part in enumerate(parts))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids of the vocabulary; broken UTF-8 is replaced."""
         return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def _shared(df: DataFrame, tokenizer: str):
-    """The codec as a broadcast: each worker builds it once and keeps what it remembers."""
+def _codec(df: DataFrame, tokenizer: str):
     with open(tokenizer, encoding="utf-8") as f:
-        return df.sparkSession.sparkContext.broadcast(Codec(f.read()))
+        return shared(df.sparkSession, Codec(f.read()))
 
 
-def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Add ``ids``, the token ids of every whole text, without added special tokens.
+def encode(df: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
+    """Add ``tokens``, a struct of every whole text's token ``ids``, ``ids_sha256`` (of the
+    ids as little-endian unsigned 32-bit integers) and ``decoded_sha256`` (of the text that
+    they decode to).
 
     ``tokenizer`` is the path of a byte-level BPE vocabulary in JSON form, readable by
-    the driver.  Null texts count as empty.
+    the driver.  No special tokens are added.  Null texts count as empty.  A column called
+    ``tokens`` is replaced.
     """
-    shared = _shared(df, tokenizer)
+    codec = _codec(df, tokenizer)
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = shared.value
         for column in columns:
-            found = [codec.encode(x or "") for x in column.to_pylist()]
+            found, digests, decoded = [], [], []
+            for x in column:
+                ids = codec().encode(x.as_py() or "")
+                found.append(ids)
+                digests.append(sha256(ids).hexdigest())
+                decoded.append(sha256(codec().decode(np.frombuffer(ids, "<i4").tolist()).encode()).hexdigest())
             ends = np.cumsum([0, *map(len, found)]) // 4
-            yield pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(found), np.int32))
+            lists = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(found), "<i4"))
+            yield pa.StructArray.from_arrays([lists, pa.array(digests, pa.string()), pa.array(decoded, pa.string())],
+                                             ["ids", "ids_sha256", "decoded_sha256"])
 
     run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return df.withColumn(ids, F.arrow_udf(run, "array<int>").asNondeterministic()(text))
+    kind = "ids array<int>, ids_sha256 string, decoded_sha256 string"
+    return df.withColumn("tokens", F.arrow_udf(run, kind).asNondeterministic()(text))
 
 
-def decode(df: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """Add ``text``, what the token ids stand for, special tokens included.  Null ids give null."""
-    shared = _shared(df, tokenizer)
+def decode(df: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
+    """Add ``decoded``, the text that token ids stand for, special tokens included.  Null ids
+    give null.  A column called ``decoded`` is replaced."""
+    codec = _codec(df, tokenizer)
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = shared.value
         for column in columns:
-            yield pa.array([codec.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in column], pa.string())
+            yield pa.array([codec().decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in column], pa.string())
 
     run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return df.withColumn(text, F.arrow_udf(run, "string").asNondeterministic()(ids))
-
-
-def ids_sha256(ids: str = "ids"):
-    """Lowercase hex SHA-256 of ids as little-endian unsigned 32-bit integers."""
-    def run(column: pa.Array) -> pa.Array:
-        return pa.array([sha256(np.asarray(x.values, "<u4").tobytes()).hexdigest() for x in column], pa.string())
-
-    run.__annotations__ = {"column": pa.Array, "return": pa.Array}
-    return F.arrow_udf(run, "string")(ids)
+    return df.withColumn("decoded", F.arrow_udf(run, "string").asNondeterministic()(ids))

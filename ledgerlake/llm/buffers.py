@@ -18,7 +18,6 @@ BLOCK_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _LETTERS = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
-_powers: dict[int, np.ndarray] = {}
 
 
 def blocks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -50,14 +49,11 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 
 def _power(base: int, n: int) -> np.ndarray:
-    known = _powers.get(base)
-    if known is None or len(known) < n:
-        factors = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
-        factors[0] = 1
-        known = np.cumprod(factors)
-        if n <= BLOCK_BYTES + 1:
-            _powers[base] = known
-    return known[:n]
+    """The first powers of ``base``.  They are quicker made anew than shipped: whatever
+    this module keeps travels with every function that hashes."""
+    factors = np.full(n, base, np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors)
 
 
 class SpanHashes:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.buffers import SpanHashes, blocks
 from ledgerlake.llm.sampling import labelled_sample
+from ledgerlake.llm.shipping import shared
 from ledgerlake.llm.storage import stored
 
 SIZE, BITS = 3, 16
@@ -84,11 +85,11 @@ def identify_languages(texts: DataFrame, model: LanguageModel) -> DataFrame:
     if not names:
         return texts.select("row", *(F.lit(None).cast(t).alias(c) for c, t in (
             ("language", "string"), ("confidence", "double"), ("text_language", "string"))), F.lit(False).alias("foreign"))
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    learnt = shared(texts.sparkSession, model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in blocks(batches):
-            found = shared.value.evidence(data, at)
+            found = learnt().evidence(data, at)
             yield pa.RecordBatch.from_arrays(
                 [*(rows.column(c) for c in ("row", "declared", "host", "suffix")), *map(pa.array, found.T)],
                 ["row", "declared", "host", "suffix", *(f"e{k}" for k in range(len(names)))])

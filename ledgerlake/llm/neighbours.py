@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.shipping import shared
 from ledgerlake.llm.storage import stored
 
 TREES, LEAF, VISITS = 12, 64, 400
@@ -119,17 +120,17 @@ def nearest(vectors: DataFrame, queries: str, k: int = 5, sample: int = SAMPLE,
     chosen = distinct.orderBy(F.xxhash64("same"), "same").limit(sample).select("embedding").toArrow()["embedding"].combine_chunks()
     if not len(chosen):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    forest = spark.sparkContext.broadcast(Forest(_unit(chosen), TREES, LEAF))
+    forest = shared(spark, Forest(_unit(chosen), TREES, LEAF))
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            leaf = forest.value.place(_unit(b.column("embedding")))
+            leaf = forest().place(_unit(b.column("embedding")))
             rows = b.take(pa.array(np.repeat(np.arange(len(leaf)), leaf.shape[1])))
             yield pa.RecordBatch.from_arrays([pa.array(leaf.ravel()), rows["ids"], rows["embedding"]], ["leaf", "ids", "embedding"])
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [forest.value.visit(v, visits) for v in _unit(b.column("embedding"))]
+            found = [forest().visit(v, visits) for v in _unit(b.column("embedding"))]
             rows = b.take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(found) if found else [], pa.int64()), rows["vec_id"], rows["embedding"]], ["leaf", "vec_id", "embedding"])

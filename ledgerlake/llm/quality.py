@@ -24,6 +24,7 @@ from ledgerlake.llm.sampling import labelled_sample, logistic
 BLOCK = 2048
 SAMPLE = 2000  # labelled texts of each class, half for the dictionary, half for the score
 DICTIONARY_BYTES = 64 << 10
+TRAINABLE = 10  # dictionaries' worth of text that training one takes
 
 
 class QualityModel:
@@ -46,14 +47,22 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.features(texts) @ self.weights + self.intercept, -30, 30)))
 
 
+def _dictionary(texts: list[bytes]) -> bytes:
+    """A trained dictionary, or the texts' own end where they are too few to train on."""
+    if sum(map(len, texts)) < TRAINABLE * DICTIONARY_BYTES:
+        return b"\n".join(texts)[-DICTIONARY_BYTES:]
+    return zstandard.train_dictionary(DICTIONARY_BYTES, [t[i : i + BLOCK] for t in texts for i in range(0, len(t), BLOCK)]).as_bytes()
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, ``label`` 1 for good and 0 for bad), on at most
-    ``sample`` texts of each class."""
+    ``sample`` texts of each class.  Unless each class has two texts, every text gets the
+    smoothed share of good labels as its score."""
     found = labelled_sample(docs, labels, [0, 1], sample)
     texts = {v: [t for t, label in found if label == v and t] for v in (0, 1)}
-    dictionaries = [zstandard.train_dictionary(DICTIONARY_BYTES, [
-        t[i : i + BLOCK] for t in texts[v][::2] for i in range(0, len(t), BLOCK)]).as_bytes() for v in (1, 0)]
-    model = QualityModel(*dictionaries, np.zeros(3), 0.0)
+    if min(map(len, texts.values())) < 2:
+        return QualityModel(b"", b"", np.zeros(3), float(np.log((len(texts[1]) + 1) / (len(texts[0]) + 1))))
+    model = QualityModel(_dictionary(texts[1][::2]), _dictionary(texts[0][::2]), np.zeros(3), 0.0)
     rest = [(t, v) for v in (0, 1) for t in texts[v][1::2]]
     model.weights, model.intercept = logistic(model.features(t for t, _ in rest), np.array([v for _, v in rest]), ridge=1e-6)
     return model

@@ -29,11 +29,8 @@ def license_notices(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, lake_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Token count and digests of every document's ids and of their decoded text."""
-    path = tokenizer or vocabulary()
-    encoded = bpe.encode(read_table(spark, lake_dir, "documents").select("doc_id", "text"), path).drop("text")
-    return bpe.decode(encoded, path).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), bpe.ids_sha256("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = bpe.encode(read_table(spark, lake_dir, "documents").select("doc_id", "text"), tokenizer or vocabulary())
+    return encoded.select("doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"), "tokens.ids_sha256", "tokens.decoded_sha256")
 
 
 def similar_vectors(spark: SparkSession, lake_dir: str) -> DataFrame:

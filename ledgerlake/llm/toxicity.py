@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from ledgerlake.llm.buffers import SpanHashes, blocks
 from ledgerlake.llm.sampling import labelled_sample
+from ledgerlake.llm.shipping import shared
 
 SIZES = (4, 6)
 BITS = 20
@@ -51,9 +52,12 @@ class ToxicityModel:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, steps: int = 300) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label`` 1 for toxic and 0 for others), on at
-    most ``sample`` texts of each class."""
+    most ``sample`` texts of each class.  Unless there are labels of both, every text gets
+    the smoothed share of toxic labels as its score."""
     texts = labelled_sample(docs, labels, [0, 1], sample)
     label = np.array([v for _, v in texts], float)
+    if len(set(label)) < 2:
+        return ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log((label.sum() + 1) / ((1 - label).sum() + 1))))
     batch = pa.RecordBatch.from_arrays([pa.array([t for t, _ in texts], pa.large_binary())], ["text"])
     counts, done = np.zeros((2, 1 << BITS)), 0
     for rows, data, at in blocks([batch]):
@@ -87,11 +91,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, steps
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher for more toxic) of every row's whole
     text.  Null texts count as empty and get the intercept's score."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    learnt = shared(docs.sparkSession, model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in blocks(batches):
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(shared.value.score(data, at), pa.float64())], ["doc_id", "score"])
+                [rows.column("doc_id"), pa.array(learnt().score(data, at), pa.float64())], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")

@@ -1,5 +1,6 @@
 """Operators on texts against brute force, on small made-up rows with odd ones among them."""
 
+import hashlib
 import itertools
 import os
 import random
@@ -128,9 +129,12 @@ def test_encoding_equals_the_tokenizers_library_and_decodes_back(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     known = Tokenizer.from_file(path)
     more = spark.createDataFrame([(100, "a<|endoftext|> b  \n\n c’s 12　x 😀" + "ab" * 5000, "", 0)], SCHEMA)
-    for r in bpe.decode(bpe.encode(docs.union(more), path), path).collect():
+    encoded = bpe.encode(docs.union(more), path).select("text", "tokens.*")
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+    for r in bpe.decode(encoded, path).collect():
         assert r.ids == known.encode(r.text or "", add_special_tokens=False).ids
         assert r.decoded == (r.text or "")
+        assert (r.ids_sha256, r.decoded_sha256) == (digest(np.array(r.ids, "<u4").tobytes()), digest(r.decoded.encode()))
 
 
 def test_license_notices_are_found_in_any_place(spark):
