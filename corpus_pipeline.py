@@ -41,9 +41,9 @@ def no_benchmark_text(spark: SparkSession, docs: DataFrame, lake_dir: str) -> Da
 
 def token_ids(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
-    encoded = bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary()), vocabulary())
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"),
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
+    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary())
+    same = F.col("tokens.decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")), 256)
+    return encoded.select("doc_id", "lang", "source", "tokens.ids", F.size("tokens.ids").alias("n_tokens"), same.alias("lossless"))
 
 
 STAGES = [
