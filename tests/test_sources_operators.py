@@ -64,14 +64,13 @@ def test_csv_folder_rejects_swapped_header(spark, tmp_path):
         fee_folder.read_csv_folder(spark, str(d)).collect()
 
 
-def test_ticket_state_merge_equals_one_pass(spark, sf001):
+def test_ticket_state_merge_equals_one_pass(spark, sf001, scratch):
     responses = spark.read.parquet(f"{sf001}/api_responses.parquet")
     cut = responses.agg(F.percentile_approx("response_id", 0.5)).first()[0]
-    first = tickets.latest_tickets(responses.where(F.col("response_id") <= cut))
-    second = tickets.latest_tickets(responses.where(F.col("response_id") > cut))
-    merged = tickets.merge_ticket_state(first, second)
+    tickets.upsert_ticket_loads(spark, responses.where(F.col("response_id") <= cut), scratch)
+    tickets.upsert_ticket_loads(spark, responses, scratch)
     once = tickets.latest_tickets(responses)
-    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, once.collect()))
+    assert sorted(map(tuple, tickets.read_tickets(spark, scratch).collect())) == sorted(map(tuple, once.collect()))
 
 
 def test_csv_folder_without_csv_files_gives_an_empty_table(spark, tmp_path):
