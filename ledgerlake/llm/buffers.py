@@ -41,6 +41,20 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[tu
             first = last
 
 
+_SOLID = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+
+
+def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of texts laid end to end begin and end, split at ASCII white
+    space, and the number of each text's first word (with that of the end)."""
+    solid = _SOLID[data]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[at] = True
+    starts = np.flatnonzero(solid & (cut[:-1] | ~np.concatenate(([False], solid[:-1]))))
+    stops = np.flatnonzero(solid & (cut[1:] | ~np.concatenate((solid[1:], [False])))) + 1
+    return starts, stops, np.searchsorted(starts, at)
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values over the whole range."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

@@ -30,7 +30,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.buffers import SpanHashes, blocks, mixed
+from ledgerlake.llm.buffers import blocks, mixed
+from ledgerlake.llm.shingles import confirmed, distinct_sets, shingle_hashes, shingle_sets
 from ledgerlake.llm.storage import stored
 from ledgerlake.operators.components import connected_components
 
@@ -38,33 +39,7 @@ WORDS = 5
 BANDS, ROWS = 36, 7
 SLOTS = 257  # a prime, at least BANDS * ROWS
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_SOLID = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_WEIGHTS = np.random.default_rng(7).integers(1, 1 << 63, max(WORDS, ROWS), dtype=np.uint64) | np.uint64(1)
-
-
-def shingle_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the word shingles of texts laid end to end, repeats included,
-    and where each text's begin."""
-    data = _LOWER[data]
-    solid = _SOLID[data]
-    cut = np.zeros(len(data) + 1, bool)
-    cut[at] = True
-    starts = np.flatnonzero(solid & (cut[:-1] | ~np.concatenate(([False], solid[:-1]))))
-    stops = np.flatnonzero(solid & (cut[1:] | ~np.concatenate((solid[1:], [False])))) + 1
-    words = SpanHashes(data).of(starts, stops)
-    first = np.searchsorted(starts, at)
-    counts = np.diff(first)
-    left = np.repeat(first[1:], counts) - np.arange(len(words))  # words from here to the text's end
-    padded = np.concatenate((words, np.zeros(WORDS, np.uint64)))
-    sums = np.minimum(left, WORDS).astype(np.uint64)
-    for j in range(WORDS):
-        sums += np.where(left > j, padded[j : j + len(words)] * _WEIGHTS[j], np.uint64(0))
-    whole = left >= WORDS
-    whole[first[:-1][counts > 0]] = True
-    shingles = np.where(counts >= WORDS, counts - WORDS + 1, np.minimum(counts, 1))
-    return mixed(sums[whole]), np.concatenate(([0], np.cumsum(shingles)))
+_WEIGHTS = np.random.default_rng(7).integers(1, 1 << 63, ROWS, dtype=np.uint64) | np.uint64(1)
 
 
 def signatures(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -90,20 +65,14 @@ def signatures(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
     return rows
 
 
-def _distinct(hashes: np.ndarray, at: np.ndarray) -> Iterator[np.ndarray]:
-    for a, b in zip(at, at[1:]):
-        one = np.sort(hashes[a:b])
-        yield one[np.concatenate(([True], one[1:] != one[:-1]))] if len(one) else one
-
-
 def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, at in blocks(batches):
-        hashes, at = shingle_hashes(data, at)
+        hashes, at = shingle_hashes(data, at, WORDS)
         slots = signatures(hashes, at)
         sig = slots[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS)
         bands = mixed((sig * _WEIGHTS[:ROWS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
         sizes, classes = [], []
-        for one in _distinct(hashes, at):
+        for one in distinct_sets(hashes, at):
             sizes.append(len(one))
             digest = blake2b(one.tobytes(), digest_size=8).digest()
             classes.append(int.from_bytes(digest, "little", signed=True) if len(one) else None)
@@ -113,22 +82,6 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], ["row", "doc_id", "n_shingles", "class", "bands"])
 
 
-def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, data, at in blocks(batches):
-        found = list(_distinct(*shingle_hashes(data, at)))
-        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-        shingles = pa.ListArray.from_arrays(ends, np.concatenate(found).view(np.int64))
-        yield pa.RecordBatch.from_arrays([rows.column("class"), shingles], ["class", "shingles"])
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of classes ``(a, b)`` whose full sets are similar enough."""
-    one, other = (sets.select(F.col("class").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    return pairs.join(one, "a").join(other, "b").where(
-        100 * shared >= percent * (F.size("a_set") + F.size("b_set") - shared)).select("a", "b")
-
-
 def _across_groups(loose: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes ``(a, b)`` in different groups that may be similar enough.
 
@@ -181,9 +134,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     pairs = spokes.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
 
     needed = crowded.select("class").distinct().join(classes, "class").select("class", "row")
-    sets = stored(texts.join(needed, "row").select("class", "text").mapInArrow(
-        _sets, "class long, shingles array<long>").dropDuplicates(["class"]), "sets")
-    links = stored(_confirmed(pairs, sets, percent), "links")
+    sets = stored(shingle_sets(texts.join(needed, "row").select("class", "text"), WORDS), "sets")
+    links = stored(confirmed(pairs, sets, percent), "links")
     groups = connected_components(links, "a", "b")
 
     # Classes of one bucket that are still in different groups may be linked all the same.
@@ -193,7 +145,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     split = placed.groupBy("bucket").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g != h")
     loose = placed.join(split, "bucket").select("class", "group").distinct()
     rest = _across_groups(loose, sets, percent)
-    late = stored(_confirmed(rest, sets, percent), "late-links")
+    late = stored(confirmed(rest, sets, percent), "late-links")
     if not late.isEmpty():
         groups = connected_components(links.union(late), "a", "b")
 

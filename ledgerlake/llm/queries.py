@@ -12,8 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe, decontamination, language_id, licenses, near_duplicates, neighbours
-from ledgerlake.llm import quality, repeated_passages, toxicity, url_filter
+from ledgerlake.llm import bpe, conversations, decontamination, language_id, licenses, near_duplicates, neighbours
+from ledgerlake.llm import periodic_runs, quality, repeated_passages, similarity_join, toxicity, url_filter
+from ledgerlake.llm.storage import stored
 from ledgerlake.sources.lake import read_table
 
 
@@ -43,6 +44,11 @@ def document_groups(spark: SparkSession, lake_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_table(spark, lake_dir, "documents"), 85).drop("row", "group")
 
 
+def similar_text_groups(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Groups of documents with 85 per cent or more of their four-word shingles in common."""
+    return similarity_join.similar_text_groups(read_table(spark, lake_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every page's host, path, rule and verdict."""
     return url_filter.judge_urls(read_table(spark, lake_dir, "pages"))
@@ -89,3 +95,23 @@ def quality_scores(spark: SparkSession, lake_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, lake_dir, "documents"), _held_out(3, 1)
     labels = read_table(spark, lake_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
     return _scored(quality.score_quality(docs, quality.fit_quality(docs, labels)), held_out)
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, the longest one, and digests of all runs and
+    of the text without repetitions."""
+    found = periodic_runs.periodic_runs(docs)
+    longest = F.expr("array_min(transform(runs, r -> struct(-r.length as l, r.start as s, r.period as p)))")
+    lines = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return found.withColumn("top", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("top.s").alias("start"), (-F.col("top.l")).alias("length"),
+        F.col("top.p").alias("period"), F.expr("-1000 * top.l div top.p").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """Every conversation's faults, the cheapest repair and a digest of the repaired turns."""
+    audits = stored(conversations.audit_conversations(turns), "conversation-audits")
+    digests = conversations.conversation_digests(conversations.repaired_turns(turns, audits))
+    return audits.drop("n_turns").join(digests, "conv_id", "left").select(
+        *audits.drop("n_turns").columns, F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
