@@ -28,7 +28,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.buffers import blocks, mixed
@@ -37,10 +37,9 @@ from ledgerlake.llm.storage import stored
 from ledgerlake.operators.components import connected_components
 
 WORDS, PERCENT = 4, 85
-WIDTH = 1.5  # largest set of a band against the largest of the one before
-TOLERANT = 16  # one in so many segments has its one-deletion neighbourhood indexed
+WIDTH = 1.4  # largest set of a band against the largest of the one before
+TOLERANT = 32  # one in so many segments has its one-deletion neighbourhood indexed
 LARGER = 3  # such a segment's share of the elements against others
-KEYS = "array<struct<spare:int,plain:array<long>,near:array<long>>>"
 
 
 def _bands(percent: int, largest: int) -> np.ndarray:
@@ -51,14 +50,14 @@ def _bands(percent: int, largest: int) -> np.ndarray:
     return np.array(tops)
 
 
-def subset_keys(sets: list[np.ndarray], percent: int) -> list[list[dict]]:
-    """For each set and band: hashes of the ``plain`` segments' subsets, how many of these the
-    set can ``spare``, and those of the tolerant segments' subsets and of their neighbourhoods."""
+def subset_keys(sets: list[np.ndarray], percent: int) -> dict[str, np.ndarray]:
+    """Hashes of the sets' subsets: ``key``, ``owner`` (number of the set), ``band`` and
+    ``spare``, how many of its keys in that band the set can leave out.  Keys of tolerant
+    segments can't be left out: their ``spare`` is 0."""
     sizes = np.array([len(s) for s in sets], np.int64)
     tops = _bands(percent, int(sizes.max(initial=0)) * 100 // percent + 1)
-    own = np.searchsorted(tops, sizes)
-    reach = np.searchsorted(tops, sizes * 100 // percent)
-    found: list[list[dict]] = [[] for _ in sets]
+    own, reach = np.searchsorted(tops, sizes), np.searchsorted(tops, sizes * 100 // percent)
+    found = [(np.zeros(0, np.int64),) * 4]
     for shift in (0, 1):
         some = np.flatnonzero((sizes > 0) & (own + shift <= reach) & (own + shift > 0))
         if not len(some):
@@ -72,55 +71,51 @@ def subset_keys(sets: list[np.ndarray], percent: int) -> list[list[dict]]:
         owner = np.repeat(np.arange(len(some)), sizes[some])
         share = (mixed(values + np.uint64(1)) % shares.astype(np.uint64)[owner]).astype(np.int64)
         edge = (LARGER * tolerant)[owner]
-        segment = np.where(share < edge, share // LARGER, share - edge + tolerant[owner])
-        slot = begin[owner] + segment
+        slot = begin[owner] + np.where(share < edge, share // LARGER, share - edge + tolerant[owner])
         values = mixed(values + np.uint64(2))
         sums = np.zeros(begin[-1], np.uint64)
         np.add.at(sums, slot, values)
-        number = np.arange(begin[-1]) - np.repeat(begin[:-1], segments)
-        name = mixed(np.repeat(band, segments).astype(np.uint64) << np.uint64(40) | number.astype(np.uint64))
-        whole = mixed(sums + name).view(np.int64)
+        holder = np.repeat(np.arange(len(some)), segments)
+        number = np.arange(begin[-1]) - begin[holder]
+        name = mixed(band[holder].astype(np.uint64) << np.uint64(40) | number.astype(np.uint64))
         close = np.flatnonzero(share < edge)
-        without = mixed(sums[slot[close]] - values[close] + name[slot[close]]).view(np.int64)
-        cuts = np.searchsorted(owner[close], np.arange(len(some) + 1))
-        for k, i in enumerate(some):
-            a, t = begin[k], tolerant[k]
-            found[i].append({"spare": int(t), "plain": whole[a + t : begin[k + 1]],
-                             "near": np.unique(np.concatenate((whole[a : a + t], without[cuts[k] : cuts[k + 1]])))})
-    return found
+        without = mixed(sums[slot[close]] - values[close] + name[slot[close]])
+        spare = np.where(number < tolerant[holder], 0, tolerant[holder])
+        for keys, who, left in ((mixed(sums + name), holder, spare), (without, owner[close], np.zeros(len(close), np.int64))):
+            found.append((keys.view(np.int64), some[who], band[who], left))
+    return dict(zip(("key", "owner", "band", "spare"), map(np.concatenate, zip(*found))))
 
 
-def _sketches(words: int, percent: int):
+def _classes(words: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("spare", pa.int32()), ("plain", pa.list_(pa.int64())), ("near", pa.list_(pa.int64()))]))
         for rows, data, at in blocks(batches):
             sets = list(distinct_sets(*shingle_hashes(data, at, words)))
             classes = [int.from_bytes(blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays([
-                rows.column("row"), rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array(classes, pa.int64()), pa.array(subset_keys(sets, percent), kind)], ["row", "doc_id", "n_shingles", "class", "keys"])
+            yield pa.RecordBatch.from_arrays([rows.column("row"), rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                                              pa.array(classes, pa.int64())], ["row", "doc_id", "n_shingles", "class"])
 
     return run
 
 
-def _meetings(sketches: DataFrame) -> DataFrame:
+def _subsets(words: int, percent: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, at in blocks(batches):
+            found = subset_keys(list(distinct_sets(*shingle_hashes(data, at, words))), percent)
+            classes = rows.column("class").take(pa.array(found["owner"]))
+            yield pa.RecordBatch.from_arrays([pa.array(found["key"]), classes, *(pa.array(found[c].astype(np.int32)) for c in ("band", "spare"))],
+                                             ["key", "class", "band", "spare"])
+
+    return run
+
+
+def _meetings(subsets: DataFrame) -> DataFrame:
     """Subsets that classes share after each has left out the costliest it can spare:
-    ``key``, ``class``, its ``size``, and how ``central`` it is.  Copies count for costs only,
-    and every class has one row for a key."""
-    of = sketches.where("class is not null").select(F.col("class"), F.col("n_shingles").alias("size"), F.posexplode("keys").alias("part", "k"))
-    plain = F.transform("k.plain", lambda x: F.struct(x.alias("key"), F.lit(True).alias("plain")))
-    near = F.transform("k.near", lambda x: F.struct(x.alias("key"), F.lit(False).alias("plain")))
-    rows = of.select("class", "size", "part", F.col("k.spare").alias("spare"), F.explode(F.concat(plain, near)).alias("x")).select(
-        "class", "size", "part", "spare", "x.*")
-    shared = rows.groupBy("key").agg(F.count("*").alias("cost"), F.min("class").alias("low"), F.max("class").alias("high")).where(
-        "low != high").select("key", "cost")
-    held = rows.join(shared, "key").groupBy("class", "size", "part", "spare").agg(F.collect_set(F.struct("plain", "cost", "key")).alias("all"))
-    # The plain ones come last in order, the costliest at the end.
-    ordered = held.withColumn("all", F.array_sort("all")).withColumn("plain", F.size(F.filter("all", lambda x: x["plain"])))
-    kept = F.slice("all", 1, F.size("all") - F.least("spare", "plain"))
-    central = F.aggregate("all", F.lit(0).cast("long"), lambda n, x: n + x["cost"])
-    return ordered.select("class", "size", central.alias("central"), F.explode(kept).alias("x")).groupBy("x.key", "class", "size").agg(
-        F.max("central").alias("central"))
+    ``key``, ``class`` and ``cost`` (how many classes hold it)."""
+    # A class has few rows of one key among many, so no key outweighs the others.
+    shared = stored(subsets.withColumn("cost", F.count("*").over(Window.partitionBy("key"))).where("cost > 1"), "shared-subsets")
+    ordered = shared.where("spare > 0").groupBy("class", "band", "spare").agg(F.array_sort(F.collect_list(F.struct("cost", "key"))).alias("all"))
+    kept = ordered.select("class", F.explode(F.expr("slice(all, 1, greatest(size(all) - spare, 0))")).alias("x")).select("x.key", "class", "x.cost")
+    return kept.union(shared.where("spare = 0").select("key", "class", "cost")).distinct()
 
 
 def _paired(one: DataFrame, other: DataFrame, percent: int, *conditions: str) -> DataFrame:
@@ -155,11 +150,14 @@ def similar_text_groups(docs: DataFrame, percent: int = PERCENT, words: int = WO
     doc_ids are separate rows; a row without doc_id takes the id of its group, if that has one.
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long"), "text")
-    sketches = stored(texts.mapInArrow(
-        _sketches(words, percent), f"row long, doc_id long, n_shingles long, class long, keys {KEYS}"), "subset-keys")
-    classes = stored(sketches.where("class is not null").groupBy("class").agg(
-        F.min("doc_id").alias("least_id"), F.min("row").alias("row")), "classes")
-    meetings = stored(_meetings(sketches), "meetings")
+    members = stored(texts.mapInArrow(_classes(words), "row long, doc_id long, n_shingles long, class long"), "classes-of-texts")
+    classes = stored(members.where("class is not null").groupBy("class").agg(
+        F.min("doc_id").alias("least_id"), F.min("row").alias("row"), F.first("n_shingles").alias("size")), "classes")
+    once = texts.select("row", "text").dropDuplicates(["row"]).join(classes.select("row", "class"), "row")
+    met = _meetings(once.select("class", "text").mapInArrow(_subsets(words, percent), "key long, class long, band int, spare int"))
+    # The most central class of a key is the one whose subsets most others hold.
+    central = met.groupBy("class").agg(F.sum("cost").alias("central")).join(classes.select("class", "size"), "class")
+    meetings = stored(met.join(central, "class").select("key", "class", "size", "central"), "meetings")
     hubs = meetings.groupBy("key").agg(F.max_by(F.struct("class", "size"), F.struct("central", "class")).alias("hub"), F.count("*").alias("n")).where("n > 1")
     pairs = stored(_paired(_named(meetings.select("key", "class", "size"), "a"), _named(hubs.select("key", "hub.*"), "b"), percent), "pairs")
 
@@ -183,5 +181,5 @@ def similar_text_groups(docs: DataFrame, percent: int = PERCENT, words: int = WO
 
     joined = classes.join(groups, "class", "left").select("class", "least_id", F.coalesce("component", "class").alias("group"))
     named = joined.join(joined.groupBy("group").agg(F.min("least_id").alias("component_id")), "group").select("class", "component_id")
-    return sketches.join(named, "class", "left").select(
+    return members.join(named, "class", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

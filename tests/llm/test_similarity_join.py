@@ -60,11 +60,12 @@ def test_similar_sets_share_a_subset_that_neither_leaves_out():
         two = np.unique(np.concatenate((one[gone:], rnd.integers(1, 1 << 62, more, dtype=np.uint64))))
         if 100 * (len(one) - gone) < 85 * (len(one) + more):
             continue
-        found = similarity_join.subset_keys([one, two], 85)
-        met = not gone and not more
-        for a, b in itertools.product(*found):
-            both = sorted(set(a["plain"]) & set(b["plain"]))
-            met |= bool(set(a["near"]) & set(b["near"])) or len(both) > max(a["spare"], b["spare"])
+        keys = similarity_join.subset_keys([one, two], 85)
+        held = [{} for _ in range(2)]
+        for key, owner, band, spare in zip(*(keys[c].tolist() for c in ("key", "owner", "band", "spare"))):
+            held[owner][key] = band, spare
+        both = [held[0][k] for k in held[0].keys() & held[1].keys()]
+        met = not gone and not more or any(not spare for _, spare in both) or any(both.count(x) > x[1] for x in both)
         assert met
 
 
