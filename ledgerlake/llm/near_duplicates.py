@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.buffers import blocks, mixed
-from ledgerlake.llm.shingles import confirmed, distinct_sets, shingle_hashes, shingle_sets
+from ledgerlake.llm.shingles import across_groups, confirmed, distinct_sets, shingle_hashes, shingle_sets
 from ledgerlake.llm.storage import stored
 from ledgerlake.operators.components import connected_components
 
@@ -82,32 +82,6 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], ["row", "doc_id", "n_shingles", "class", "bands"])
 
 
-def _across_groups(loose: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes ``(a, b)`` in different groups that may be similar enough.
-
-    ``loose`` holds ``class`` and ``group``.  Each set is put in order of its shingles'
-    frequency.  The first shingle that two sets share leaves them no more in common than
-    what follows it in either, so only shingles with enough behind them bring sets together.
-    Shingles of one set alone never count as followers.  In each shingle's meeting the
-    largest group meets the others only, which keeps a giant group's own pairs out.
-    """
-    shingles = sets.join(loose, "class").select(
-        "class", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    common = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    ordered = shingles.join(common, "shingle").groupBy("class", "group", "size").agg(
-        F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common"))
-    early = F.expr(f"slice(common, 1, greatest(0, size(common) - int(({percent} * size + 99) div 100) + 1))")
-    keys = stored(ordered.select("class", "group", "size", F.size("common").alias("of"), F.posexplode(early)).selectExpr(
-        "class", "group", "size", "of - pos as left", "col.shingle as shingle"), "rare-shingles")
-    largest = keys.groupBy("shingle", "group").agg(F.count("*").alias("n")).groupBy("shingle").agg(
-        F.max_by("group", "n").alias("largest"), F.count("*").alias("groups")).where("groups > 1").select("shingle", "largest")
-    one, other = (keys.join(largest, "shingle").select(
-        "shingle", "largest", *(F.col(c).alias(f"{x}_{c}") for c in ("class", "group", "size", "left"))) for x in "ab")
-    return one.where("a_group != largest").join(other.drop("largest"), "shingle").where(
-        f"a_group != b_group and {100 + percent} * least(a_left, b_left) >= {percent} * (a_size + b_size)").select(
-        F.least("a_class", "b_class").alias("a"), F.greatest("a_class", "b_class").alias("b")).distinct()
-
-
 def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group near-duplicate documents.
 
@@ -144,7 +118,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         "bucket", "class", F.coalesce("component", "class").alias("group"))
     split = placed.groupBy("bucket").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g != h")
     loose = placed.join(split, "bucket").select("class", "group").distinct()
-    rest = _across_groups(loose, sets, percent)
+    rest = across_groups(loose, sets, percent)
     late = stored(confirmed(rest, sets, percent), "late-links")
     if not late.isEmpty():
         groups = connected_components(links.union(late), "a", "b")

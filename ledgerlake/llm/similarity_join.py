@@ -17,8 +17,9 @@ sets together, one subset more than either leaves out is common to both.  Costs
 the same way for all sets, so the cheapest common one is left out by neither.
 
 *Links.*  Equal sets form one class.  Each class meets the most central one of every subset
-that it shares; classes that still lie in different groups, and have enough elements that
-others hold too, meet each other.  Every link is confirmed on the full sets, and none is missed.
+that it shares.  Classes that share a subset and still lie in different groups are many around
+texts with thousands of loose copies; these meet each other by their rarest shingles only.
+Every link is confirmed on the full sets, and none is missed.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.buffers import blocks, mixed
-from ledgerlake.llm.shingles import confirmed, distinct_sets, shingle_hashes, shingle_sets
+from ledgerlake.llm.shingles import across_groups, confirmed, distinct_sets, shingle_hashes, shingle_sets
 from ledgerlake.llm.storage import stored
 from ledgerlake.operators.components import connected_components
 
@@ -118,27 +119,6 @@ def _meetings(subsets: DataFrame) -> DataFrame:
     return kept.union(shared.where("spare = 0").select("key", "class", "cost")).distinct()
 
 
-def _paired(one: DataFrame, other: DataFrame, percent: int, *conditions: str) -> DataFrame:
-    """Different pairs of classes ``(a, b)`` that meet in a key and have fitting sizes."""
-    met = one.join(other, "key").where(f"a != b and 100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)")
-    for condition in conditions:
-        met = met.where(condition)
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _named(df: DataFrame, side: str) -> DataFrame:
-    return df.select("key", *(F.col(c).alias(side if c == "class" else f"{side}_{c}") for c in df.columns if c != "key"))
-
-
-def _linkable(loose: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The loose classes that have enough shingles in common with other ones to be linked."""
-    shingles = sets.join(loose.select("class").distinct(), "class").select(
-        "class", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    again = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    return shingles.join(again, "shingle").groupBy("class", "size").agg(F.count("*").alias("n")).where(
-        f"100 * n >= {percent} * size").select("class")
-
-
 def similar_text_groups(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
     """Group documents whose sets of word shingles are linked by a similarity of ``percent``.
 
@@ -159,7 +139,9 @@ def similar_text_groups(docs: DataFrame, percent: int = PERCENT, words: int = WO
     central = met.groupBy("class").agg(F.sum("cost").alias("central")).join(classes.select("class", "size"), "class")
     meetings = stored(met.join(central, "class").select("key", "class", "size", "central"), "meetings")
     hubs = meetings.groupBy("key").agg(F.max_by(F.struct("class", "size"), F.struct("central", "class")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    pairs = stored(_paired(_named(meetings.select("key", "class", "size"), "a"), _named(hubs.select("key", "hub.*"), "b"), percent), "pairs")
+    met = meetings.join(hubs.select("key", "hub"), "key").where(
+        f"class != hub.class and 100 * least(size, hub.size) >= {percent} * greatest(size, hub.size)")
+    pairs = met.select(F.least("class", "hub.class").alias("a"), F.greatest("class", "hub.class").alias("b")).distinct()
 
     needed = meetings.select("class").distinct().join(classes, "class").select("class", "row")
     sets = stored(shingle_sets(texts.join(needed, "row").select("class", "text"), words), "sets")
@@ -167,15 +149,10 @@ def similar_text_groups(docs: DataFrame, percent: int = PERCENT, words: int = WO
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "class")
 
     # Classes that share a subset and still lie in different groups may be linked all the same.
-    placed = meetings.select("key", "class", "size").join(groups, "class", "left").select(
-        "key", "class", "size", F.coalesce("component", "class").alias("group"))
-    parts = placed.groupBy("key", "group").agg(F.count("*").alias("n")).groupBy("key").agg(
-        F.max_by("group", "n").alias("largest"), F.count("*").alias("groups")).where("groups > 1").select("key", "largest")
-    loose = stored(placed.join(parts, "key"), "loose")
-    able = stored(loose.join(_linkable(loose, sets, percent), "class"), "linkable")
-    rest = _paired(_named(able.where("group != largest"), "a"), _named(able, "b"), percent, "a_group != b_group").join(
-        pairs, ["a", "b"], "left_anti")
-    late = stored(confirmed(rest, sets, percent), "late-links")
+    placed = meetings.select("key", "class").join(groups, "class", "left").select("key", "class", F.coalesce("component", "class").alias("group"))
+    split = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
+    loose = placed.join(split, "key").select("class", "group").distinct()
+    late = stored(confirmed(across_groups(loose, sets, percent), sets, percent), "late-links")
     if not late.isEmpty():
         groups = connected_components(links.union(late), "a", "b").withColumnRenamed("node", "class")
 
