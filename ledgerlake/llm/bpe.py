@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.shipping import shared
 
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED, SHORT = 1 << 17, 64  # pieces that a worker remembers, and their most characters
-PLACE = 40  # bits for a pair's place in its piece
+REMEMBERED, SHORT = 1 << 19, 64  # pieces in each half of a worker's memory, and their most characters
+ID, PLACE = 32, 40  # bits for a token's id, and for a pair's place in its piece
 NEVER = 1 << 62
 
 
@@ -39,15 +39,16 @@ def _letters() -> dict[str, int]:
 
 
 class _Remembered(dict):
-    """Ids of short pieces; forgets all when full."""
+    """Ids of short pieces.  When it is full, those not used since it was last full go."""
 
     def __init__(self, find) -> None:
-        self.find = find
+        self.find, self.older = find, {}
 
     def __missing__(self, piece: str) -> bytes:
-        found = self.find(piece)
+        found = self.older.get(piece) or self.find(piece)
         if len(piece) <= SHORT:
             if len(self) >= REMEMBERED:
+                self.older = dict(self)
                 self.clear()
             self[piece] = found
         return found
@@ -68,10 +69,11 @@ class Codec:
         self.bytes = [0] * 256
         for letter, byte in letters.items():
             self.bytes[byte] = vocabulary[letter]
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
+        self.ranks, self.made = {}, []  # rank of each mergeable pair, and the token that each rank makes
         for rank, pair in enumerate(known["model"]["merges"]):
             one, two = pair if isinstance(pair, list) else pair.split(" ")
-            self.merges[vocabulary[one], vocabulary[two]] = rank, vocabulary[one + two]
+            self.ranks[vocabulary[one] << ID | vocabulary[two]] = rank << PLACE
+            self.made.append(vocabulary[one + two])
         self.pieces = regex.compile(PIECES)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.known = _Remembered(self._piece)
@@ -80,34 +82,35 @@ class Codec:
         return Codec, (self.definition,)
 
     def _piece(self, piece: str) -> bytes:
-        ids = [self.bytes[b] for b in piece.encode()]
-        n, merges = len(ids), self.merges
+        letters, rank = self.bytes, self.ranks.get
+        ids = [letters[b] for b in piece.encode()]
+        n = len(ids)
         if n == 1:
             return pack("<i", ids[0])
         size = 1 << (n - 2).bit_length()  # leaves, one for each adjacent pair: its rank, then its place
-        tree = [NEVER] * (2 * size)
-        for i in range(n - 1):
-            if found := merges.get((ids[i], ids[i + 1])):
-                tree[size + i] = found[0] << PLACE | i
-        for k in range(size - 1, 0, -1):
-            one, two = tree[2 * k], tree[2 * k + 1]
-            tree[k] = one if one < two else two
+        level = [rank(a << ID | b, NEVER) + i for i, (a, b) in enumerate(zip(ids, ids[1:]))]
+        tree = level = level + [NEVER] * (size - n + 1)
+        while len(level) > 1:
+            level = [a if a < b else b for a, b in zip(level[::2], level[1::2])]
+            tree = level + tree
+        tree = [NEVER, *tree]
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        while (least := tree[1]) != NEVER:
+        while (least := tree[1]) < NEVER:
             i = least & (1 << PLACE) - 1
             gone = after[i]
-            ids[i] = merges[ids[i], ids[gone]][1]
+            merged = ids[i] = self.made[least >> PLACE]
             ids[gone] = -1
             last, first = after[gone], before[i]
             after[i] = last
-            changed = [(gone, NEVER)] if last < n else []
+            # The merged pair's own leaf comes last: until then it stops the others' updates early.
+            changed, here = [], NEVER
             if last < n:
                 before[last] = i
-            found = merges.get((ids[i], ids[last])) if last < n else None
-            changed.append((i, found[0] << PLACE | i if found else NEVER))
+                changed.append((gone, NEVER))
+                here = rank(merged << ID | ids[last], NEVER) + i
             if first >= 0:
-                found = merges.get((ids[first], ids[i]))
-                changed.append((first, found[0] << PLACE | first if found else NEVER))
+                changed.append((first, rank(ids[first] << ID | merged, NEVER) + first))
+            changed.append((i, here))
             for k, value in changed:
                 k += size
                 tree[k] = value
@@ -119,7 +122,8 @@ class Codec:
                     if tree[k] == value:
                         break
                     tree[k] = value
-        return np.array([x for x in ids if x >= 0], "<i4").tobytes()
+        ids = [x for x in ids if x >= 0]
+        return pack(f"<{len(ids)}i", *ids)
 
     def encode(self, text: str) -> bytes:
         """The ids as consecutive 32-bit integers; special tokens' strings become their ids."""
