@@ -1,6 +1,7 @@
 """Command-line entry point for the lake jobs.
 
     spark-submit ledgerlake/cli.py ingest    --tables <dir> --lake <root>
+    spark-submit ledgerlake/cli.py ingest-sources --urls <text file> --fees <folder> --jdbc <url> --lake <root>
     spark-submit ledgerlake/cli.py transform --lake <root> [--continuous] [--snapshot-dwellings]
     spark-submit ledgerlake/cli.py read-back --lake <root>
     spark-submit ledgerlake/cli.py nightly   --tables <dir> --lake <root>
@@ -46,6 +47,9 @@ def main(argv: list[str] | None = None) -> int:
         s = sub.add_parser(name)
         s.add_argument("--tables", required=True)
         s.add_argument("--lake", required=True)
+    live = sub.add_parser("ingest-sources", help="request the ticket URLs, read the fee files and query the database")
+    for option in ["--urls", "--fees", "--jdbc", "--lake"]:
+        live.add_argument(option, required=True)
     t = sub.add_parser("transform")
     t.add_argument("--lake", required=True)
     t.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
@@ -67,6 +71,16 @@ def main(argv: list[str] | None = None) -> int:
     config.tune(spark)
     if args.cmd == "ingest":
         landing.ingest(spark, landing.Sources(args.tables), args.lake).show(truncate=False)
+    elif args.cmd == "ingest-sources":
+        from ledgerlake.plans import source_ingest
+
+        urls = spark.read.text(args.urls).toDF("url")
+        tables = {"condominiums": "condominium_id", "residents": "resident_id", "dwellings": "property_id",
+                  "property_transactions": "transaction_id"}
+        status = source_ingest.ingest_sources(spark, source_ingest.SourceSystems(urls, args.fees, args.jdbc, tables), args.lake)
+        status.show(truncate=False)
+        if not all(r.status == "landed" for r in status.collect()):
+            return 1
     elif args.cmd == "nightly":
         result = streams.nightly(spark, landing.Sources(args.tables), args.lake)
         result.show(truncate=False)

@@ -51,17 +51,29 @@ def test_csv_folder_reads_csv_files_only_and_keeps_duplicates(spark, tmp_path):
     _write_csv(d, "a.csv", header + '1;10;2024-01-05;12.50;"Silva; Filho";paid\n2;11;2024-01-06;;Ana;open\n')
     _write_csv(d, "b.csv", header + "2;11;2024-01-06;;Ana;open\n")
     _write_csv(d, "notes.txt", "exported by hand\n")
-    rows = fee_folder.read_csv_folder(spark, str(d)).collect()
+    rows = fee_folder.read_folder(spark, str(d))[0].collect()
     assert len(rows) == 3
     assert {r.payer for r in rows} == {"Silva; Filho", "Ana"}
     assert sum(r.amount is None for r in rows) == 2
 
 
-def test_csv_folder_rejects_swapped_header(spark, tmp_path):
-    d = tmp_path / "bad"
-    _write_csv(d, "a.csv", "property_id;charge_id;due_date;amount;payer;status\n10;1;2024-01-05;1.00;x;paid\n")
-    with pytest.raises(Exception):
-        fee_folder.read_csv_folder(spark, str(d)).collect()
+def test_csv_folder_matches_columns_by_name_and_refuses_other_headers(spark, tmp_path):
+    d = tmp_path / "mixed files"
+    _write_csv(d, "a b.csv", "charge_id;property_id;due_date;amount;payer;status\n1;10;2024-01-05;12,50;x;paid\n\n3;n/a\n")
+    _write_csv(d, "b.csv", "property_id;charge_id;due_date;amount;payer;status\n10;2;05/01/2024;1.00;;paid\n")
+    _write_csv(d, "c.csv", "id;amount\n1;2\n")
+    charges, refused = fee_folder.read_folder(spark, str(d))
+    found = sorted((r.charge_id, r.property_id, str(r.due_date), str(r.amount), r.payer) for r in charges.collect())
+    assert found == [(1, 10, "2024-01-05", "12.50", "x"), (2, 10, "None", "1.00", None), (3, None, "None", "None", None)]
+    assert [tuple(r) for r in refused.collect()] == [("c.csv", "id;amount")]
+
+
+def test_lines_below_an_unknown_header_are_kept(spark):
+    lines = spark.createDataFrame([("a.csv", 1, "charge_id;property_id;due_date;amount;payer"), ("a.csv", 2, "1;2;2024-01-01;3,50;x"),
+                                   ("b.csv", 2, "1;2;2024-01-01;3,50;x;paid")], "file_name string, line_number int, line string")
+    found = sorted((r.file_name, r.charge_id, r.payer, r.status) for r in fee_folder.typed_charges(lines).collect())
+    assert found == [("a.csv", 1, "x", None), ("b.csv", None, None, None)]
+    assert sorted(r.reason for r in fee_folder.checked_charges(lines).collect()) == ["charge_id", "field_count"]
 
 
 def test_ticket_state_merge_equals_one_pass(spark, sf001, scratch):
@@ -76,5 +88,5 @@ def test_ticket_state_merge_equals_one_pass(spark, sf001, scratch):
 def test_csv_folder_without_csv_files_gives_an_empty_table(spark, tmp_path):
     d = tmp_path / "none"
     _write_csv(d, "notes.txt", "nothing to load\n")
-    df = fee_folder.read_csv_folder(spark, str(d))
-    assert df.count() == 0 and df.columns == fee_folder.FEE_COLUMNS
+    charges, refused = fee_folder.read_folder(spark, str(d))
+    assert charges.count() == refused.count() == 0 and charges.columns == ["file_name", *fee_folder.FEE_COLUMNS]
