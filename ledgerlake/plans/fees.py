@@ -3,10 +3,11 @@ landing, quarantine of malformed lines, deduplication and reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import config
+from ledgerlake.functions.delimited import split_fields, unquote
 from ledgerlake.functions.time import month_start
 from ledgerlake.operators.joins import weighted_pairs
 from ledgerlake.plans._common import table
@@ -105,3 +106,36 @@ def overdue_fees_by_property(spark: SparkSession, lake_dir: str, as_of: str = "2
         F.min("due_date").alias("oldest_due_date"),
     )
 
+
+
+def fee_folder_type_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each column's type per fee file and over the whole folder, so that files whose values
+    don't fit are known before files are combined."""
+    lines = _lines(spark, lake_dir)
+    heads = fee_folder.headers(lines).select("file_name", F.split("header", ";", -1).alias("names"))
+    fields = F.transform(split_fields("line"), unquote)
+    values = fee_folder.data_lines(lines).join(heads, "file_name").select(
+        "file_name", F.explode(F.arrays_zip("names", fields.alias("fields"))).alias("x")).select(
+        "file_name", F.col("x.names").alias("column_name"), F.col("x.fields").alias("v")).where("column_name is not null and v is not null")
+    kinds = {
+        "integers": F.col("v").rlike(r"^[+-]?[0-9]+$") & F.col("v").try_cast("long").isNotNull(),
+        "decimals": F.col("v").rlike(r"^[+-]?[0-9]+([.][0-9]+)?$"),
+        "dates": F.col("v").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date("v", "yyyy-MM-dd").isNotNull(),
+    }
+    kind = F.lit("texts")
+    for name, fits in reversed(kinds.items()):
+        kind = F.when(fits, name).otherwise(kind)
+    names = [*kinds, "texts"]
+    counts = values.withColumn("kind", kind).groupBy("file_name", "column_name").agg(
+        *(F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in names))
+    columns = heads.select("file_name", F.explode(F.array_distinct("names")).alias("column_name"))
+    per_file = columns.join(counts, ["file_name", "column_name"], "left").fillna(0, names)
+    folder = per_file.groupBy("column_name").agg(*(F.sum(k).alias(k) for k in names))
+    return per_file.withColumn("file_type", _narrowest()).join(
+        folder.select("column_name", _narrowest().alias("folder_type")), "column_name").select(
+        "file_name", "column_name", *names, "file_type", "folder_type")
+
+
+def _narrowest() -> Column:
+    return F.expr("""case when integers + decimals + dates + texts = 0 then null when decimals + dates + texts = 0 then 'bigint'
+        when dates + texts = 0 then 'double' when integers + decimals + texts = 0 then 'date' else 'string' end""")

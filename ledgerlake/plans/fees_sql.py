@@ -84,3 +84,22 @@ FROM dedup
 WHERE property_id IS NOT NULL AND (status IS NULL OR lower(trim(status)) NOT IN ('paid', 'pago', 'cancelled'))
   AND due_date < DATE '2024-08-01'
 GROUP BY 1"""
+
+FEE_FOLDER_TYPE_REPORT = """
+WITH h AS (SELECT file_name, string_split(line, ';') AS names FROM fee_file_lines WHERE file_name LIKE '%.csv' AND line_number = 1),
+ f AS (SELECT file_name, line_number, regexp_extract_all(line || ';', '("(?:[^"]|"")*"|[^;]*);', 1) AS fields
+       FROM fee_file_lines WHERE file_name LIKE '%.csv' AND line_number > 1 AND trim(line) <> ''),
+ c AS (SELECT file_name, unnest(names) AS column_name, generate_subscripts(names, 1) AS i FROM h),
+ v AS (SELECT c.file_name, column_name, CASE WHEN fields[i] LIKE '"%"' THEN replace(fields[i][2:-2], '""', '"') ELSE fields[i] END AS v
+       FROM c LEFT JOIN f ON f.file_name = c.file_name),
+ k AS (SELECT file_name, column_name, CASE WHEN coalesce(v, '') = '' THEN NULL
+          WHEN regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL THEN 'i'
+          WHEN regexp_full_match(v, '[+-]?[0-9]+([.][0-9]+)?') THEN 'n'
+          WHEN regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(v AS DATE) IS NOT NULL THEN 'd' ELSE 't' END AS k FROM v),
+ n AS (SELECT file_name, column_name, count(*) FILTER (k = 'i') AS i, count(*) FILTER (k = 'n') AS n, count(*) FILTER (k = 'd') AS d,
+              count(*) FILTER (k = 't') AS t FROM k GROUP BY 1, 2),
+ s AS (SELECT *, sum(i) OVER w AS fi, sum(n) OVER w AS fn, sum(d) OVER w AS fd, sum(t) OVER w AS ft FROM n WINDOW w AS (PARTITION BY column_name))
+SELECT file_name, column_name, i, n, d, t,
+       CASE WHEN i + n + d + t = 0 THEN NULL WHEN n + d + t = 0 THEN 'bigint' WHEN d + t = 0 THEN 'double' WHEN i + n + t = 0 THEN 'date' ELSE 'string' END,
+       CASE WHEN fi + fn + fd + ft = 0 THEN NULL WHEN fn + fd + ft = 0 THEN 'bigint' WHEN fd + ft = 0 THEN 'double'
+            WHEN fi + fn + ft = 0 THEN 'date' ELSE 'string' END FROM s"""

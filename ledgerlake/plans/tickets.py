@@ -117,3 +117,18 @@ def ticket_counts_by_condominium(spark: SparkSession, lake_dir: str) -> DataFram
         F.count(F.when(~F.col("done"), 1)).alias("open_tickets"),
         F.count(F.when(F.col("done"), 1)).alias("closed_tickets"),
     )
+
+
+def ticket_open_periods(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every period in which a ticket was open: from the first response that shows it open to
+    the next that shows it done, reopened tickets included."""
+    last = decoded_tickets(_responses(spark, lake_dir)).where("id is not null").groupBy("id", "response_id", "fetched_at").agg(
+        F.max_by("done", "pos").alias("done")).where("done is not null")
+    in_order = Window.partitionBy("id").orderBy("fetched_at", "response_id")
+    seen = last.withColumn("was_done", F.coalesce(F.lag("done").over(in_order), F.lit(True)))
+    # Sightings that leave a done ticket done belong to no period.
+    periods = seen.withColumn("period", F.sum(F.expr("int(was_done and not done)")).over(in_order)).where("not (done and was_done)")
+    return periods.groupBy("id", "period").agg(
+        F.min(F.struct("fetched_at", "response_id")).alias("first"), F.max(F.when(F.col("done"), F.col("fetched_at"))).alias("closed_at"),
+        F.count(F.when(~F.col("done"), 1)).alias("open_sightings")).select(
+        "id", F.col("first.response_id").alias("opened_response_id"), F.col("first.fetched_at").alias("opened_at"), "closed_at", "open_sightings")

@@ -48,3 +48,12 @@ WITH {TICKET_OBJECTS_CTE},
          FROM residents WHERE resident_id IS NOT NULL) WHERE rn = 1)
 SELECT c.condominium_id, count(*) FILTER (WHERE NOT r.done) AS open_tickets, count(*) FILTER (WHERE r.done) AS closed_tickets
 FROM r JOIN cur c ON r.owner = c.resident_id WHERE r.rn = 1 GROUP BY 1"""
+
+TICKET_OPEN_PERIODS = f"""
+WITH {TICKET_OBJECTS_CTE},
+ s AS (SELECT id, response_id, fetched_at, arg_max(coalesce(done::VARCHAR, 'none'), pos) AS d FROM tickets WHERE id IS NOT NULL GROUP BY ALL),
+ o AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, response_id) AS n FROM s WHERE d <> 'none'),
+ b AS (SELECT o.* FROM o LEFT JOIN o p ON p.id = o.id AND p.n = o.n - 1 WHERE o.d = 'false' AND coalesce(p.d, 'true') = 'true')
+SELECT b.id, b.response_id, b.fetched_at, c.fetched_at,
+       (SELECT count(*) FROM o WHERE o.id = b.id AND o.n >= b.n AND (c.n IS NULL OR o.n < c.n))
+FROM b LEFT JOIN o c ON c.id = b.id AND c.n = (SELECT min(n) FROM o WHERE o.id = b.id AND o.n > b.n AND o.d = 'true')"""
