@@ -3,8 +3,11 @@
 from ledgerlake.plans.landing_sql import INGEST_JOB
 from ledgerlake.plans.metrics_sql import (
     DAILY_TRANSACTIONS_BY_PROPERTY_TYPE,
+    DAILY_TRANSACTIONS_BY_PROPERTY_TYPE_BATCH,
     HOURLY_AMOUNT_BY_RESIDENT,
+    HOURLY_AMOUNT_BY_RESIDENT_BATCH,
     HOURLY_TRANSACTIONS_BY_CONDOMINIUM,
+    HOURLY_TRANSACTIONS_BY_CONDOMINIUM_BATCH,
 )
 
 TRANSFORM_JOB = f"""
@@ -46,3 +49,25 @@ SELECT 'ingest' AS stage, true AS ok,
 UNION ALL SELECT 'transform', true, (SELECT sum(row_count) FROM t)
 UNION ALL SELECT 'read_back', true, (SELECT sum(row_count) FROM t)
 UNION ALL SELECT 'integrity', true, 0"""
+
+
+def _long(metric: str, group: str, value: str, batch: str) -> str:
+    return (f"SELECT '{metric}' AS metric, CAST({group} AS VARCHAR) AS group_key, window_start, window_end, "
+            f"CAST({value} AS DECIMAL(20, 2)) AS value FROM ({batch})")
+
+
+ALL_WINDOWS = " UNION ALL ".join([
+    _long("transactions_by_condominium", "condominium_id", "transaction_count", HOURLY_TRANSACTIONS_BY_CONDOMINIUM_BATCH),
+    _long("amount_by_resident", "resident_id", "total_amount", HOURLY_AMOUNT_BY_RESIDENT_BATCH),
+    _long("transactions_by_property_type", "property_type", "transaction_count", DAILY_TRANSACTIONS_BY_PROPERTY_TYPE_BATCH)])
+
+OPEN_WINDOW_REPORT = f"""
+SELECT * FROM ({ALL_WINDOWS})
+WHERE window_end > (SELECT max(CAST(transaction_date AS TIMESTAMP)) - INTERVAL 1 HOUR FROM property_transactions)"""
+
+UNREGISTERED_DWELLING_ALERTS = """
+WITH f AS (SELECT property_id, min(landed_at) AS first, min(landed_at) + INTERVAL 720 HOUR AS due
+           FROM property_transactions WHERE property_id IS NOT NULL GROUP BY 1)
+SELECT property_id, first, due, (SELECT count(DISTINCT transaction_id) FROM property_transactions t WHERE t.property_id = f.property_id AND landed_at <= due)
+FROM f WHERE due <= (SELECT max(landed_at) FROM property_transactions)
+  AND NOT EXISTS (SELECT 1 FROM dwellings d WHERE d.property_id = f.property_id AND extracted_at <= due)"""
