@@ -24,16 +24,16 @@ def transaction_dedup(spark: SparkSession, lake_dir: str) -> DataFrame:
 def merge_transaction_loads(spark: SparkSession, transactions: DataFrame, table_root: str) -> int:
     """Apply the landing loads of ``transactions`` (one per UTC day of
     ``landed_at``) to the curated table at ``table_root``; loads already in the
-    table's log are skipped, unless they have grown since: then the day is merged
+    table's log are skipped, unless their rows have changed since: then the day is merged
     again, which changes nothing for its earlier rows.  Returns the table version."""
-    days = transactions.groupBy(utc_date("landed_at").cast("string").alias("d")).count()
-    # One id per landing day and size: bounded by the calendar, not by the data.
-    loads = {f"{r.d}:{r['count']}": r.d for r in days.where("d is not null").collect()}
+    days = transactions.groupBy(utc_date("landed_at").cast("string").alias("d")).agg(merge.content_checksum(*transactions.columns).alias("content"))
+    # One id per landing day and content: bounded by the calendar, not by the data.
+    loads = {f"{r.d}:{r.content}": r.d for r in days.where("d is not null").collect()}
     new = merge.new_loads(spark, table_root, sorted(loads))
     if not new:
         return merge.current_version(spark, table_root)
     rows = transactions.where(utc_date("landed_at").cast("string").isin([loads[i] for i in new]))
-    return merge.upsert_loads(spark, table_root, rows, new, ["transaction_id"], transaction_order(), "landed_at")
+    return merge.upsert_loads(spark, table_root, rows, new, "transaction_id", transaction_order(), "landed_at")
 
 
 def transaction_upsert_merge(spark: SparkSession, lake_dir: str) -> DataFrame:

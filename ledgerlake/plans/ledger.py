@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import config
 from ledgerlake.functions.time import utc_date
-from ledgerlake.operators.merge import read_if_present
+from ledgerlake.operators.merge import content_checksum, read_if_present
 from ledgerlake.operators.versions import latest_per_key, transaction_order
 from ledgerlake.plans._common import table
 
@@ -33,9 +33,9 @@ def post_loads(transactions: DataFrame, root: str) -> None:
     """
     spark = transactions.sparkSession
     dated = transactions.withColumn("load_date", utc_date("landed_at"))
-    loads = dated.groupBy("load_date").agg(F.count("*").alias("n"), F.sum(F.xxhash64(*transactions.columns).cast("decimal(38,0)")).alias("h"))
+    loads = dated.groupBy("load_date").agg(content_checksum(*transactions.columns).alias("content"))
     known, run = read_if_present(spark, f"{root}/loads"), uuid4().hex
-    new = loads.select("load_date", F.concat_ws(":", "n", "h").alias("content"))
+    new = loads
     if known is not None:
         new = new.join(known.select("load_date", "content"), ["load_date", "content"], "left_anti")
     new = new.checkpoint()

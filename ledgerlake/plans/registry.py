@@ -60,7 +60,7 @@ def upsert_resident_loads(spark: SparkSession, residents: DataFrame, table_root:
         return merge.current_version(spark, table_root)
     rows = residents.where(load.isin(new))
     return merge.upsert_loads(
-        spark, table_root, rows, new, schema=RESIDENT_CURRENT_SCHEMA,
+        spark, table_root, rows, new, "resident_id", schema=RESIDENT_CURRENT_SCHEMA,
         merge_fn=lambda stored, upd: upsert_snapshot(stored, upd, "resident_id"),
     )
 

@@ -79,8 +79,9 @@ def upsert_ticket_loads(spark: SparkSession, responses: DataFrame, table_root: s
     lost or counted twice.
     """
     dated = responses.withColumn("fetch_day", F.coalesce(utc_date("fetched_at").cast("string"), F.lit("none")))
-    # One id per fetch day and size: bounded by the calendar.
-    loads = {f"{r.fetch_day}:{r['count']}": r.fetch_day for r in dated.groupBy("fetch_day").count().collect()}
+    # One id per fetch day and content: bounded by the calendar.
+    days = dated.groupBy("fetch_day").agg(merge.content_checksum(*responses.columns).alias("content"))
+    loads = {f"{r.fetch_day}:{r.content}": r.fetch_day for r in days.collect()}
     new = merge.new_loads(spark, table_root, sorted(loads))
     if not new:
         return merge.current_version(spark, table_root)
@@ -89,7 +90,7 @@ def upsert_ticket_loads(spark: SparkSession, responses: DataFrame, table_root: s
         "fetch_day", F.coalesce(utc_date("fetched_at").cast("string"), F.lit("none")))
     latest = latest_per_key(tickets, ["id", "fetch_day"], [F.col(c) for c in TICKET_ORDER], count_as="fetch_count").select(
         *TICKET_COLS, F.col("fetched_at").alias("last_fetched_at"), "fetch_count", "fetch_day")
-    return merge.upsert_loads(spark, table_root, latest, new, schema=TICKET_DAY_SCHEMA,
+    return merge.upsert_loads(spark, table_root, latest, new, "id", schema=TICKET_DAY_SCHEMA,
                               merge_fn=lambda stored, update: stored.where(~redone).unionByName(update))
 
 

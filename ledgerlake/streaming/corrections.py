@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import config
 from ledgerlake.functions.time import event_time, utc_date
-from ledgerlake.operators.merge import read_if_present
+from ledgerlake.operators.merge import content_checksum, read_if_present
 from ledgerlake.operators.replay import watermarks_by_day
 from ledgerlake.streaming.runner import await_all
 from ledgerlake.streaming.sinks import start_batch_callback
@@ -57,7 +57,7 @@ def apply_arrivals(rows: DataFrame, batch: int, root: str) -> None:
     spark = rows.sparkSession
     dated = rows.withColumn("day", utc_date("at"))
     seen = dated.groupBy("source", "day").agg(
-        F.concat_ws(":", F.count("*"), F.sum(F.xxhash64("deal", "dwelling").cast("decimal(38,0)"))).alias("content"),
+        content_checksum("deal", "dwelling").alias("content"),
         F.max(event_time("deal.transaction_date")).alias("latest"))
     record = read_if_present(spark, f"{root}/arrivals")
     if record is not None:

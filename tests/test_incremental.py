@@ -31,6 +31,22 @@ def test_incremental_merges_equal_one_merge_and_replays_change_nothing(spark, od
     assert sorted(map(tuple, stepwise.collect())) == sorted(map(tuple, once.collect()))
 
 
+def test_a_small_load_rewrites_only_the_buckets_it_touches(spark):
+    root = config.work_dir(spark, "bucket-test")
+    rows = lambda ids, value: spark.createDataFrame([(i, value) for i in ids], "id long, value long")
+    put = lambda df, load: merge.upsert_loads(spark, root, df, [load], "id", [F.col("value")], "value")
+    put(rows(range(1000), 1), "a")
+    before = set(merge.read_current(spark, root, "id long, value long").inputFiles())
+    # A merge that broke off before it was logged: its folder and bucket records don't count.
+    log = spark.read.parquet(f"{root}/{merge.LOG}")
+    put(rows(range(1000), 5), "broken")
+    log.checkpoint().write.mode("overwrite").parquet(f"{root}/{merge.LOG}")
+    put(rows([3, 2000], 2), "b")
+    current = merge.read_current(spark, root, "id long, value long")
+    assert len(before - set(current.inputFiles())) <= 2
+    assert sorted(map(tuple, current.collect())) == [(i, 2 if i == 3 else 1) for i in range(1000)] + [(2000, 2)]
+
+
 def test_month_partitions_outside_the_new_data_are_kept(spark, sf001, tmp_path):
     deals = dedup_transactions(spark.read.parquet(f"{sf001}/property_transactions.parquet"))
     curated_rows = deals.withColumn("month", month_start("transaction_date"))
