@@ -10,6 +10,9 @@ fingerprint at least, and only about a quarter of the positions is looked up.  A
 shared fingerprint is then extended word by word on both sides, which confirms the
 match on the words themselves.  Short items are looked up whole, for the lengths
 that the benchmark has.  All steps are column expressions and joins.
+
+Fingerprints travel without their texts.  A document's words are only cut out again around
+its hits, so the work grows with its length and not with the square of it.
 """
 
 from __future__ import annotations
@@ -21,12 +24,12 @@ from ledgerlake.llm.storage import stored
 from ledgerlake.llm.words import count_words, gram_hashes, word_hashes, words
 
 WINDOW, GRAM = 10, 3
+PRINTS = "array<struct<at:int,size:int,key:bigint>>"
 REACH = WINDOW - GRAM  # words that a window has around its gram
-BROADCAST_ROWS = 200_000
 
 
 def _fingerprints(texts: DataFrame, short: list[int], whole_only: bool) -> DataFrame:
-    """Add ``at``, ``size`` and ``key`` of every fingerprint of ``words``, a row for each.
+    """Add ``prints``, the fingerprints of ``words``: structs of ``at``, ``size`` and ``key``.
 
     ``short`` lists the item lengths below a window; with ``whole_only`` they apply to
     texts of exactly that length.
@@ -37,24 +40,39 @@ def _fingerprints(texts: DataFrame, short: list[int], whole_only: bool) -> DataF
     least = ", ".join(f"g[i + {j}] | {j}L" for j in range(REACH + 1))
     starts = (f"if(size(words) >= {WINDOW}, array_distinct(transform(sequence(0, size(words) - {WINDOW}), "
               f"i -> i + cast(least({least}) & 7 as int))), cast(array() as array<int>))")
-    # Outer, and filtered afterwards: Catalyst would move a filter on the array below
-    # its own steps and evaluate them once more for every element.
-    prints = hashed.select(*texts.columns, "g", F.explode_outer(F.expr(starts)).alias("at")).where("at is not null").select(
-        *texts.columns, "at", F.lit(GRAM).alias("size"), F.expr("g[at]").alias("key"))
+    prints = [F.expr(f"transform({starts}, at -> struct(at, {GRAM} as size, g[at] as key))")]
     for n in short:
-        whole = hashed.select(*texts.columns, F.posexplode_outer(gram_hashes("h", n)).alias("at", "key")).where("at is not null")
-        prints = prints.union(whole.where(F.size("words") == n if whole_only else F.lit(True)).select(
-            *texts.columns, "at", F.lit(n), "key"))
-    return prints
+        whole = F.transform(gram_hashes("h", n), _print(n))
+        prints.append(F.when(F.size("words") == n, whole).otherwise(F.array().cast(PRINTS)) if whole_only else whole)
+    return hashed.select(*texts.columns, F.concat(*prints).alias("prints"))
+
+
+def _print(size: int):
+    return lambda key, at: F.struct(at.alias("at"), F.lit(size).alias("size"), key.alias("key"))
+
+
+def _exploded(df: DataFrame, column: str, *others: str) -> DataFrame:
+    """A row for each element of an array.
+
+    Outer, and filtered afterwards: Catalyst would move a filter on the array below its own
+    steps and evaluate them once more for every element.
+    """
+    return df.select(*others, F.explode_outer(column).alias(column)).where(F.col(column).isNotNull())
+
+
+def _around(place: str) -> str:
+    """SQL for the words of fingerprint ``place`` and those around it, nearest first."""
+    return (f"""struct({place}.key as key, {place}.size as size, {place}.at as at, slice(words, {place}.at + 1, {place}.size) as gram,
+        if({place}.at = 0, array(), reverse(slice(words, greatest({place}.at - {REACH}, 0) + 1, least({place}.at, {REACH})))) as before,
+        slice(words, {place}.at + {place}.size + 1, {REACH}) as after)""")
 
 
 def _anchors(items: DataFrame, short: list[int]) -> DataFrame:
-    """Fingerprints of the items with the words around them, nearest first."""
-    around = F.expr(f"""struct(
-        slice(words, at + 1, size) as gram, if(size(words) < {WINDOW}, size(words), {WINDOW}) as need,
-        if(at = 0, array(), reverse(slice(words, greatest(at - {REACH}, 0) + 1, least(at, {REACH})))) as before,
-        slice(words, at + size + 1, {REACH}) as after)""")
-    return _fingerprints(items, short, True).select("item_id", "key", "size", around.alias("item")).distinct()
+    """Fingerprints of the items with the words around them."""
+    one = _exploded(_fingerprints(items, short, True), "prints", "item_id", "words")
+    need = F.least(F.size("words"), F.lit(WINDOW)).alias("need")
+    return one.select("item_id", need, F.expr(_around("prints")).alias("item")).select("item_id", "need", "item.key", "item.size", F.struct(
+        "item.gram", "item.before", "item.after").alias("item")).distinct()
 
 
 def _run(side: str) -> Column:
@@ -65,34 +83,28 @@ def _run(side: str) -> Column:
     return run
 
 
-def benchmark_matches(docs: DataFrame, items: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Where benchmark items occur in documents: ``row``, ``item_id`` and the matching
-    words ``[start, stop)`` of the document, repeats removed.
-
-    The items' fingerprints are broadcast up to ``broadcast_rows`` of them; beyond
-    that, documents' fingerprints are shuffled to them without their texts.
-    """
+    words ``[start, stop)`` of the document, repeats removed."""
     items = items.select("item_id", words("text").alias("words")).where("size(words) > 0")
     lengths = items.select(F.size("words").alias("n")).where(f"n < {WINDOW}").distinct()
     short = sorted(r.n for r in lengths.collect())  # nine lengths at most
     anchors = stored(_anchors(items, short), "benchmark-anchors")
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), words("text").alias("words"))
-    prints = _fingerprints(texts, short, False)
-    if anchors.count() <= broadcast_rows:
-        found = prints.join(F.broadcast(anchors), ["key", "size"])
-    else:
-        found = prints.drop("words").join(anchors, ["key", "size"]).join(texts.dropDuplicates(["row"]), "row")
-    near = F.expr(f"""struct(slice(words, at + 1, size) as gram, slice(words, at + size + 1, {REACH}) as after,
-        if(at = 0, array(), reverse(slice(words, greatest(at - {REACH}, 0) + 1, least(at, {REACH})))) as before)""")
-    found = found.select("row", "item_id", "at", "size", "item", near.alias("near")).distinct()
-    found = found.where("near.gram = item.gram").select(
-        "row", "item_id", "at", "size", "item.need", _run("before").alias("left"), _run("after").alias("right"))
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text")
+    prints = _exploded(_fingerprints(texts.select("row", words("text").alias("words")), short, False), "prints", "row").select("row", "prints.*")
+    hits = prints.join(anchors.select("key", "size").distinct(), ["key", "size"]).groupBy("row").agg(
+        F.collect_set(F.struct("key", "size", "at")).alias("hits"))
+    near = F.expr(f"transform(hits, hit -> {_around('hit')})").alias("near")
+    places = _exploded(texts.join(stored(hits, "benchmark-hits"), "row").select("row", "hits", words("text").alias("words")).select(
+        "row", near), "near", "row")
+    found = places.select("row", "near.key", "near.size", "near").join(anchors, ["key", "size"]).where("near.gram = item.gram").select(
+        "row", "item_id", F.col("near.at").alias("at"), "size", "need", _run("before").alias("left"), _run("after").alias("right"))
     return found.where("left + size + right >= need").select(
         "row", "item_id", (F.col("at") - F.col("left")).alias("start"),
         (F.col("at") + F.col("size") + F.col("right")).alias("stop")).distinct()
 
 
-def contamination(docs: DataFrame, items: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     """How much of each document is benchmark text.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` ``item_id`` and ``text``; other
@@ -102,7 +114,7 @@ def contamination(docs: DataFrame, items: DataFrame, broadcast_rows: int = BROAD
     words.  Items with equal ids count once; an item without an id marks words but is
     not listed.
     """
-    hits = benchmark_matches(docs, items, broadcast_rows).groupBy("row").agg(
+    hits = benchmark_matches(docs, items).groupBy("row").agg(
         F.collect_set(F.struct("start", "stop")).alias("spans"), F.collect_set("item_id").alias("items")).select(
         "row", "items", F.expr("size(array_distinct(flatten(transform(spans, s -> sequence(s.start, s.stop - 1)))))").alias("n"))
     sizes = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", count_words("text").alias("n_words"))

@@ -99,8 +99,7 @@ def test_match_lengths_equal_direct_comparison():
         assert got == max(len(os.path.commonprefix([text[i:], text[j:]])) for j in range(len(text)) if j != i)
 
 
-@pytest.mark.parametrize("broadcast_rows", [10_000, 0])
-def test_contamination_equals_every_window(spark, docs, broadcast_rows):
+def test_contamination_equals_every_window(spark, docs):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
     rows = _texts()
     items = [(1, " ".join(words(rows[3][1])[5:30])), (2, "One, TWO"), (3, "the"), (4, ""), (5, None),
@@ -119,7 +118,7 @@ def test_contamination_equals_every_window(spark, docs, broadcast_rows):
                     hit.update(range(i, i + n))
                     found |= ids
         want.append(_key((doc_id, len(w), len(hit), sorted(found - {None}), bool(hit))))
-    got = decontamination.contamination(docs, spark.createDataFrame(items, "item_id long, text string"), broadcast_rows)
+    got = decontamination.contamination(docs, spark.createDataFrame(items, "item_id long, text string"))
     assert sorted(map(_key, got.drop("row").collect())) == sorted(want)
 
 
