@@ -140,8 +140,8 @@ def duplication_stats(df: DataFrame, name: str) -> DataFrame:
     per_key = per_row.groupBy(key).agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
     return per_key.agg(
         F.lit(name).alias("table_name"),
-        F.sum("_rows").alias("total_rows"),
-        F.sum("_variants").alias("distinct_rows"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("total_rows"),
+        F.coalesce(F.sum("_variants"), F.lit(0)).alias("distinct_rows"),
         F.count(F.col(key)).alias("distinct_keys"),
         F.count(F.when(F.col("_variants") >= 2, F.col(key))).alias("conflicting_keys"),
     ).select("table_name", "total_rows", "distinct_rows", "distinct_keys",
