@@ -1,13 +1,20 @@
 """Find known licence notices in documents.
 
-Documents and templates are cut into overlapping windows of six words, which have two
-five-word shingles each.  A window's MinHash has one value per band, the least hash of
-its shingles in that band's order, and a document window retrieves the templates that
-share any band.  The second band's order is the first one's reverse, so each of the two
-shingles is the least in one of them: windows with a common shingle share a band with
-certainty, even where a notice is a single shingle.  Retrieved templates are verified on
-the words: the share of a template's shingles that stand around the window.  All
-steps are column expressions and one broadcast join with the templates, whose number
+Documents and notices are cut into overlapping windows of four five-word shingles.  A
+window's MinHash signature has two bands of two values each: the least and the greatest
+shingle hash in one order, and the same in a second, independent order.  Windows that
+agree in a band retrieve the notice, and an exact comparison of shingles around the
+window confirms it.
+
+Equal windows agree in both bands with certainty; windows with three of four shingles in
+common (three of five in all) agree in one of them with a probability of about a half.
+Notices of six shingles or more with at least 80 per cent of them in place always leave
+an equal window: every gap inside a notice costs four shingles or more, so some stretch
+of five stays whole, and one of its windows begins at an even place, where documents are
+looked at.  Shorter notices are met by windows of one shingle, whose MinHash is the
+shingle itself.
+
+All steps are column expressions and one broadcast join with the notices, whose number
 is a parameter and doesn't grow with the documents.
 """
 
@@ -21,7 +28,8 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.storage import stored
 from ledgerlake.llm.words import gram_hashes, word_hashes, words
 
-SHINGLE, STRIDE = 5, 2
+SHINGLE = 5
+SHORT = 5  # notices with more shingles than this are met by windows of four
 
 
 def _header(work: str, name: str, version: str) -> str:
@@ -64,16 +72,14 @@ NOTICES = {
 }
 
 
-def _windows(texts: DataFrame, stride: int) -> DataFrame:
-    """Add ``at`` and ``band`` (a key) of every window's bands, a row for each."""
-    hashed = texts.withColumn("g", gram_hashes("h", SHINGLE))
-    pair = "g[i], g[least(i + 1, size(g) - 1)]"
-    bands = F.expr(f"if(size(g) > 0, flatten(transform(sequence(0, greatest(size(g) - 1, 0), {stride}), "
-                   f"i -> array(least({pair}), greatest({pair})))), cast(array() as array<bigint>))")
-    # Outer, and filtered afterwards: Catalyst would move a filter on the array below
-    # its own steps and evaluate them once more for every element.
-    return hashed.select(*texts.columns, F.posexplode_outer(bands).alias("n_band", "band")).where("band is not null").select(
-        *texts.columns, F.expr(f"int(n_band div 2) * {stride}").alias("at"), "band")
+def _band(order: str) -> str:
+    """Key of the window at ``i`` in a band: the least and greatest of four shingles in an order."""
+    members = ", ".join(order.format(f"get(g, i + {j})") for j in range(4))
+    return f"xxhash64(least({members}), greatest({members}))"
+
+
+# The second order goes by the lower half of the hashes, which says nothing about the first.
+BANDS = _band("{}"), _band("shiftleft({}, 32)")
 
 
 def _shingles(array: str) -> str:
@@ -89,23 +95,39 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, c
     for each document and licence found: ``doc_id``, ``license``, ``containment`` (the
     largest share of a notice's five-word shingles found together), ``first_word``
     (where, counted from 0) and ``row`` (a hash of doc_id and text).  Of similar notices
-    that the same words point to, the closest counts, or all that are equally close.
+    found in the same words, the closest counts, or all that are equally close.
     Documents without a notice, and null or shorter texts, give no row.  Repeated rows
     give one.
     Notices need five words at least.
     """
     listed = docs.sparkSession.createDataFrame(
         [(name, text) for name, texts in notices.items() for text in texts], "license string, text string")
-    known = listed.select("license", words("text").alias("notice")).withColumn("h", word_hashes("notice"))
-    known = _windows(known, 1).select("license", "band", F.size("notice").alias("n"), F.array_distinct(F.expr(_shingles("notice"))).alias("wanted"))
-    known = stored(known.distinct().coalesce(1), "notices")
+    known = listed.select("license", words("text").alias("notice")).withColumn("h", word_hashes("notice")).withColumn("g", gram_hashes("h", SHINGLE))
+    keys = f"if(size(g) > {SHORT}, flatten(transform(sequence(0, size(g) - 4), i -> array({', '.join(BANDS)}))), g)"
+    known = stored(known.where("size(g) > 0").select(
+        "license", F.size("notice").alias("n"), F.array_distinct(F.expr(_shingles("notice"))).alias("wanted"),
+        F.explode(F.array_distinct(F.expr(keys))).alias("key")).coalesce(1), "notices")
+    listed_keys = known.select("key", "n").collect()  # as many as the notices have words
+    if not listed_keys:
+        return docs.sparkSession.createDataFrame([], "doc_id long, license string, containment double, first_word int, row long")
+    wanted_keys = f"in ({', '.join(f'{r.key}L' for r in listed_keys)})"
+    reach = max(r.n for r in listed_keys)
 
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", words("text").alias("words"))
-    found = _windows(texts.withColumn("h", word_hashes("words")).select("row", "doc_id", "words", "h"), STRIDE)
+    hashed = texts.withColumn("h", word_hashes("words")).withColumn("g", gram_hashes("h", SHINGLE))
+    # Only windows that meet a notice leave their text, each with the words around it.
+    meets = f"get(g, i) {wanted_keys} or (i % 2 = 0 and ({' or '.join(f'{band} {wanted_keys}' for band in BANDS)}))"
+    places = hashed.withColumn("places", F.expr(f"if(size(g) > 0, filter(sequence(0, size(g) - 1), i -> {meets}), cast(array() as array<int>))"))
+    windows = F.expr(f"transform(places, i -> struct(i as at, greatest(i - {reach}, 0) as origin, array(get(g, i), {', '.join(BANDS)}) as keys, "
+                     f"slice(words, greatest(i - {reach}, 0) + 1, {2 * reach + SHINGLE + 1}) as nearby))")
+    # Outer, and filtered afterwards: Catalyst would move a filter on the array below
+    # its own steps and evaluate them once more.
+    found = places.select("row", "doc_id", F.explode_outer(windows).alias("w")).where("w is not null").select(
+        "row", "doc_id", "w.at", "w.origin", "w.nearby", F.explode("w.keys").alias("key"))
     begin = F.greatest(F.col("at") - F.col("n"), F.lit(0))
-    near = found.join(F.broadcast(known), "band").select(
+    near = found.join(F.broadcast(known), "key").select(
         "row", "doc_id", "at", "license", "wanted", begin.alias("begin"),
-        F.slice("words", begin + 1, 2 * F.col("n") + SHINGLE + 1).alias("around")).distinct()
+        F.slice("nearby", begin - F.col("origin") + 1, 2 * F.col("n") + SHINGLE + 1).alias("around")).distinct()
     there = near.withColumn("there", F.expr(_shingles("around")))
     matched = there.withColumn("matched", F.array_intersect("wanted", "there")).withColumn(
         "containment", F.size("matched") / F.size("wanted")).where(F.col("containment") >= containment)
@@ -113,9 +135,11 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, c
     # turns up, and from there back to the nearest place of each.
     ended = matched.withColumn("stop", F.expr("array_max(transform(matched, x -> array_position(there, x)))"))
     back = F.expr("array_max(transform(matched, x -> array_position(reverse(slice(there, 1, int(stop))), x)))")
-    placed = ended.select("row", "doc_id", "at", "license", "containment", (F.col("begin") + F.col("stop") - back).alias("first_word"))
-    closest = placed.groupBy("row", "at").agg(F.max("containment").alias("top"), F.collect_list(
-        F.struct("doc_id", "license", "containment", "first_word")).alias("found"))
+    placed = ended.select("row", "doc_id", "license", "containment", (F.col("begin") + F.col("stop") - back).alias("first_word"),
+                          (F.col("begin") + F.col("stop") + SHINGLE - 2).alias("last_word")).distinct()
+    # Similar notices are found in the same words, which count for the closest.
+    closest = placed.withColumn("word", F.explode(F.expr("sequence(int(first_word), int(last_word))"))).groupBy("row", "word").agg(
+        F.max("containment").alias("top"), F.collect_list(F.struct("doc_id", "license", "containment", "first_word")).alias("found"))
     return closest.select("row", F.expr("inline(filter(found, x -> x.containment = top))")).groupBy("row", "license").agg(
         F.min("doc_id").alias("doc_id"), F.max("containment").alias("containment"), F.min("first_word").alias("first_word")).select(
         "doc_id", "license", "containment", "first_word", "row")

@@ -164,6 +164,42 @@ def test_file_headers_and_openings_name_their_license_alone(spark):
     assert sorted(map(tuple, got)) == [(i, name) for i, (name, _) in enumerate(rows)]
 
 
+def _shingle_set(text):
+    found = [w for w in re.split("[^0-9a-z\\x80-\U0010ffff]+", text.lower()) if w]
+    return {tuple(found[i : i + 5]) for i in range(len(found) - 4)}
+
+
+def test_damaged_license_notices_agree_with_a_comparison_of_all_shingles(spark):
+    """Notices with words lost, added or changed anywhere, in made-up surroundings."""
+    rng, docs, expected = random.Random(4), [], {}
+    filler = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    for name, texts in licenses.NOTICES.items():
+        for text in texts:
+            for damage in range(6):
+                parts = text.split()
+                at = rng.choice([0, len(parts) - 1, rng.randrange(len(parts))])
+                parts[at : at + (damage % 3 > 0)] = [filler(1)] if damage % 3 < 2 else []
+                docs.append((len(docs), f"{filler(damage * 7)} {' '.join(parts)} {filler(20)}"))
+    known = [(name, _shingle_set(text)) for name, texts in licenses.NOTICES.items() for text in texts]
+    for i, text in docs:
+        shares = [(len(wanted & _shingle_set(text)) / len(wanted), name) for name, wanted in known]
+        top = max(shares)[0]
+        if top >= 0.8:
+            expected[i] = (round(top, 9), {name for share, name in shares if share == top})
+    got = {}
+    for r in licenses.find_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect():
+        got.setdefault(r.doc_id, []).append((round(r.containment, 9), r.license))
+    assert len(expected) > 60
+    assert {i: (max(found)[0], {name for share, name in found if share == max(found)[0]}) for i, found in got.items()} == expected
+
+
+def test_long_texts_and_repeated_rows_give_their_notices_once(spark):
+    text = "a b c " * 50_000 + "Released under the MIT License. " + "d e f " * 50_000 + "Licensed under the Apache License, Version 2.0."
+    docs = spark.createDataFrame([(1, text, "x")] * 2, "doc_id long, text string, license string")
+    got = licenses.find_licenses(docs).collect()
+    assert sorted((r.license, r.first_word) for r in got) == [("Apache-2.0", 300_005), ("MIT", 150_000)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
