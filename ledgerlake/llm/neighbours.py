@@ -3,8 +3,8 @@
 Each tree splits a bounded sample by hyperplanes halfway between two random vectors
 until leaves are small.  Every vector is then indexed in one leaf of each tree.  A
 query walks all trees at once through one priority queue, ordered by how far it is on
-the wrong side of the planes passed, and visits the leaves that come first.  Its
-neighbours are found by exact cosines within those leaves.
+the wrong side of the planes passed (the sum of the squared distances), and visits the
+leaves that come first.  Its neighbours are found by exact cosines within those leaves.
 
 Equal vectors are indexed once with their smallest ids, which are the ones that ties
 prefer, and leaves with many vectors are split over several tasks.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.shipping import shared
 from ledgerlake.llm.storage import stored
 
-TREES, LEAF, VISITS = 12, 64, 400
+TREES, LEAF, VISITS = 12, 64, 200
 SAMPLE = 16_384  # vectors that the trees are fitted on
 BLOCK = 4_096  # vectors of a leaf that one task compares
 
@@ -85,9 +85,9 @@ class Forest:
             if node < 0:
                 found.append(-node)
                 continue
-            near, side = int(sides[node] > 0), abs(float(sides[node]))
+            near, side = int(sides[node] > 0), float(sides[node])
             heappush(queue, (far, self.children[node][near]))
-            heappush(queue, (max(far, side), self.children[node][1 - near]))
+            heappush(queue, (far + side * side, self.children[node][1 - near]))
         return found
 
 
