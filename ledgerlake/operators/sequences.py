@@ -4,17 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def null_safe_equal(cols: Sequence[str], left_prefix: str, right_prefix: str) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(f"{left_prefix}{c}").eqNullSafe(F.col(f"{right_prefix}{c}"))
-    return cond
-
-
 def version_starts(df: DataFrame, key: str, ts: str, attrs: Sequence[str]) -> DataFrame:
     """Rows where an entity's attributes differ from its previous snapshot
     (nulls equal), i.e. the first row of each version, with ``valid_to`` = the
@@ -61,32 +54,19 @@ def sessions(
     ).drop("_sid")
 
 
-def scd2_apply(history: DataFrame, snapshot: DataFrame, key: str, ts: str, attrs: Sequence[str]) -> DataFrame:
-    """Apply one snapshot load to a slowly changing history.
+def extend_history(history: DataFrame, snapshots: DataFrame, key: str, ts: str, attrs: Sequence[str]) -> DataFrame:
+    """Apply snapshot loads to a slowly changing history.
 
-    ``history`` has ``key``, ``attrs``, ``valid_from``, ``valid_to`` and
-    ``is_current``; ``snapshot`` holds the rows of one load (time ``ts``),
-    later than every version already in the history.  A key whose attributes
-    changed (nulls equal) gets its open version closed at the load time and a
-    new open version; a new key gets an open version; keys absent from the
-    load and unchanged keys are left as they are.
+    ``history`` has ``key``, ``attrs``, ``valid_from``, ``valid_to`` and ``is_current``;
+    ``snapshots`` holds the rows of one or more loads (time ``ts``), all later than the
+    versions in the history.  A key whose attributes changed (nulls equal) gets its open
+    version closed at the load time and a new open version; closed versions, keys absent
+    from the loads and unchanged keys stay as they are.
     """
-    snap = snapshot.where(F.col(key).isNotNull()).select(key, *attrs, F.col(ts).alias("_t")).distinct()
-    cur = history.where(F.col("is_current")).select(key, *[F.col(a).alias(f"h_{a}") for a in attrs], "valid_from")
-    j = cur.join(snap.select(key, *[F.col(a).alias(f"s_{a}") for a in attrs], "_t"), key, "full_outer")
-    same = null_safe_equal(attrs, "h_", "s_")
-    has_h, has_s = F.col("valid_from").isNotNull(), F.col("_t").isNotNull()
-    keep = j.where(has_h & (~has_s | same)).select(
-        key, *[F.col(f"h_{a}").alias(a) for a in attrs], "valid_from",
-        F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"))
-    closed = j.where(has_h & has_s & ~same).select(
-        key, *[F.col(f"h_{a}").alias(a) for a in attrs], "valid_from",
-        F.col("_t").alias("valid_to"), F.lit(False).alias("is_current"))
-    opened = j.where(has_s & (~has_h | ~same)).select(
-        key, *[F.col(f"s_{a}").alias(a) for a in attrs], F.col("_t").alias("valid_from"),
-        F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"))
-    past = history.where(~F.col("is_current")).select(key, *attrs, "valid_from", "valid_to", "is_current")
-    return past.unionByName(keep).unionByName(closed).unionByName(opened)
+    past = history.where("valid_to is not null")
+    still_open = history.where("valid_to is null").select(key, *attrs, F.col("valid_from").alias(ts))
+    versions = version_starts(still_open.union(snapshots.select(key, *attrs, ts).distinct()), key, ts, attrs)
+    return past.unionByName(versions.withColumnRenamed(ts, "valid_from").withColumn("is_current", F.col("valid_to").isNull()))
 
 
 def ordered_lag(df: DataFrame, key: str, day: str, number: str, cols: Sequence[str], width: int = 1_000_000,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-_SUMMARY = StructType([StructField("item", LongType(), False), StructField("count", LongType(), False)])
+_SUMMARY = StructType([StructField("item", LongType()), StructField("count", LongType(), False)])
 
 
 def _prune(counts: dict, k: int) -> dict:
@@ -23,23 +23,30 @@ def _prune(counts: dict, k: int) -> dict:
 
 
 def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
+    """The items of ``counted_summary`` without the number of all values."""
+    return counted_summary(df, column, k).where("item is not null")
+
+
+def counted_summary(df: DataFrame, column: str, k: int) -> DataFrame:
     """Per-partition Misra-Gries summaries of ``column`` merged into one.
 
     Each task keeps at most ``k`` counters (plus one Arrow batch being folded
     in), so memory does not grow with the data.  Counts are underestimates by
     at most ``N / (k + 1)`` in total, N being the number of non-null values.
     The partition summaries are merged by a distributed aggregation per item.
-    Returns ``(item, count)``.
+    Returns ``(item, count)``; the row without an item holds N, counted in the same pass.
     """
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict = {}
+        n = 0
         for pdf in batches:
             vals = pdf[column].dropna()
+            n += len(vals)
             for item, c in vals.astype("int64").value_counts().items():
                 counts[int(item)] = counts.get(int(item), 0) + int(c)
             counts = _prune(counts, k)
-        yield pd.DataFrame({"item": list(counts), "count": list(counts.values())}, dtype="int64")
+        yield pd.DataFrame({"item": pd.array([None, *counts], "Int64"), "count": [n, *counts.values()]})
 
     parts = df.select(column).mapInPandas(summarise, _SUMMARY)
     return parts.groupBy("item").agg(F.sum("count").alias("count"))

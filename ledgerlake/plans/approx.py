@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake import config
 from ledgerlake.functions.time import month_start
-from ledgerlake.operators.sketches import misra_gries, sample_rows
+from ledgerlake.operators.sketches import counted_summary, sample_rows
 from ledgerlake.plans._common import table
 from ledgerlake.plans.registry import current_dwellings
 from ledgerlake.plans.reports import curated_deals
@@ -59,10 +60,11 @@ def heavy_hitter_residents(spark: SparkSession, lake_dir: str, support: float =
     """
     k = int(1 / error)
     tx = table(spark, lake_dir, "property_transactions").select("resident_id")
-    # N is one scalar (a count over one column); the summary stays distributed.
-    n = tx.where(F.col("resident_id").isNotNull()).count()
-    s = misra_gries(tx, "resident_id", k)
-    hits = s.where(F.col("count") >= F.lit((support - error) * n))
+    config.checkpoint_root(spark)
+    s = counted_summary(tx, "resident_id", k).checkpoint()  # the table is read once
+    total = s.where("item is null").first()
+    n = total["count"] if total else 0
+    hits = s.where(F.col("item").isNotNull() & (F.col("count") >= F.lit((support - error) * n)))
     return hits.select(F.col("item").alias("resident_id"), F.col("count").alias("estimated_count"),
                        (F.col("count") / F.lit(float(n or 1))).alias("share"))
 

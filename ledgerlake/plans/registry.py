@@ -7,14 +7,14 @@ condominium registry has a fixed size, and adaptive execution broadcasts it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, StructField, StructType, TimestampType
 
 from ledgerlake import config, schemas
 from ledgerlake.functions.text import name_key, squash_spaces, trim_lower
 from ledgerlake.operators import merge
-from ledgerlake.operators.sequences import version_starts
+from ledgerlake.operators.sequences import extend_history
 from ledgerlake.operators.versions import current_snapshot, upsert_snapshot
 from ledgerlake.plans._common import table
 
@@ -48,17 +48,24 @@ def current_dwellings(spark: SparkSession, lake_dir: str, columns: list[str] | N
 RESIDENT_CURRENT_SCHEMA = StructType(schemas.RESIDENTS.fields + [StructField("first_seen", TimestampType(), True)])
 
 
+def _load() -> Column:
+    """Name of a row's snapshot load: microseconds since the epoch, since formatted times
+    would depend on time zones."""
+    return F.coalesce(F.unix_micros("extracted_at").cast("string"), F.lit("none"))
+
+
+def _new_resident_loads(spark: SparkSession, residents: DataFrame, table_root: str) -> list[str]:
+    # One id per snapshot load: bounded by the load calendar, not the data.
+    return merge.new_loads(spark, table_root, sorted(r.load for r in residents.select(_load().alias("load")).distinct().collect()))
+
+
 def upsert_resident_loads(spark: SparkSession, residents: DataFrame, table_root: str) -> int:
     """Upsert the weekly resident loads (one per snapshot time) not applied
     yet into the current-resident table at ``table_root``; returns its version."""
-    # One id per snapshot load: bounded by the load calendar, not the data.
-    # Ids are microseconds since the epoch: formatted times would depend on time zones.
-    load = F.coalesce(F.unix_micros("extracted_at").cast("string"), F.lit("none"))
-    loads = [r.load for r in residents.select(load.alias("load")).distinct().collect()]
-    new = merge.new_loads(spark, table_root, sorted(loads))
+    new = _new_resident_loads(spark, residents, table_root)
     if not new:
         return merge.current_version(spark, table_root)
-    rows = residents.where(load.isin(new))
+    rows = residents.where(_load().isin(new))
     return merge.upsert_loads(
         spark, table_root, rows, new, "resident_id", schema=RESIDENT_CURRENT_SCHEMA,
         merge_fn=lambda stored, upd: upsert_snapshot(stored, upd, "resident_id"),
@@ -74,20 +81,40 @@ def resident_current(spark: SparkSession, lake_dir: str) -> DataFrame:
     return cur.select("resident_id", *RESIDENT_ATTRS, "extracted_at", "first_seen")
 
 
-def resident_history(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Validity intervals of each distinct resident version across snapshots.
-
-    Computed over all loads at once; ``operators.sequences.scd2_apply``
-    maintains the same history one load at a time."""
-    snaps = table(spark, lake_dir, "residents").distinct()
-    versions = version_starts(snaps, "resident_id", "extracted_at", RESIDENT_ATTRS)
-    return versions.select(
-        "resident_id", *RESIDENT_ATTRS,
-        F.col("extracted_at").alias("valid_from"), "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+RESIDENT_HISTORY_SCHEMA = StructType(
+    [schemas.RESIDENTS[c] for c in ("resident_id", *RESIDENT_ATTRS)]
+    + [StructField("valid_from", TimestampType()), StructField("valid_to", TimestampType()), StructField("is_current", BooleanType())])
+
+
+def extend_resident_history(spark: SparkSession, residents: DataFrame, table_root: str) -> int:
+    """Apply the weekly resident loads not applied yet to the history at ``table_root``;
+    returns its version.
+
+    A load closes the open version of the residents it changed, and reads and rewrites only
+    their buckets.  Loads must arrive in the order of their snapshot times: the history no
+    longer knows in which snapshots a closed version stood, so an older load raises an error.
+    """
+    new = _new_resident_loads(spark, residents, table_root)
+    if not new:
+        return merge.current_version(spark, table_root)
+    log = merge.applied_loads(spark, table_root)
+    applied = [] if log is None else [int(r.load_id) for r in log.select("load_id").collect() if r.load_id != "none"]
+    if applied and min(-1 if i == "none" else int(i) for i in new) < max(applied):
+        raise ValueError("a resident load is older than the history, which takes loads in the order of their snapshots")
+    return merge.upsert_loads(
+        spark, table_root, residents.where(_load().isin(new)), new, "resident_id", schema=RESIDENT_HISTORY_SCHEMA,
+        merge_fn=lambda stored, upd: extend_history(stored, upd, "resident_id", "extracted_at", RESIDENT_ATTRS),
     )
 
 
+def resident_history(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Validity intervals of each distinct resident version across snapshots, kept as a
+    table that each weekly load extends."""
+    root = config.work_dir(spark, "resident_history")
+    extend_resident_history(spark, table(spark, lake_dir, "residents"), root)
+    return merge.read_current(spark, root, RESIDENT_HISTORY_SCHEMA)
+
+
 def dwelling_current(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Latest snapshot version of every dwelling with its normalised type."""
     return current_dwellings(spark, lake_dir).select(

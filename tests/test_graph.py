@@ -1,6 +1,6 @@
 from collections import defaultdict
 
-from ledgerlake.operators.graph import bipartite_components
+from ledgerlake.operators import components
 from ledgerlake.plans import graph
 from tests.oracle import duck
 
@@ -38,14 +38,12 @@ def test_components_match_union_find(spark, odd):
     assert got == want
 
 
-def test_long_path_converges(spark):
-    # Made-up chain r1-p1-r2-p2-...: the worst case for label propagation.
-    edges = [(i, i) for i in range(1, 65)] + [(i + 1, i) for i in range(1, 64)] + [(100, 500), (101, 500)]
-    df = spark.createDataFrame(edges, "r long, p long")
-    stats = {}
-    left, right = bipartite_components(df, "r", "p", stats=stats)
-    assert stats["rounds"] <= 12  # pointer jumping: far fewer rounds than the chain length
-    labels = {r.r: r.label for r in left.collect()}
-    assert set(labels[i] for i in range(1, 65)) == {1}
-    assert labels[100] == labels[101] == 100
-    assert {r.p: r.label for r in right.collect()}[500] == 100
+def test_long_path_converges(spark, monkeypatch):
+    # Made-up chain r1-p1-r2-p2-...: the worst case for passing labels from hop to hop.
+    edges = [(i, i) for i in range(1, 65)] + [(i + 1, i) for i in range(1, 64)] + [(100, 500), (101, 500), (None, 1), (1, None)]
+    df = spark.createDataFrame(edges, "resident_id long, property_id long")
+    rounds, hang = [], components._hang
+    monkeypatch.setattr(components, "_hang", lambda stars: rounds.append(1) or hang(stars))
+    found = {r.resident_id: tuple(r)[1:] for r in graph.linked_residents(df).collect()}
+    assert len(rounds) <= 12  # far fewer rounds than the chain length
+    assert found == {i: (1, 64, 64) for i in range(1, 65)} | {100: (100, 2, 1), 101: (100, 2, 1)}
