@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark import cloudpickle
 
-from ledgerlake.llm import near_duplicates, quality, queries, repeated_passages, toxicity
+from ledgerlake.llm import near_duplicates, quality, queries, repeated_passages, shingles, toxicity
 from tests.conftest import ROOT, data_root
 
 QUERIES = ["license_notices", "token_digests", "similar_vectors", "document_groups", "url_verdicts", "toxicity_scores",
@@ -51,5 +51,5 @@ def test_few_labels_give_every_text_a_score(spark, texts, fit, score, labels, le
 def test_functions_for_executors_stay_small(spark, texts):
     toxicity.fit_toxicity(texts, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, label int"))
     near_duplicates.signatures(np.arange(5, dtype=np.uint64), np.array([0, 5]))
-    for function in (near_duplicates._sketch, near_duplicates._sets, repeated_passages._chunks(200), repeated_passages._without):
+    for function in (near_duplicates._sketch, shingles.shingle_hashes, shingles.distinct_sets, repeated_passages._chunks(200), repeated_passages._without):
         assert len(cloudpickle.dumps(function)) < 100_000
