@@ -20,51 +20,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.time import event_time
+from ledgerlake.streaming import blocks
 
 HOUR = "1 hour"
 DAY = "1 day"
 
 
-def prepare_transactions(transactions: DataFrame, delay: str = HOUR) -> DataFrame:
-    """Event time = business date at 00:00 UTC, watermarked by ``delay``; rows
-    without a date never count."""
-    return (
-        transactions.withColumn("event_time", event_time("transaction_date"))
-        .where(F.col("event_time").isNotNull())
-        .withWatermark("event_time", delay)
-    )
+def dated(transactions: DataFrame) -> DataFrame:
+    """Event time = business date at 00:00 UTC; rows without a date never count."""
+    return transactions.withColumn("event_time", event_time("transaction_date")).where(F.col("event_time").isNotNull())
 
 
-SALTS = 4
+def prepare_transactions(transactions: DataFrame, delay: str = HOUR) -> DataFrame:
+    """Dated transactions, watermarked by ``delay``."""
+    return dated(transactions).withWatermark("event_time", delay)
 
 
-def on_property(transactions: DataFrame, dwellings: DataFrame) -> DataFrame:
-    """Inner equi-join on ``property_id``, the key appearing once.
+def join_dwellings(transactions: DataFrame, dwellings: DataFrame, dwelling_col: str, value: str, delay: str) -> DataFrame:
+    """``event_time``, ``value`` (a long) and ``dwelling_col`` for the pairs of deals and dwellings
+    with equal ``property_id``.
 
-    On two streams, the deals of one property are dealt over ``SALTS`` partitions and
-    every dwelling row is kept in each of them, because adaptive execution does not
-    split the state of a much-traded property.
+    On two streams, the deals of one day and property come as one row with the sum of their
+    values, and the join's state holds blocks of neighbouring properties.
     """
-    if not dwellings.isStreaming:
-        return transactions.join(dwellings, "property_id", "inner")
-    salted = transactions.withColumn("_salt", F.pmod(F.xxhash64(*transactions.columns), F.lit(SALTS)).cast("int"))
-    copies = dwellings.withColumn("_salt", F.explode(F.array(*map(F.lit, range(SALTS)))))
-    return salted.join(copies, ["property_id", "_salt"], "inner").drop("_salt")
+    homes = dwellings.select("property_id", dwelling_col)
+    if not (transactions.isStreaming and dwellings.isStreaming):
+        deals = prepare_transactions(transactions, delay).select("property_id", "event_time", F.expr(value).alias("value"))
+        return deals.join(homes, "property_id").drop("property_id")
+    deals = dated(transactions).select("property_id", "event_time", F.expr(value).alias("value"))
+    packed = blocks.summed_by_time(deals, "property_id").withWatermark("event_time", delay)
+    return blocks.matched(packed, blocks.by_key(homes, "property_id"), "property_id").drop("property_id")
 
 
-def join_dwellings(tx: DataFrame, dwellings: DataFrame, dwelling_cols: list[str], fact_cols=("transaction_id",)) -> DataFrame:
-    """Inner equi-join on ``property_id`` keeping only the columns each metric needs
-    (narrow rows keep the join state small and its schema stable)."""
-    left = tx.select("property_id", *fact_cols, "event_time")
-    right = dwellings.select("property_id", *dwelling_cols)
-    return on_property(left, right)
+# A deal counts when it has an id.
+DEALS = "if(transaction_id is null, null, 1L)"
+HUNDREDTHS = "cast(amount * 100 as bigint)"
 
 
 def transactions_by_condominium(transactions: DataFrame, dwellings: DataFrame, delay: str = HOUR, window: str = HOUR) -> DataFrame:
-    tx = prepare_transactions(transactions, delay)
-    pairs = join_dwellings(tx, dwellings, ["condominium_id"])
+    pairs = join_dwellings(transactions, dwellings, "condominium_id", DEALS, delay)
     return pairs.groupBy("condominium_id", F.window("event_time", window)).agg(
-        F.count("transaction_id").alias("transaction_count")
+        F.coalesce(F.sum("value"), F.lit(0)).alias("transaction_count")
     )
 
 
@@ -76,10 +72,9 @@ def amount_by_resident(transactions: DataFrame, delay: str = HOUR, window: str =
 
 
 def transactions_by_property_type(transactions: DataFrame, dwellings: DataFrame, delay: str = HOUR, window: str = DAY) -> DataFrame:
-    tx = prepare_transactions(transactions, delay)
-    pairs = join_dwellings(tx, dwellings, ["property_type"])
+    pairs = join_dwellings(transactions, dwellings, "property_type", DEALS, delay)
     return pairs.groupBy(F.window("event_time", window), "property_type").agg(
-        F.count("transaction_id").alias("transaction_count")
+        F.coalesce(F.sum("value"), F.lit(0)).alias("transaction_count")
     )
 
 
@@ -87,10 +82,9 @@ def amount_by_condominium_sliding(
     transactions: DataFrame, dwellings: DataFrame, delay: str = HOUR, length: str = "7 days", slide: str = "1 day"
 ) -> DataFrame:
     """Transaction value per condominium in windows of ``length`` sliding by ``slide``."""
-    tx = prepare_transactions(transactions, delay)
-    pairs = join_dwellings(tx, dwellings, ["condominium_id"], ("amount",))
+    pairs = join_dwellings(transactions, dwellings, "condominium_id", HUNDREDTHS, delay)
     return pairs.groupBy("condominium_id", F.window("event_time", length, slide)).agg(
-        F.sum("amount").cast("decimal(20,2)").alias("total_amount")
+        (F.sum("value") / F.lit(100).cast("decimal(3,0)")).cast("decimal(20,2)").alias("total_amount")
     )
 
 

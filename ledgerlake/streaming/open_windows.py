@@ -12,9 +12,9 @@ from ledgerlake.streaming.transform import sink_paths
 
 # Group column and value so far of each metric's aggregation state.
 STATE = {
-    "transactions_by_condominium": ("condominium_id", "value.count"),
+    "transactions_by_condominium": ("condominium_id", "coalesce(value.sum, 0)"),
     "amount_by_resident": ("resident_id", "if(value.isEmpty, null, value.sum)"),
-    "transactions_by_property_type": ("property_type", "value.count"),
+    "transactions_by_property_type": ("property_type", "coalesce(value.sum, 0)"),
 }
 
 
