@@ -50,10 +50,12 @@ def _known_ids(df: DataFrame, key: str, flag: str) -> DataFrame:
 
 
 def validate_transactions(transactions: DataFrame, dwellings: DataFrame, residents: DataFrame) -> DataFrame:
-    """Every transaction row with ``valid`` and the list of failed checks."""
+    """Every transaction row with ``valid`` and the list of failed checks.
+
+    Only the distinct ids are held in memory, so a much-used id costs its task no more than others."""
     tx = (
-        transactions.join(_known_ids(dwellings, "property_id", "_kp"), "property_id", "left")
-        .join(_known_ids(residents, "resident_id", "_kr"), "resident_id", "left")
+        transactions.join(_known_ids(dwellings, "property_id", "_kp").hint("shuffle_hash"), "property_id", "left")
+        .join(_known_ids(residents, "resident_id", "_kr").hint("shuffle_hash"), "resident_id", "left")
     )
     checks = [
         (F.col("property_id").isNull(), "null_property_id"),
@@ -70,6 +72,7 @@ def validate_transactions(transactions: DataFrame, dwellings: DataFrame, residen
 def transaction_validation(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Validate landed transactions; clean rows go to the curated folder and the
     rest to a quarantine folder with their reasons.  Returns both folders' rows."""
+    config.tune(spark)
     checked = validate_transactions(
         table(spark, lake_dir, "property_transactions"),
         table(spark, lake_dir, "dwellings"),

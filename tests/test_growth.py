@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerlake import config, schemas
+from ledgerlake.plans.curated import validate_transactions
 from ledgerlake.sources.lake import stream_table
 from ledgerlake.streaming import metrics
 from ledgerlake.streaming.alerts import unregistered_dwellings
@@ -29,6 +30,15 @@ def lake(spark, tmp_path_factory):
     return root
 
 
+@pytest.fixture()
+def no_broadcast(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
 @pytest.mark.parametrize("build", [metrics.transactions_by_condominium, unregistered_dwellings], ids=["metrics", "alerts"])
 def test_streams_hold_neighbouring_dwellings_together(spark, lake, build):
     config.tune(spark)
@@ -38,3 +48,12 @@ def test_streams_hold_neighbouring_dwellings_together(spark, lake, build):
     query.awaitTermination()
     held = [op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"]]
     assert 0 < max(held) < HOMES // 2
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_validation_sorts_no_deals(spark, lake, no_broadcast):
+    tables = [spark.read.parquet(f"{lake}/{t}.parquet") for t in ("property_transactions", "dwellings", "residents")]
+    assert "SortMergeJoin" not in _plan(validate_transactions(*tables))
