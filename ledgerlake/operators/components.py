@@ -5,8 +5,8 @@ its larger neighbours are hung below that smallest one, then the vertex itself
 and its smaller neighbours are.  The edge list never grows, chains halve in
 length, and the rounds end when every component is one star around its smallest
 vertex.  A round is a few aggregations with map-side combine and one equi-join
-per step whose hot keys (the centre of a giant component) adaptive execution
-can split.  Every round's edges go to the checkpoint folder, so a lost executor
+per step that holds one row per vertex in memory and streams the edges past it, so
+the centre of a giant component costs its task no more memory than others.  Every round's edges go to the checkpoint folder, so a lost executor
 costs one round at most and nothing but a row count and a hash reaches the driver.
 """
 
@@ -22,13 +22,13 @@ def _hang(edges: DataFrame) -> DataFrame:
     """Hang every vertex's larger neighbours below its smallest neighbour (or itself)."""
     both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
-    return both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+    return both.where("v > u").join(lowest.hint("shuffle_hash"), "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
 
 
 def _lift(edges: DataFrame) -> DataFrame:
     """Hang every vertex and its smaller neighbours below the smallest of them."""
     lowest = edges.groupBy("u").agg(F.min("v").alias("low"))
-    moved = edges.join(lowest, "u").where("v > low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+    moved = edges.join(lowest.hint("shuffle_hash"), "u").where("v > low").select(F.col("v").alias("u"), F.col("low").alias("v"))
     return moved.union(lowest).distinct()
 
 

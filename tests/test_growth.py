@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerlake import config, schemas
+from ledgerlake.operators.components import _hang, _lift
 from ledgerlake.plans.curated import validate_transactions
 from ledgerlake.sources.lake import stream_table
 from ledgerlake.streaming import metrics
@@ -57,3 +58,8 @@ def _plan(df) -> str:
 def test_validation_sorts_no_deals(spark, lake, no_broadcast):
     tables = [spark.read.parquet(f"{lake}/{t}.parquet") for t in ("property_transactions", "dwellings", "residents")]
     assert "SortMergeJoin" not in _plan(validate_transactions(*tables))
+
+
+def test_components_sort_no_edges(spark, no_broadcast):
+    edges = spark.range(10).selectExpr("id + 1 as u", "id as v")
+    assert "SortMergeJoin" not in _plan(_hang(edges)) + _plan(_lift(edges))
