@@ -7,6 +7,7 @@ import pytest
 
 from ledgerlake import config, schemas
 from ledgerlake.operators.components import _hang, _lift
+from ledgerlake.plans import models
 from ledgerlake.plans.curated import validate_transactions
 from ledgerlake.sources.lake import stream_table
 from ledgerlake.streaming import metrics
@@ -63,3 +64,7 @@ def test_validation_sorts_no_deals(spark, lake, no_broadcast):
 def test_components_sort_no_edges(spark, no_broadcast):
     edges = spark.range(10).selectExpr("id + 1 as u", "id as v")
     assert "SortMergeJoin" not in _plan(_hang(edges)) + _plan(_lift(edges))
+
+
+def test_segments_read_deals_once(spark, lake):
+    assert not [f for f in models.resident_segments(spark, lake).inputFiles() if "property_transactions" in f]
