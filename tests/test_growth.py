@@ -68,3 +68,7 @@ def test_components_sort_no_edges(spark, no_broadcast):
 
 def test_segments_read_deals_once(spark, lake):
     assert not [f for f in models.resident_segments(spark, lake).inputFiles() if "property_transactions" in f]
+
+
+def test_value_model_reads_deals_once(spark, lake):
+    assert not [f for f in models.property_value_model(spark, lake).inputFiles() if "property_transactions" in f]
