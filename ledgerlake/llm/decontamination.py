@@ -26,6 +26,7 @@ from ledgerlake.llm.words import count_words, gram_hashes, word_hashes, words
 WINDOW, GRAM = 10, 3
 PRINTS = "array<struct<at:int,size:int,key:bigint>>"
 REACH = WINDOW - GRAM  # words that a window has around its gram
+MARKS = (1 << 20) - 1  # bits of a row's hash that tell texts without hits apart
 
 
 def _fingerprints(texts: DataFrame, short: list[int], whole_only: bool) -> DataFrame:
@@ -83,6 +84,15 @@ def _run(side: str) -> Column:
     return run
 
 
+def _marked(texts: DataFrame, hits: DataFrame) -> DataFrame:
+    """``texts`` without most of those that have no hits, so that few texts travel to their hits.
+
+    Every task gets the last bits of the hashes that ``hits`` has, a million numbers at most.
+    """
+    marks = hits.select(F.col("row").bitwiseAND(MARKS).alias("mark")).distinct()
+    return texts.join(F.broadcast(marks), F.col("row").bitwiseAND(MARKS) == F.col("mark"), "left_semi")
+
+
 def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Where benchmark items occur in documents: ``row``, ``item_id`` and the matching
     words ``[start, stop)`` of the document, repeats removed."""
@@ -94,8 +104,9 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     prints = _exploded(_fingerprints(texts.select("row", words("text").alias("words")), short, False), "prints", "row").select("row", "prints.*")
     hits = prints.join(anchors.select("key", "size").distinct(), ["key", "size"]).groupBy("row").agg(
         F.collect_set(F.struct("key", "size", "at")).alias("hits"))
+    hits = stored(hits, "benchmark-hits")
     near = F.expr(f"transform(hits, hit -> {_around('hit')})").alias("near")
-    places = _exploded(texts.join(stored(hits, "benchmark-hits"), "row").select("row", "hits", words("text").alias("words")).select(
+    places = _exploded(_marked(texts, hits).join(hits, "row").select("row", "hits", words("text").alias("words")).select(
         "row", near), "near", "row")
     found = places.select("row", "near.key", "near.size", "near").join(anchors, ["key", "size"]).where("near.gram = item.gram").select(
         "row", "item_id", F.col("near.at").alias("at"), "size", "need", _run("before").alias("left"), _run("after").alias("right"))

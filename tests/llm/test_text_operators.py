@@ -99,6 +99,12 @@ def test_match_lengths_equal_direct_comparison():
         assert got == max(len(os.path.commonprefix([text[i:], text[j:]])) for j in range(len(text)) if j != i)
 
 
+def test_only_texts_with_hits_meet_their_hits(spark):
+    texts = spark.range(1000).selectExpr("id - 500 as row", "'made up for the test' as text")
+    hits = spark.createDataFrame([(-3,), (-3,), (4,), (9999,)], "row long")
+    assert sorted(r.row for r in decontamination._marked(texts, hits).collect()) == [-3, 4]
+
+
 def test_contamination_equals_every_window(spark, docs):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
     rows = _texts()
