@@ -56,14 +56,14 @@ def _same_window(a: str, b: str) -> Column:
 def wrong_windows(published: DataFrame, complete: DataFrame) -> DataFrame:
     """Windows whose complete value was not published, or another one was."""
     p, c = published.withColumn("_known", F.lit(True)).alias("p"), complete.alias("c")
-    both = c.join(p, _same_window("c", "p"), "left")
+    both = c.join(p.hint("shuffle_hash"), _same_window("c", "p"), "left")  # a row per window on either side: no need to sort them
     return both.where(F.col("_known").isNull() | ~F.col("c.value").eqNullSafe(F.col("p.value"))).select(
         *[f"c.{k}" for k in KEY], "c.window_end", F.col("p.value").alias("published_value"), F.col("c.value").alias("restated_value"))
 
 
 def restated(published: DataFrame, wrong: DataFrame) -> DataFrame:
     """The published table with its wrong windows replaced; all others stay as they were."""
-    right = published.alias("p").join(wrong.alias("w"), _same_window("p", "w"), "left_anti")
+    right = published.alias("p").join(wrong.alias("w").hint("shuffle_hash"), _same_window("p", "w"), "left_anti")
     return right.unionByName(wrong.select(*KEY, "window_end", F.col("restated_value").alias("value")))
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerlake import config, schemas
 from ledgerlake.operators.components import _hang, _lift
-from ledgerlake.plans import models
+from ledgerlake.plans import models, restatement
 from ledgerlake.plans.curated import validate_transactions
 from ledgerlake.sources.lake import stream_table
 from ledgerlake.streaming import metrics
@@ -61,6 +61,16 @@ def test_validation_sorts_no_deals(spark, lake, no_broadcast):
     assert "SortMergeJoin" not in _plan(validate_transactions(*tables))
 
 
+ONE_RESULT = ["'m' as metric", "cast(id as string) as group_key", "timestamp'2024-01-01' as window_start",
+              "timestamp'2024-01-02' as window_end", "cast(id as decimal(20,2)) as value"]
+
+
+def test_restatement_sorts_no_windows(spark, no_broadcast):
+    one = spark.range(10).selectExpr(*ONE_RESULT)
+    for df in (restatement.wrong_windows(one, one), restatement.restated(one, one.withColumnRenamed("value", "restated_value"))):
+        assert "SortMergeJoin" not in _plan(df)
+
+
 def test_components_sort_no_edges(spark, no_broadcast):
     edges = spark.range(10).selectExpr("id + 1 as u", "id as v")
     assert "SortMergeJoin" not in _plan(_hang(edges)) + _plan(_lift(edges))
