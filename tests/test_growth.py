@@ -7,7 +7,7 @@ import pytest
 
 from ledgerlake import config, schemas
 from ledgerlake.operators.components import _hang, _lift
-from ledgerlake.plans import models, restatement
+from ledgerlake.plans import models, restatement, streams
 from ledgerlake.plans.curated import validate_transactions
 from ledgerlake.sources.lake import stream_table
 from ledgerlake.streaming import metrics
@@ -71,6 +71,11 @@ def test_restatement_sorts_no_windows(spark, no_broadcast):
         assert "SortMergeJoin" not in _plan(df)
 
 
+def test_integrity_check_sorts_no_windows(spark, no_broadcast):
+    one = spark.range(10).selectExpr(*ONE_RESULT)
+    assert "SortMergeJoin" not in _plan(streams.compare_results(one, one, restatement.KEY, "value", "m"))
+
+
 def test_components_sort_no_edges(spark, no_broadcast):
     edges = spark.range(10).selectExpr("id + 1 as u", "id as v")
     assert "SortMergeJoin" not in _plan(_hang(edges)) + _plan(_lift(edges))
