@@ -52,6 +52,19 @@ def test_streams_hold_neighbouring_dwellings_together(spark, lake, build):
     assert 0 < max(held) < HOMES // 2
 
 
+def _state(query) -> list[dict]:
+    query.awaitTermination()
+    return [op for p in query.recentProgress for op in p["stateOperators"]]
+
+
+def test_stream_joins_keep_one_store_per_partition(spark, lake):
+    root = config.work_dir(spark, "stores-test")
+    joined = streams.join_streams(stream_table(spark, lake, "property_transactions"), stream_table(spark, lake, "dwellings"))
+    held = _state(start_parquet_sink(joined, f"{root}/out", f"{root}/checkpoint"))
+    assert held and all(op["numStateStoreInstances"] == op["numShufflePartitions"] for op in held)
+    assert spark.read.parquet(f"{root}/out").count() == 1000
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
