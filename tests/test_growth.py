@@ -7,12 +7,14 @@ import pytest
 
 from ledgerlake import config, schemas
 from ledgerlake.operators.components import _hang, _lift
-from ledgerlake.plans import models, restatement, streams
+from ledgerlake.plans import _common, models, restatement, streams
 from ledgerlake.plans.curated import validate_transactions
 from ledgerlake.sources.lake import stream_table
-from ledgerlake.streaming import metrics
+from ledgerlake.streaming import metrics, transform
 from ledgerlake.streaming.alerts import unregistered_dwellings
+from ledgerlake.streaming.runner import await_all
 from ledgerlake.streaming.sinks import start_parquet_sink
+from ledgerlake.streaming.transform import StreamSource
 
 HOMES = 100
 
@@ -65,6 +67,27 @@ def test_stream_joins_keep_one_store_per_partition(spark, lake):
     assert spark.read.parquet(f"{root}/out").count() == 1000
 
 
+@pytest.fixture()
+def started(monkeypatch):
+    """The queries that jobs wait for."""
+    found = []
+
+    def wait(spark, queries):
+        found.extend(queries)
+        return await_all(spark, queries)
+
+    for module in (_common, transform):
+        monkeypatch.setattr(module, "await_all", wait)
+    return found
+
+
+def test_metric_jobs_look_no_rows_up_to_count_them(spark, lake, started):
+    transform.run_transform(spark, StreamSource(f"{lake}/property_transactions.parquet"), StreamSource(f"{lake}/dwellings.parquet"),
+                            config.work_dir(spark, "counts-test"))
+    assert len(started) == 3 and not any(op["numRowsTotal"] for query in started for op in _state(query))
+    assert spark.conf.get(config.STATE_ROW_COUNTS, "true") == "true"
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
