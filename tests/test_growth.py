@@ -8,6 +8,7 @@ import pytest
 from ledgerlake import config, schemas
 from ledgerlake.operators.components import _hang, _lift
 from ledgerlake.plans import _common, models, restatement, streams
+from ledgerlake.plans import metrics as metrics_plans
 from ledgerlake.plans.curated import validate_transactions
 from ledgerlake.sources.lake import stream_table
 from ledgerlake.streaming import metrics, transform
@@ -88,6 +89,11 @@ def test_metric_jobs_look_no_rows_up_to_count_them(spark, lake, started):
     assert spark.conf.get(config.STATE_ROW_COUNTS, "true") == "true"
 
 
+def test_single_metrics_look_no_rows_up_to_count_them(spark, lake, started):
+    assert metrics_plans.hourly_transactions_by_condominium(spark, lake).count() > 0
+    assert len(started) == 1 and not any(op["numRowsTotal"] for op in _state(started[0]))
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
