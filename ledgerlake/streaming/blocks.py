@@ -1,27 +1,30 @@
-"""Stream-stream joins on an integer key whose state holds blocks of rows.
+"""Stream-stream joins and windowed sums on an integer key whose state holds blocks of rows.
 
-A join of two streams keeps every row it has seen, and each row costs several accesses to the
-state store.  Here the rows that one micro-batch brings for ``2 ** BITS`` neighbouring keys are
-packed first and travel, wait and meet as one row.  Packing happens within a micro-batch and
-keeps no state of its own, so late rows and restarts are treated as in a join of single rows.
+A join of two streams keeps every row it has seen, a windowed sum every group of its open
+windows, and each row costs several accesses to the state store.  Here the rows that one
+micro-batch brings for ``2 ** BITS`` neighbouring keys are packed first and travel, wait and
+meet as one row.  Packing happens within a micro-batch and keeps no state of its own, so late
+rows and restarts are treated as in a join or sum of single rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BITS = 7
+SUM_BITS = 7  # for sums by time, where few of a block's keys have one at any one time
 FOLD_AFTER = 64  # record batches
 
 
-def _blocks(rows: DataFrame, key: str) -> DataFrame:
-    return rows.select(F.shiftright(key, BITS).cast("long").alias("block"), F.col(key).bitwiseAND((1 << BITS) - 1).cast("int").alias("at"),
+def _blocks(rows: DataFrame, key: str, bits: int = BITS) -> DataFrame:
+    return rows.select(F.shiftright(key, bits).cast("long").alias("block"), F.col(key).bitwiseAND((1 << bits) - 1).cast("int").alias("at"),
                        *[c for c in rows.columns if c != key])
 
 
@@ -33,11 +36,11 @@ def _as_list(values: pa.Array, ends: list[int] | np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
 
-def by_key(rows: DataFrame, key: str) -> DataFrame:
+def by_key(rows: DataFrame, key: str, bits: int = BITS) -> DataFrame:
     """``block`` and ``slots``: per key of the block, the other columns of its rows."""
     rows = rows.where(F.col(key).isNotNull())
     others = [c for c in rows.columns if c != key]
-    slots = 1 << BITS
+    slots = 1 << bits
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,7 +50,7 @@ def by_key(rows: DataFrame, key: str) -> DataFrame:
             yield pa.record_batch([ordered["block"][:1], _as_list(rows_of, [0, slots])], ["block", "slots"])
 
     item = StructType([rows.schema[c] for c in others]).simpleString()
-    return _blocks(rows, key).groupBy("block").applyInArrow(pack, f"block long, slots array<array<{item}>>")
+    return _blocks(rows, key, bits).groupBy("block").applyInArrow(pack, f"block long, slots array<array<{item}>>")
 
 
 def in_order(rows: DataFrame, key: str) -> DataFrame:
@@ -65,22 +68,19 @@ def in_order(rows: DataFrame, key: str) -> DataFrame:
     return blocks.groupBy("block").applyInArrow(pack, f"block long, rows array<{item}>")
 
 
-def summed_by_time(rows: DataFrame, key: str) -> DataFrame:
-    """``block``, ``event_time`` and ``rows``: a list of ``at`` and the sum of ``value``.
-
-    ``rows`` has the key, ``event_time`` and a long ``value``.  Rows without a key are kept,
-    in a block that joins nothing, because they move the watermark too.
-    """
+def _summed(packed: DataFrame, flat: Callable[[pa.RecordBatch], pa.Table]) -> DataFrame:
+    """One row for each ``block`` and ``event_time``, with the sums of what ``flat`` finds in its rows:
+    ``event_time``, ``at`` and ``value``."""
 
-    def summed(parts: list[pa.RecordBatch]) -> pa.Table:
-        found = pa.Table.from_batches(parts) if isinstance(parts[0], pa.RecordBatch) else pa.concat_tables(parts)
-        return found.group_by(["event_time", "at"]).aggregate([("value", "sum")]).rename_columns(["event_time", "at", "value"])
+    def summed(parts: list[pa.Table]) -> pa.Table:
+        found = pa.concat_tables(parts).group_by(["event_time", "at"])
+        return found.aggregate([("value", "sum")]).rename_columns(["event_time", "at", "value"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held = None, []
         for batch in batches:
             block = batch["block"][0]
-            held.append(summed([batch]))
+            held.append(summed([flat(batch)]))
             if len(held) == FOLD_AFTER:
                 held = [summed(held)]
         found = summed(held).sort_by("event_time").combine_chunks().to_batches()[0]
@@ -91,14 +91,48 @@ def summed_by_time(rows: DataFrame, key: str) -> DataFrame:
         yield pa.record_batch([pa.array([block.as_py()] * len(starts), pa.int64()), times.take(pa.array(starts)), listed],
                               ["block", "event_time", "rows"])
 
-    return _blocks(rows.select(key, "event_time", "value"), key).groupBy("block").applyInArrow(
-        pack, "block long, event_time timestamp, rows array<struct<at:int,value:bigint>>")
+    return packed.groupBy("block").applyInArrow(pack, "block long, event_time timestamp, rows array<struct<at:int,value:bigint>>")
+
+
+def summed_by_time(rows: DataFrame, key: str) -> DataFrame:
+    """``block`` (of ``2 ** SUM_BITS`` keys), ``event_time`` and ``rows``: a list of ``at`` and the sum of ``value``.
+
+    ``rows`` has the key, ``event_time`` and a long ``value``.  Rows without a key are kept,
+    in a block that joins nothing, because they move the watermark too.
+    """
+    return _summed(_blocks(rows.select(key, "event_time", "value"), key, SUM_BITS),
+                   lambda batch: pa.Table.from_batches([batch.select(["event_time", "at", "value"])]))
 
 
-def matched(packed: DataFrame, homes: DataFrame, key: str) -> DataFrame:
+def matched(packed: DataFrame, homes: DataFrame, key: str, bits: int = BITS) -> DataFrame:
     """All pairs of rows with equal keys, unpacked: ``key``, the other columns of ``packed`` and
-    of its rows, and the columns of ``homes`` (from ``by_key``)."""
+    of its rows, and the columns of ``homes`` (from ``by_key`` with the same ``bits``)."""
     kept = [c for c in packed.columns if c not in ("block", "rows")]
     fields = packed.schema["rows"].dataType.elementType.fieldNames()
     one = packed.join(homes, "block").select("block", "slots", *kept, F.inline("rows"))
-    return one.select((F.shiftleft("block", BITS) + F.col("at")).alias(key), *kept, *fields[1:], F.inline(F.get("slots", "at")))
+    return one.select((F.shiftleft("block", bits) + F.col("at")).alias(key), *kept, *fields[1:], F.inline(F.get("slots", "at")))
+
+
+def summed_by_window(rows: DataFrame, key: str, delay: str, window: str) -> DataFrame:
+    """``key``, ``window`` and the sum of ``value`` for every window of a stream that has closed.
+
+    ``rows`` is as for ``summed_by_time``, but those without a key have sums too.  What each
+    micro-batch brings waits as rows of its own, told apart by the micro-batch's time.  All
+    rows of a window are let go together, and are added up then.
+    """
+    packed = summed_by_time(rows, key).withWatermark("event_time", delay).withColumn("packed_at", F.current_timestamp())
+    closed = packed.groupBy("block", F.window("event_time", window), "packed_at", F.unix_micros("event_time").alias("time")).agg(
+        F.first("rows").alias("rows")).select("block", F.col("window.start").alias("event_time"), "rows")
+
+    def flat(batch: pa.RecordBatch) -> pa.Table:
+        items = pc.list_flatten(batch["rows"])
+        times = batch["event_time"].take(pc.list_parent_indices(batch["rows"]))
+        return pa.table([times, items.field("at"), items.field("value")], ["event_time", "at", "value"])
+
+    return unpacked(_summed(closed, flat), key, "event_time").select(key, F.window("event_time", window), "value")
+
+
+def unpacked(summed: DataFrame, key: str, *others: str) -> DataFrame:
+    """``key``, ``others`` and ``value`` of every sum in the ``rows`` of ``summed``."""
+    return summed.select("block", *others, F.inline("rows")).select(
+        (F.shiftleft("block", SUM_BITS) + F.col("at")).alias(key), *others, "value")

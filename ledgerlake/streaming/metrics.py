@@ -16,7 +16,7 @@ frame gives a stream-static join that keeps no join state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.time import event_time
@@ -49,7 +49,7 @@ def join_dwellings(transactions: DataFrame, dwellings: DataFrame, dwelling_col:
         return deals.join(homes, "property_id").drop("property_id")
     deals = dated(transactions).select("property_id", "event_time", F.expr(value).alias("value"))
     packed = blocks.summed_by_time(deals, "property_id").withWatermark("event_time", delay)
-    return blocks.matched(packed, blocks.by_key(homes, "property_id"), "property_id").drop("property_id")
+    return blocks.matched(packed, blocks.by_key(homes, "property_id", blocks.SUM_BITS), "property_id", blocks.SUM_BITS).drop("property_id")
 
 
 # A deal counts when it has an id.
@@ -57,6 +57,10 @@ DEALS = "if(transaction_id is null, null, 1L)"
 HUNDREDTHS = "cast(amount * 100 as bigint)"
 
 
+def amount(hundredths: Column) -> Column:
+    return (hundredths / F.lit(100).cast("decimal(3,0)")).cast("decimal(20,2)")
+
+
 def transactions_by_condominium(transactions: DataFrame, dwellings: DataFrame, delay: str = HOUR, window: str = HOUR) -> DataFrame:
     pairs = join_dwellings(transactions, dwellings, "condominium_id", DEALS, delay)
     return pairs.groupBy("condominium_id", F.window("event_time", window)).agg(
@@ -65,6 +69,9 @@ def transactions_by_condominium(transactions: DataFrame, dwellings: DataFrame, d
 
 
 def amount_by_resident(transactions: DataFrame, delay: str = HOUR, window: str = HOUR) -> DataFrame:
+    if transactions.isStreaming:
+        deals = dated(transactions).select("resident_id", "event_time", F.expr(HUNDREDTHS).alias("value"))
+        return blocks.summed_by_window(deals, "resident_id", delay, window).select("resident_id", "window", amount(F.col("value")).alias("total_amount"))
     tx = prepare_transactions(transactions, delay)
     return tx.groupBy("resident_id", F.window("event_time", window)).agg(
         F.sum("amount").cast("decimal(20,2)").alias("total_amount")
@@ -84,7 +91,7 @@ def amount_by_condominium_sliding(
     """Transaction value per condominium in windows of ``length`` sliding by ``slide``."""
     pairs = join_dwellings(transactions, dwellings, "condominium_id", HUNDREDTHS, delay)
     return pairs.groupBy("condominium_id", F.window("event_time", length, slide)).agg(
-        (F.sum("value") / F.lit(100).cast("decimal(3,0)")).cast("decimal(20,2)").alias("total_amount")
+        amount(F.sum("value")).alias("total_amount")
     )
 
 

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import config
+from ledgerlake.streaming.blocks import unpacked
+from ledgerlake.streaming.metrics import amount
 from ledgerlake.streaming.transform import sink_paths
 
-# Group column and value so far of each metric's aggregation state.
-STATE = {
-    "transactions_by_condominium": ("condominium_id", "coalesce(value.sum, 0)"),
-    "amount_by_resident": ("resident_id", "if(value.isEmpty, null, value.sum)"),
-    "transactions_by_property_type": ("property_type", "coalesce(value.sum, 0)"),
+# Group column of each metric.
+GROUPS = {
+    "transactions_by_condominium": "condominium_id",
+    "amount_by_resident": "resident_id",
+    "transactions_by_property_type": "property_type",
 }
 
 
@@ -27,8 +29,13 @@ def open_windows(spark: SparkSession, processed_root: str) -> DataFrame:
     config.tune(spark)
     parts = []
     for metric, (_, checkpoint) in sink_paths(processed_root).items():
-        group, value = STATE[metric]
+        group = GROUPS[metric]
         state = spark.read.format("statestore").option("operatorId", 0).load(checkpoint)  # the aggregation comes first
-        parts.append(state.select(F.lit(metric).alias("metric"), F.col(f"key.{group}").cast("string").alias("group_key"), F.col(
-            "key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"), F.expr(value).cast("decimal(20,2)").alias("value")))
+        if metric == "amount_by_resident":  # it holds a block of sums for each micro-batch
+            sums = unpacked(state.select("key.block", "key.window", F.col("value.first").alias("rows")), group, "window")
+            held = sums.groupBy(group, "window").agg(amount(F.sum("value")).alias("value"))
+        else:
+            held = state.select(f"key.{group}", "key.window", F.expr("coalesce(value.sum, 0)").alias("value"))
+        parts.append(held.select(F.lit(metric).alias("metric"), F.col(group).cast("string").alias("group_key"), F.col(
+            "window.start").alias("window_start"), F.col("window.end").alias("window_end"), F.col("value").cast("decimal(20,2)")))
     return reduce(DataFrame.union, parts)

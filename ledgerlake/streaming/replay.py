@@ -34,7 +34,7 @@ def replay_by_landing_day(
     ``root/out``.  Returns the output folder and, per micro-batch, its batch
     id, input rows and rows dropped by the watermark (as Spark counts them:
     after partial aggregation, so late rows of one group in one task count
-    once)."""
+    once, and those of neighbouring residents on one day too)."""
     staged = transactions.withColumn("_day", utc_date("landed_at"))
     if days is None:
         # One row per landing day: bounded by the calendar.

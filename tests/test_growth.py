@@ -55,6 +55,25 @@ def test_streams_hold_neighbouring_dwellings_together(spark, lake, build):
     assert 0 < max(held) < HOMES // 2
 
 
+def test_streams_hold_sums_of_neighbouring_residents_together(spark, lake):
+    config.tune(spark)
+    root = config.work_dir(spark, "sums-test")
+    held = _state(start_parquet_sink(metrics.amount_by_resident(stream_table(spark, lake, "property_transactions")), f"{root}/out", f"{root}/checkpoint"))
+    assert max(op["numRowsTotal"] for op in held) == 2  # days, on each of which all seven residents have deals
+
+
+def test_sums_of_one_window_from_several_micro_batches_are_added_up(spark, tmp_path):
+    folder, seen = str(tmp_path / "property_transactions.parquet"), dt.datetime(2024, 1, 9)
+    root = config.work_dir(spark, "sums-test")
+    for days in ([1, 1], [1], [9]):  # the same deal comes again, then a later one closes its window
+        deals = [(1, 1, who, dt.date(2024, 1, day), Decimal(10), seen) for day in days for who in (5, None)]
+        spark.createDataFrame(deals, schemas.TRANSACTIONS).coalesce(1).write.mode("append").parquet(folder)
+        start_parquet_sink(metrics.amount_by_resident(stream_table(spark, str(tmp_path), "property_transactions")),
+                           f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    found = {(r.resident_id, r.window.start.day, r.total_amount) for r in spark.read.parquet(f"{root}/out").collect()}
+    assert found == {(5, 1, Decimal(30)), (None, 1, Decimal(30))}
+
+
 def _state(query) -> list[dict]:
     query.awaitTermination()
     return [op for p in query.recentProgress for op in p["stateOperators"]]
