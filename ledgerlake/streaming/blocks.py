@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BITS = 7
-SUM_BITS = 7  # for sums by time, where few of a block's keys have one at any one time
+SUM_BITS = 10  # for sums by time, where few of a block's keys have one at any one time
 FOLD_AFTER = 64  # record batches
 
 

@@ -11,7 +11,7 @@ from ledgerlake.plans import _common, models, restatement, streams
 from ledgerlake.plans import metrics as metrics_plans
 from ledgerlake.plans.curated import validate_transactions
 from ledgerlake.sources.lake import stream_table
-from ledgerlake.streaming import metrics, transform
+from ledgerlake.streaming import blocks, metrics, transform
 from ledgerlake.streaming.alerts import unregistered_dwellings
 from ledgerlake.streaming.runner import await_all
 from ledgerlake.streaming.sinks import start_parquet_sink
@@ -74,6 +74,11 @@ def test_sums_of_one_window_from_several_micro_batches_are_added_up(spark, tmp_p
     assert found == {(5, 1, Decimal(30)), (None, 1, Decimal(30))}
 
 
+def test_a_day_of_a_thousand_neighbouring_keys_travels_as_one_row(spark):
+    rows = spark.range(1000).selectExpr("id", "timestamp'2024-01-01' as event_time", "1L as value")
+    assert blocks.summed_by_time(rows, "id").count() == 1
+
+
 def _state(query) -> list[dict]:
     query.awaitTermination()
     return [op for p in query.recentProgress for op in p["stateOperators"]]
