@@ -18,6 +18,8 @@ from ledgerlake.llm.repeated_passages import with_passages_removed
 from ledgerlake.llm.storage import stored
 from ledgerlake.sources.lake import read_table
 
+PIECES = 1 << 16  # that tokenising remembers: its workers share their machines' memory with what earlier stages left
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
     """Drop documents whose text fits no known language."""
@@ -41,7 +43,7 @@ def no_benchmark_text(spark: SparkSession, docs: DataFrame, lake_dir: str) -> Da
 
 def token_ids(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary())
+    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary(), remembered=PIECES)
     same = F.col("tokens.decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")), 256)
     return encoded.select("doc_id", "lang", "source", "tokens.ids", F.size("tokens.ids").alias("n_tokens"), same.alias("lossless"))
 

@@ -41,13 +41,13 @@ def _letters() -> dict[str, int]:
 class _Remembered(dict):
     """Ids of short pieces.  When it is full, those not used since it was last full go."""
 
-    def __init__(self, find) -> None:
-        self.find, self.older = find, {}
+    def __init__(self, find, most: int) -> None:
+        self.find, self.most, self.older = find, most, {}
 
     def __missing__(self, piece: str) -> bytes:
         found = self.older.get(piece) or self.find(piece)
         if len(piece) <= SHORT:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self.most:
                 self.older = dict(self)
                 self.clear()
             self[piece] = found
@@ -57,8 +57,8 @@ class _Remembered(dict):
 class Codec:
     """Encodes and decodes with a byte-level BPE vocabulary in JSON form."""
 
-    def __init__(self, definition: str) -> None:
-        self.definition = definition
+    def __init__(self, definition: str, remembered: int = REMEMBERED) -> None:
+        self.definition, self.remembered = definition, remembered
         known = json.loads(definition)
         letters = _letters()
         vocabulary = known["model"]["vocab"]
@@ -76,10 +76,10 @@ class Codec:
             self.made.append(vocabulary[one + two])
         self.pieces = regex.compile(PIECES)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.known = _Remembered(self._piece)
+        self.known = _Remembered(self._piece, remembered)
 
     def __reduce__(self):
-        return Codec, (self.definition,)
+        return Codec, (self.definition, self.remembered)
 
     def _piece(self, piece: str) -> bytes:
         letters, rank = self.bytes, self.ranks.get
@@ -137,21 +137,22 @@ class Codec:
         return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def _codec(df: DataFrame, tokenizer: str):
+def _codec(df: DataFrame, tokenizer: str, remembered: int = REMEMBERED):
     with open(tokenizer, encoding="utf-8") as f:
-        return shared(df.sparkSession, Codec(f.read()))
+        return shared(df.sparkSession, Codec(f.read(), remembered))
 
 
-def encode(df: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
+def encode(df: DataFrame, tokenizer: str, text: str = "text", remembered: int = REMEMBERED) -> DataFrame:
     """Add ``tokens``, a struct of every whole text's token ``ids``, ``ids_sha256`` (of the
     ids as little-endian unsigned 32-bit integers) and ``decoded_sha256`` (of the text that
     they decode to).
 
     ``tokenizer`` is the path of a byte-level BPE vocabulary in JSON form, readable by
     the driver.  No special tokens are added.  Null texts count as empty.  A column called
-    ``tokens`` is replaced.
+    ``tokens`` is replaced.  Workers keep the ids of up to twice ``remembered`` short pieces:
+    fewer take less memory and more time.
     """
-    codec = _codec(df, tokenizer)
+    codec = _codec(df, tokenizer, remembered)
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:

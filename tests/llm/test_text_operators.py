@@ -142,6 +142,15 @@ def test_encoding_equals_the_tokenizers_library_and_decodes_back(spark, docs):
         assert (r.ids_sha256, r.decoded_sha256) == (digest(np.array(r.ids, "<u4").tobytes()), digest(r.decoded.encode()))
 
 
+def test_a_small_memory_of_pieces_changes_no_ids():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    text = "the quick brown fox jumps over the lazy dog and the quick cat " * 3
+    small = bpe.Codec(definition, remembered=4)
+    assert small.encode(text) == bpe.Codec(definition).encode(text)
+    assert len(small.known) <= 4 and len(small.known.older) <= 4
+
+
 def test_license_notices_are_found_in_any_place(spark):
     rows = [(1, "x y Released under the MIT License. z"), (2, "a " * 7 + "licensed under cc by-nc 4.0"), (3, "MIT"), (4, None),
             (5, "This work is licensed under the GNU General Public License, version 3.")]
