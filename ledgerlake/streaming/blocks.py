@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 BITS = 7
 SUM_BITS = 10  # for sums by time, where few of a block's keys have one at any one time
 FOLD_AFTER = 64  # record batches
+NEIGHBOUR_BITS = 5
+SUMS = "struct<at:array<int>,value:array<bigint>>"  # far cheaper to copy than a list of structs
 
 
 def _blocks(rows: DataFrame, key: str, bits: int = BITS) -> DataFrame:
@@ -69,8 +71,8 @@ def in_order(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _summed(packed: DataFrame, flat: Callable[[pa.RecordBatch], pa.Table]) -> DataFrame:
-    """One row for each ``block`` and ``event_time``, with the sums of what ``flat`` finds in its rows:
-    ``event_time``, ``at`` and ``value``."""
+    """One row for each ``block`` and ``event_time``, with the sums of what ``flat`` finds in its rows
+    (``event_time``, ``at`` and ``value``) as two lists, ``rows.at`` and ``rows.value``."""
 
     def summed(parts: list[pa.Table]) -> pa.Table:
         found = pa.concat_tables(parts).group_by(["event_time", "at"])
@@ -87,15 +89,16 @@ def _summed(packed: DataFrame, flat: Callable[[pa.RecordBatch], pa.Table]) -> Da
         times = found["event_time"]
         micros = times.cast(pa.int64()).to_numpy()
         starts = np.flatnonzero(np.r_[True, micros[1:] != micros[:-1]])
-        listed = _as_list(_structs([found["at"], found["value"]], ["at", "value"]), np.r_[starts, len(micros)])
+        ends = np.r_[starts, len(micros)]
+        listed = _structs([_as_list(found["at"], ends), _as_list(found["value"], ends)], ["at", "value"])
         yield pa.record_batch([pa.array([block.as_py()] * len(starts), pa.int64()), times.take(pa.array(starts)), listed],
                               ["block", "event_time", "rows"])
 
-    return packed.groupBy("block").applyInArrow(pack, "block long, event_time timestamp, rows array<struct<at:int,value:bigint>>")
+    return packed.groupBy("block").applyInArrow(pack, f"block long, event_time timestamp, rows {SUMS}")
 
 
 def summed_by_time(rows: DataFrame, key: str) -> DataFrame:
-    """``block`` (of ``2 ** SUM_BITS`` keys), ``event_time`` and ``rows``: a list of ``at`` and the sum of ``value``.
+    """``block`` (of ``2 ** SUM_BITS`` keys), ``event_time`` and ``rows``: lists of ``at`` and of the sums of ``value``.
 
     ``rows`` has the key, ``event_time`` and a long ``value``.  Rows without a key are kept,
     in a block that joins nothing, because they move the watermark too.
@@ -108,8 +111,12 @@ def matched(packed: DataFrame, homes: DataFrame, key: str, bits: int = BITS) ->
     """All pairs of rows with equal keys, unpacked: ``key``, the other columns of ``packed`` and
     of its rows, and the columns of ``homes`` (from ``by_key`` with the same ``bits``)."""
     kept = [c for c in packed.columns if c not in ("block", "rows")]
-    fields = packed.schema["rows"].dataType.elementType.fieldNames()
-    one = packed.join(homes, "block").select("block", "slots", *kept, F.inline("rows"))
+    both = packed.join(homes, "block")
+    if isinstance(packed.schema["rows"].dataType, StructType):
+        fields, one = ["at", "value"], _one_by_one(both, "block", "slots", *kept)
+    else:
+        fields = packed.schema["rows"].dataType.elementType.fieldNames()
+        one = both.select("block", "slots", *kept, F.inline("rows"))
     return one.select((F.shiftleft("block", bits) + F.col("at")).alias(key), *kept, *fields[1:], F.inline(F.get("slots", "at")))
 
 
@@ -125,14 +132,39 @@ def summed_by_window(rows: DataFrame, key: str, delay: str, window: str) -> Data
         F.first("rows").alias("rows")).select("block", F.col("window.start").alias("event_time"), "rows")
 
     def flat(batch: pa.RecordBatch) -> pa.Table:
-        items = pc.list_flatten(batch["rows"])
-        times = batch["event_time"].take(pc.list_parent_indices(batch["rows"]))
-        return pa.table([times, items.field("at"), items.field("value")], ["event_time", "at", "value"])
+        at, value = (pc.struct_field(batch["rows"], c) for c in ("at", "value"))
+        return pa.table([batch["event_time"].take(pc.list_parent_indices(at)), pc.list_flatten(at), pc.list_flatten(value)],
+                        ["event_time", "at", "value"])
 
     return unpacked(_summed(closed, flat), key, "event_time").select(key, F.window("event_time", window), "value")
 
 
+def _one_by_one(summed: DataFrame, *others: str) -> DataFrame:
+    """``others``, ``at`` and ``value`` of every sum in the ``rows`` of ``summed``."""
+    placed = summed.select(*others, F.col("rows.value").alias("values"), F.posexplode("rows.at").alias("place", "at"))
+    return placed.select(*others, "at", F.get("values", "place").alias("value"))
+
+
 def unpacked(summed: DataFrame, key: str, *others: str) -> DataFrame:
     """``key``, ``others`` and ``value`` of every sum in the ``rows`` of ``summed``."""
-    return summed.select("block", *others, F.inline("rows")).select(
+    return _one_by_one(summed, "block", *others).select(
         (F.shiftleft("block", SUM_BITS) + F.col("at")).alias(key), *others, "value")
+
+
+def counted_by_window(rows: DataFrame, key: str, window: str) -> DataFrame:
+    """``key``, ``window`` and the sum of ``value``, where null counts as 0, for every window of a stream that has closed.
+
+    The state has one row for each window and ``2 ** NEIGHBOUR_BITS`` neighbouring keys, with a sum for
+    each key.  It suits keys of which many have rows in any one window.
+    """
+    at = F.coalesce(F.col(key).bitwiseAND((1 << NEIGHBOUR_BITS) - 1).cast("int"), F.lit(0))
+    placed = rows.select(F.shiftright(key, NEIGHBOUR_BITS).alias("block"), "event_time", at.alias("at"), F.coalesce("value", F.lit(0)).alias("value"))
+    sums = [F.sum(F.when(F.col("at") == i, F.col("value"))).alias(f"at_{i}") for i in range(1 << NEIGHBOUR_BITS)]
+    return one_per_key(placed.groupBy("block", F.window("event_time", window)).agg(*sums).select(
+        "block", "window", F.array(*[f"at_{i}" for i in range(len(sums))]).alias("sums")), key)
+
+
+def one_per_key(neighbours: DataFrame, key: str) -> DataFrame:
+    """``key``, ``window`` and ``value`` of every key that has one in ``sums``, a list by place in the block."""
+    return neighbours.select("block", "window", F.posexplode("sums").alias("at", "value")).where("value is not null").select(
+        (F.shiftleft("block", NEIGHBOUR_BITS) + F.col("at")).alias(key), "window", "value")

@@ -63,6 +63,8 @@ def amount(hundredths: Column) -> Column:
 
 def transactions_by_condominium(transactions: DataFrame, dwellings: DataFrame, delay: str = HOUR, window: str = HOUR) -> DataFrame:
     pairs = join_dwellings(transactions, dwellings, "condominium_id", DEALS, delay)
+    if transactions.isStreaming:
+        return blocks.counted_by_window(pairs, "condominium_id", window).withColumnRenamed("value", "transaction_count")
     return pairs.groupBy("condominium_id", F.window("event_time", window)).agg(
         F.coalesce(F.sum("value"), F.lit(0)).alias("transaction_count")
     )

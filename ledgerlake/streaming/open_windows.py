@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import config
-from ledgerlake.streaming.blocks import unpacked
+from ledgerlake.streaming.blocks import NEIGHBOUR_BITS, one_per_key, unpacked
 from ledgerlake.streaming.metrics import amount
 from ledgerlake.streaming.transform import sink_paths
 
@@ -34,6 +34,11 @@ def open_windows(spark: SparkSession, processed_root: str) -> DataFrame:
         if metric == "amount_by_resident":  # it holds a block of sums for each micro-batch
             sums = unpacked(state.select("key.block", "key.window", F.col("value.first").alias("rows")), group, "window")
             held = sums.groupBy(group, "window").agg(amount(F.sum("value")).alias("value"))
+        elif metric == "transactions_by_condominium":  # neighbours share a row, with a sum for each
+            sums = F.array(*[F.col(f"sums.at_{i}") for i in range(1 << NEIGHBOUR_BITS)])
+            fields = ",".join(f"at_{i}:bigint" for i in range(1 << NEIGHBOUR_BITS))
+            named = state.select("key.block", "key.window", F.col("value").cast(f"struct<{fields}>").alias("sums"))  # all are called sum
+            held = one_per_key(named.select("block", "window", sums.alias("sums")), group)
         else:
             held = state.select(f"key.{group}", "key.window", F.expr("coalesce(value.sum, 0)").alias("value"))
         parts.append(held.select(F.lit(metric).alias("metric"), F.col(group).cast("string").alias("group_key"), F.col(

@@ -9,6 +9,7 @@ import pytest
 from ledgerlake import config, schemas
 from ledgerlake.plans.landing import land_each
 from ledgerlake.plans.streams import run_arrivals
+from ledgerlake.streaming.open_windows import open_windows
 from ledgerlake.streaming.sinks import start_parquet_sink
 
 
@@ -39,6 +40,19 @@ def test_duplicate_dimension_row_doubles_open_windows(spark):
     assert amounts == 3
 
 
+def test_neighbouring_condominiums_share_a_row_of_state(spark):
+    root = config.work_dir(spark, "neighbours-test")
+    landed, day = dt.datetime(2024, 1, 10), dt.date(2024, 1, 1)
+    condominiums = [None, *range(-2, 62)]
+    dwellings = spark.createDataFrame([(i, "house", c, Decimal("1.00"), landed) for i, c in enumerate(condominiums)], schemas.DWELLINGS)
+    deals = [(100 * i + n, i, 1, day, Decimal("10.00"), landed) for i in range(len(condominiums)) for n in range(1 + i % 3)]
+    run_arrivals(spark, f"{root}/staging", f"{root}/processed", [(spark.createDataFrame(deals, schemas.TRANSACTIONS), dwellings)])
+    held = open_windows(spark, f"{root}/processed").where("metric = 'transactions_by_condominium'").collect()
+    assert sorted((str(r.group_key), int(r.value)) for r in held) == sorted((str(c), 1 + i % 3) for i, c in enumerate(condominiums))
+    state = spark.read.format("statestore").option("operatorId", 0).load(f"{root}/processed/checkpoints/transactions_by_condominium")
+    assert state.count() == 4  # no condominium, -2 to -1, 0 to 31 and 32 to 61
+
+
 def test_one_failing_dataset_does_not_stop_the_others(spark, tmp_path):
     good = spark.range(3)
 
