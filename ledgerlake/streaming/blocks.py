@@ -75,7 +75,7 @@ def _summed(packed: DataFrame, flat: Callable[[pa.RecordBatch], pa.Table]) -> Da
     (``event_time``, ``at`` and ``value``) as two lists, ``rows.at`` and ``rows.value``."""
 
     def summed(parts: list[pa.Table]) -> pa.Table:
-        found = pa.concat_tables(parts).group_by(["event_time", "at"])
+        found = pa.concat_tables(parts).group_by(["event_time", "at"], use_threads=False)  # each core has its own task
         return found.aggregate([("value", "sum")]).rename_columns(["event_time", "at", "value"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

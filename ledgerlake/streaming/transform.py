@@ -65,7 +65,7 @@ def run_transform(
     frames = M.build_metrics(tx, dw)
     paths = sink_paths(processed_root)
     queries = [
-        start_parquet_sink(frames[name], out, ckpt, query_name=None, available_now=available_now, count_state=False)
+        start_parquet_sink(frames[name], out, ckpt, query_name=None, available_now=available_now, count_state=False, small_rows=True)
         for name, (out, ckpt) in paths.items()
     ]
     if available_now:

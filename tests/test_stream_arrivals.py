@@ -2,13 +2,17 @@
 checkpoints after each arrival.  All rows are made up for the test."""
 
 import datetime as dt
+from collections.abc import Iterator
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from ledgerlake import config, schemas
+from ledgerlake.plans._common import run_to_folder
 from ledgerlake.plans.landing import land_each
 from ledgerlake.plans.streams import run_arrivals
+from ledgerlake.sources.lake import stream_files
 from ledgerlake.streaming.open_windows import open_windows
 from ledgerlake.streaming.sinks import start_parquet_sink
 
@@ -53,6 +57,25 @@ def test_neighbouring_condominiums_share_a_row_of_state(spark):
     assert state.count() == 4  # no condominium, -2 to -1, 0 to 31 and 32 to 61
 
 
+def test_batches_of_small_rows_are_not_cut_by_bytes(spark):
+    root = config.work_dir(spark, "batches-test")
+    _tx(spark, [(i, dt.date(2024, 1, 1)) for i in range(50)]).coalesce(1).write.parquet(f"{root}/in")
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.num_rows])], ["n"])
+
+    found = stream_files(spark, f"{root}/in", schemas.TRANSACTIONS).groupBy("property_id").applyInArrow(sizes, "n long")
+    before = spark.conf.get(config.PYTHON_BATCH_BYTES)
+    spark.conf.set(config.PYTHON_BATCH_BYTES, "1")
+    try:
+        folder = run_to_folder(spark, found, "batches-test")
+        assert spark.conf.get(config.PYTHON_BATCH_BYTES).startswith("1")
+    finally:
+        spark.conf.set(config.PYTHON_BATCH_BYTES, before)
+    assert [r.n for r in spark.read.parquet(folder).collect()] == [50]
+
+
 def test_one_failing_dataset_does_not_stop_the_others(spark, tmp_path):
     good = spark.range(3)
 
